@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ class League:
         picks: DataFrame | None = None,
         matches: DataFrame | None = None,
         team_rows: DataFrame | None = None,
+        persist: bool = True,
     ) -> None:
         self.match_feed = match_feed
         self.team_feed = team_feed
@@ -57,6 +59,15 @@ class League:
         self.picks = picks
         self._matches = matches
         self._team_rows = team_rows
+        self.persist = persist
+        self._summaries: dict = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persists a frame that several reports read, so its lineage runs once.
+
+        Memory and disk: a lost executor's blocks are recomputed from lineage.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, **kwargs) -> "League":
@@ -83,7 +94,7 @@ class League:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return self._matches if self._matches is not None else feeds.typed_matches(self.match_feed)
+        return self._keep(self._matches if self._matches is not None else feeds.typed_matches(self.match_feed))
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -115,11 +126,11 @@ class League:
 
     @cached_property
     def canonical_teams(self) -> DataFrame:
-        return teams.canonical_teams(self.teams, self.overrides)
+        return self._keep(teams.canonical_teams(self.teams, self.overrides))
 
     @cached_property
     def standings(self) -> DataFrame:
-        return standings.standings(self.current_results)
+        return self._keep(standings.standings(self.current_results))
 
     @cached_property
     def venue_standings(self) -> DataFrame:
@@ -145,7 +156,7 @@ class League:
 
     @cached_property
     def running(self) -> DataFrame:
-        return running_metrics(self.enriched, self.competitions, self.params.form_window)
+        return self._keep(running_metrics(self.enriched, self.competitions, self.params.form_window))
 
     @cached_property
     def current_running(self) -> DataFrame:
@@ -190,7 +201,9 @@ class League:
     @cached_property
     def priced(self) -> DataFrame:
         """Expected points of each remaining side with its category, rate and match fields."""
-        return fc.expected_points(self.forecast_wide, self.params.alpha, keep=["category", "forecast_ppg", *PRICED_CARRY])
+        return self._keep(
+            fc.expected_points(self.forecast_wide, self.params.alpha, keep=["category", "forecast_ppg", *PRICED_CARRY])
+        )
 
     @cached_property
     def expected_points(self) -> DataFrame:
@@ -265,7 +278,7 @@ class League:
     @cached_property
     def fixtures(self) -> DataFrame:
         """Eligible remaining current-season matches with outcome probabilities."""
-        return scenarios.outcome_probabilities(self.paired_fixtures, self.standings)
+        return self._keep(scenarios.outcome_probabilities(self.paired_fixtures, self.standings))
 
     @cached_property
     def outcome_probabilities(self) -> DataFrame:
@@ -277,7 +290,10 @@ class League:
         return scenarios.simulate_positions(self.fixtures, scenarios.base_table(self.standings), params)
 
     def position_summary(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
-        return scenarios.position_summary(self.positions(params))
+        """Per team and position counts of one simulation, shared by all odds reports."""
+        if params not in self._summaries:
+            self._summaries[params] = self._keep(scenarios.position_summary(self.positions(params)))
+        return self._summaries[params]
 
     def zone_odds(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
         return scenarios.zone_odds(self.position_summary(params), params.n_scenarios)
