@@ -47,7 +47,7 @@ class League:
         picks: DataFrame | None = None,
         matches: DataFrame | None = None,
         team_rows: DataFrame | None = None,
-        persist: bool = True,
+        persist: bool = False,
     ) -> None:
         self.match_feed = match_feed
         self.team_feed = team_feed

@@ -62,42 +62,42 @@ def match_change_log(spark: SparkSession, root: str) -> DataFrame:
 def standings_at_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     feed = feeds.read_table(spark, root, "match_feed")
     matches = feeds.snapshots_until(feed, cutoff).select(*feeds.typed_match_columns())
-    return league(spark, root, matches=matches, persist=False).standings
+    return league(spark, root, matches=matches).standings
 
 
 # -- curated ------------------------------------------------------------------
 
 
 def current_matches(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).current_matches
+    return league(spark, root).current_matches
 
 
 def history_matches(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).history_matches
+    return league(spark, root).history_matches
 
 
 def team_results(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).team_results
+    return league(spark, root).team_results
 
 
 def canonical_teams(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).canonical_teams
+    return league(spark, root).canonical_teams
 
 
 def standings(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).standings
+    return league(spark, root).standings
 
 
 def venue_standings(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).venue_standings
+    return league(spark, root).venue_standings
 
 
 def half_standings(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).half_standings
+    return league(spark, root).half_standings
 
 
 def final_tables(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root, persist=False).final_tables
+    return league(spark, root).final_tables
 
 
 def team_directory(spark: SparkSession, root: str) -> DataFrame:
