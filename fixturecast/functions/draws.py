@@ -1,8 +1,9 @@
 """Reproducible uniform draws derived from a hash of their coordinates.
 
-The value depends only on (seed, competition, match, scenario), never on the
-partition a row lands in, so a rerun on any cluster layout draws the same
-outcomes.
+A draw is a function of (seed, fixture coordinates, scenario) only, never
+of the partition a row lands in, so a rerun on any cluster layout draws the
+same outcomes. The fixture part is hashed once per fixture (``draw_key``);
+each scenario then costs one hash of two longs (``uniform``).
 """
 
 from __future__ import annotations
@@ -14,17 +15,25 @@ _TWO_53 = float(2**53)
 _TWO_32 = float(2**32)
 
 
-def uniform(seed: int, *coords: Column, method: str = "xxhash64") -> Column:
-    """A uniform double in [0, 1) keyed on ``coords``.
+def draw_key(seed: int, *coords: Column, method: str = "xxhash64") -> Column:
+    """The per-fixture part of a draw: a 64-bit hash (xxhash64) or a text key (md5)."""
+    if method == "xxhash64":
+        return F.xxhash64(F.lit(seed), *coords)
+    if method == "md5":
+        return F.concat_ws(":", F.lit(str(seed)), *[c.cast("string") for c in coords])
+    raise ValueError(f"unknown hash method {method!r}")
+
+
+def uniform(key: Column, scenario: Column, method: str = "xxhash64") -> Column:
+    """A uniform double in [0, 1) for one scenario of a fixture key.
 
     ``xxhash64`` keeps 53 bits of the 64-bit hash. ``md5`` reads the first
-    eight hex digits of md5("seed:c1:c2:..."), which other SQL engines can
-    reproduce exactly.
+    eight hex digits of md5("seed:c1:c2:...:scenario"), which other SQL
+    engines can reproduce exactly.
     """
     if method == "xxhash64":
-        h = F.xxhash64(F.lit(seed), *coords)
-        return F.pmod(h, F.lit(2**53)).cast("double") / _TWO_53
+        return F.pmod(F.xxhash64(key, scenario), F.lit(2**53)).cast("double") / _TWO_53
     if method == "md5":
-        text = F.concat_ws(":", F.lit(str(seed)), *[c.cast("string") for c in coords])
+        text = F.concat_ws(":", key, scenario.cast("string"))
         return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint").cast("double") / _TWO_32
     raise ValueError(f"unknown hash method {method!r}")

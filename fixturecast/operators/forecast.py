@@ -7,49 +7,54 @@ from pyspark.sql import functions as F
 
 from fixturecast.config import ForecastParams
 from fixturecast.functions.scoring import bucket_label, bucket_points
-from fixturecast.operators.history import MATCHUP, TEAM_VENUE
+from fixturecast.functions.scoring import ratio
+from fixturecast.operators.history import MATCHUP, TEAM_VENUE, matchup_category, shrink
 
 REMAINING_COLUMNS = [
     "competition", "season", "match_id", "matchday", "match_date", "status",
     "team_id", "opponent_id", "is_home", "cum_points", "cum_played",
 ]
 
-# (games played at least, weight of form, weight of history) for head-to-head blends.
-FORM_HISTORY_WEIGHTS = [(10, 0.60, 0.40), (5, 0.75, 0.25), (0, 0.90, 0.10)]
+# Weight of current form in a head-to-head blend by games played this season:
+# (at least this many games, form weight), high to low; history gets the rest.
+FORM_WEIGHTS = [(10, 0.60), (5, 0.75)]
+FORM_WEIGHT_OTHERWISE = 0.90
 
 
-def remaining_fixtures(running: DataFrame) -> DataFrame:
+def remaining_fixtures(running: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Unplayed fixture sides of any season and status, with running metrics computed before the filter."""
-    return running.where(F.col("is_played") == 0).select(*REMAINING_COLUMNS)
+    return running.where(F.col("is_played") == 0).select(*REMAINING_COLUMNS, *carry)
 
 
-def _by_games(games: F.Column, pick: int) -> F.Column:
+def _form_weight(games: F.Column) -> F.Column:
     expr = None
-    for floor_games, wf, wh in FORM_HISTORY_WEIGHTS[:-1]:
-        value = F.lit((wf, wh)[pick])
-        expr = F.when(games >= floor_games, value) if expr is None else expr.when(games >= floor_games, value)
-    return expr.otherwise(F.lit(FORM_HISTORY_WEIGHTS[-1][1 + pick]))
+    for floor_games, wf in FORM_WEIGHTS:
+        expr = F.when(games >= floor_games, F.lit(wf)) if expr is None else expr.when(games >= floor_games, F.lit(wf))
+    return expr.otherwise(F.lit(FORM_WEIGHT_OTHERWISE))
 
 
 def forecast_rates(
     remaining: DataFrame,
-    h2h: DataFrame,
+    record: DataFrame,
     rates: DataFrame,
     snapshot: DataFrame,
-    matchups: DataFrame,
     params: ForecastParams = ForecastParams(),
     carry: list[str] = (),
 ) -> DataFrame:
     """Forecast points per game per remaining side, by the first case that applies.
 
-    A: a head-to-head rate is known; blend form with the sample-weighted
-    head-to-head/venue history. B: a venue rate is known; fixed blend of venue
-    and form. C: form alone. D: the baseline rate. The lookups are aggregates
-    with unique keys, so the left joins never fan out.
+    A: a head-to-head rate is known; blend form (weighted by games played)
+    with the sample-weighted head-to-head/venue history. B: a venue rate is
+    known; fixed blend of venue and form. C: form alone. D: the baseline rate.
+
+    ``record`` is ``matchup_record`` (played games and points per matchup),
+    ``rates`` the venue rates and ``snapshot`` the form snapshot. The venue
+    rate found for the side is also the prior of its matchup score, so the
+    head-to-head rate, category and difficulty all come from one matchup
+    lookup. The lookups are aggregates with unique keys, so the left joins
+    never fan out.
     """
-    matchup_lookup = h2h.select(*MATCHUP, F.col("ppg").alias("h2h_ppg"), F.col("games").alias("h2h_games")).join(
-        matchups.select(*MATCHUP, "category", "difficulty"), MATCHUP, "full"
-    )
+    matchup_lookup = record.select(*MATCHUP, F.col("games").alias("h2h_games"), F.col("points").alias("h2h_points"))
     venue_lookup = rates.select(*TEAM_VENUE, F.col("ppg").alias("venue_ppg")).join(
         snapshot.select(
             *TEAM_VENUE,
@@ -60,6 +65,14 @@ def forecast_rates(
         "full",
     )
     j = remaining.join(matchup_lookup, MATCHUP, "left").join(venue_lookup, TEAM_VENUE, "left")
+    h2h_games, h2h_points = F.col("h2h_games"), F.col("h2h_points")
+    shrunk = F.when(h2h_games > 0, shrink(h2h_points, h2h_games, F.col("venue_ppg"), params.k_prior))
+    j = j.select(
+        "*",
+        ratio(h2h_points, h2h_games).alias("h2h_ppg"),
+        F.when(shrunk.isNotNull(), matchup_category(shrunk)).alias("category"),
+        (1.0 - shrunk / 3.0).alias("difficulty"),
+    )
 
     h2h_ppg, venue, form = F.col("h2h_ppg"), F.col("venue_ppg"), F.col("form_ppg")
     games = F.coalesce(F.col("form_games"), F.lit(0)).cast("bigint")
@@ -67,7 +80,8 @@ def forecast_rates(
         F.lit(1.0), F.coalesce(F.col("h2h_games"), F.lit(0)).cast("double") / float(params.min_hist_games)
     )
     effective = w * F.coalesce(h2h_ppg, venue) + (1.0 - w) * F.coalesce(venue, h2h_ppg)
-    case_a = _by_games(games, 1) * effective + _by_games(games, 0) * F.coalesce(form, h2h_ppg)
+    wf = _form_weight(games)
+    case_a = wf * F.coalesce(form, h2h_ppg) + (1.0 - wf) * effective
     case_b = F.lit(params.w_hist) * venue + F.lit(params.w_form) * F.coalesce(form, venue)
     forecast = (
         F.when(h2h_ppg.isNotNull(), case_a)
@@ -99,6 +113,12 @@ def forecast_rates(
     )
 
 
+FORECAST_COLUMNS = [
+    "competition", "season", "match_id", "team_id", "opponent_id", "is_home",
+    "h2h_ppg", "h2h_games", "venue_ppg", "form_ppg", "games_played", "category", "difficulty",
+    "forecast_ppg", "forecast_source", "outcome_hint",
+]
+
 EXPECTED_COLUMNS = [
     "competition", "season", "match_id", "team_id", "opponent_id", "is_home",
     "expected_points", "adjusted_points", "bucket_points", "adjusted_bucket_points", "outcome",

@@ -13,19 +13,34 @@ def form_snapshot(current_running: DataFrame) -> DataFrame:
     """Per team and venue played at: venue last-five, overall last-five, season ppg, points, games.
 
     The venue value is the last-five form at the latest played match at that
-    venue; the others come from the latest played match at any venue.
+    venue; the others come from the latest played match at any venue. One
+    aggregate per team: ``max_by`` skips rows whose ordering is NULL, so an
+    ordering set only on home rows picks the latest home match.
     """
-    venue = latest_played(current_running, ["competition", "team_id", "is_home"], ["last5_ppg"])
-    overall = latest_played(
-        current_running, ["competition", "team_id"], ["last5_ppg", "cum_ppg", "cum_points", "cum_played"]
+    played = current_running.where(F.col("is_played") == 1)
+    order = F.struct(*[F.col(c) for c in FIXTURE_ORDER])
+    home = F.col("is_home")
+    state = played.groupBy("competition", "team_id").agg(
+        F.max_by(F.struct("last5_ppg", "cum_ppg", "cum_points", "cum_played"), order).alias("o"),
+        F.max_by(F.col("last5_ppg"), F.when(home, order)).alias("home_last5"),
+        F.max_by(F.col("last5_ppg"), F.when(~home, order)).alias("away_last5"),
+        F.max(home.cast("int")).alias("has_home"),
+        F.min(home.cast("int")).alias("has_away_if_0"),
     )
-    v, o = venue.alias("v"), overall.alias("o")
-    cond = (F.col("v.competition") == F.col("o.competition")) & F.col("v.team_id").eqNullSafe(F.col("o.team_id"))
-    return v.join(o, cond, "left").select(
-        F.col("v.competition").alias("competition"),
-        F.col("v.team_id").alias("team_id"),
-        F.col("v.is_home").alias("is_home"),
-        F.col("v.last5_ppg").alias("venue_last5_ppg"),
+    venues = F.filter(
+        F.array(
+            F.struct(F.lit(True).alias("is_home"), F.col("home_last5").alias("venue_last5_ppg"),
+                     (F.col("has_home") == 1).alias("seen")),
+            F.struct(F.lit(False).alias("is_home"), F.col("away_last5").alias("venue_last5_ppg"),
+                     (F.col("has_away_if_0") == 0).alias("seen")),
+        ),
+        lambda v: v["seen"],
+    )
+    return state.select("competition", "team_id", "o", F.inline(venues)).select(
+        "competition",
+        "team_id",
+        "is_home",
+        "venue_last5_ppg",
         F.col("o.last5_ppg").alias("overall_last5_ppg"),
         F.col("o.cum_ppg").alias("season_ppg"),
         F.col("o.cum_points").alias("points"),

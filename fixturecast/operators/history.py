@@ -47,6 +47,34 @@ def head_to_head(history_running: DataFrame) -> DataFrame:
     )
 
 
+def matchup_record(history_running: DataFrame) -> DataFrame:
+    """Played games and points per (team, opponent, venue), keeping pairs with only unplayed rows.
+
+    The head-to-head rate (points / games) and the shrunk matchup score both
+    derive from these two numbers, so the forecast reads them from one
+    aggregate instead of joining two.
+    """
+    return history_running.groupBy(*MATCHUP).agg(
+        F.sum("is_played").cast("bigint").alias("games"),
+        F.sum(_played("points")).cast("bigint").alias("points"),
+    )
+
+
+def shrink(points: F.Column, games: F.Column, prior: F.Column, k_prior: float) -> F.Column:
+    """(points + k * prior) / (games + k), the prior being NULL as 0."""
+    k = F.lit(float(k_prior))
+    return F.try_divide(points.cast("double") + k * F.coalesce(prior, F.lit(0.0)), games.cast("double") + k)
+
+
+def matchup_category(shrunk: F.Column) -> F.Column:
+    """favourable if shrunk >= 2, unfavourable if <= 1, else neutral."""
+    return (
+        F.when(shrunk >= 2, F.lit("favourable"))
+        .when(shrunk <= 1, F.lit("unfavourable"))
+        .otherwise(F.lit("neutral"))
+    )
+
+
 def matchup_scores(history_running: DataFrame, rates: DataFrame, k_prior: float = 3.0) -> DataFrame:
     """Head-to-head points per game shrunk toward the team's venue rate.
 
@@ -68,20 +96,13 @@ def matchup_scores(history_running: DataFrame, rates: DataFrame, k_prior: float
         F.sum("goal_diff").cast("bigint").alias("goal_diff"),
     )
     prior = rates.select(*TEAM_VENUE, F.col("ppg").alias("prior"))
-    k = F.lit(float(k_prior))
     j = totals.join(prior, TEAM_VENUE, "left")
-    shrunk = F.try_divide(
-        F.col("points").cast("double") + k * F.coalesce(F.col("prior"), F.lit(0.0)),
-        F.col("games").cast("double") + k,
-    )
+    shrunk = shrink(F.col("points"), F.col("games"), F.col("prior"), k_prior)
     out = j.select(
         *MATCHUP, "games", "wins", "draws", "losses", "points", "goal_diff",
         ratio(F.col("points"), F.col("games")).alias("raw_ppg"),
         shrunk.alias("shrunk_ppg"),
     ).withColumn("ease", F.col("shrunk_ppg") / 3.0)
     return out.withColumn("difficulty", 1.0 - F.col("ease")).withColumn(
-        "category",
-        F.when(F.col("shrunk_ppg") >= 2, F.lit("favourable"))
-        .when(F.col("shrunk_ppg") <= 1, F.lit("unfavourable"))
-        .otherwise(F.lit("neutral")),
+        "category", matchup_category(F.col("shrunk_ppg"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fixturecast.functions.scoring import nano_sum, outlook_band
 from fixturecast.operators.running import TEAM_SEASON, latest_played
-from fixturecast.operators.seasons import with_rounds
 from fixturecast.operators.standings import TIEBREAK_ORDER
 
 
@@ -26,15 +25,24 @@ def remaining_expectation(expected: DataFrame) -> DataFrame:
     )
 
 
-def season_projection(running: DataFrame, expected: DataFrame, competitions: DataFrame) -> DataFrame:
+PROJECTION_COLUMNS = [
+    "competition", "season", "team_id", "points", "games", "fixtures_left",
+    "remaining_expected", "remaining_adjusted", "remaining_bucket", "remaining_adjusted_bucket",
+    "projected_points", "projected_adjusted", "projected_bucket", "projected_adjusted_bucket",
+    "projected_ppg", "outlook",
+]
+
+
+def season_projection(running: DataFrame, expected: DataFrame) -> DataFrame:
     """Current points plus remaining expected points, in four variants, with an outlook band.
 
     One row per team and season with a played match; projected ppg spreads
-    the projected total over all rounds of the competition.
+    the projected total over all rounds of the competition. ``running``
+    carries the competition calendar, which is kept on the output.
     """
-    state = latest_played(running, TEAM_SEASON, ["cum_points", "cum_played"])
+    state = latest_played(running, TEAM_SEASON, ["cum_points", "cum_played", "current_season", "rounds"])
     rest = remaining_expectation(expected)
-    j = with_rounds(state.join(rest, TEAM_SEASON, "left"), competitions)
+    j = state.join(rest, TEAM_SEASON, "left")
 
     def zero(c: str, t: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0).cast(t))
@@ -48,7 +56,7 @@ def season_projection(running: DataFrame, expected: DataFrame, competitions: Dat
         zero("sum_adjusted", "double").alias("remaining_adjusted"),
         zero("sum_bucket", "bigint").alias("remaining_bucket"),
         zero("sum_adjusted_bucket", "bigint").alias("remaining_adjusted_bucket"),
-        "rounds",
+        "current_season", "rounds",
     )
     pts = F.col("points")
     out = out.select(
@@ -58,7 +66,7 @@ def season_projection(running: DataFrame, expected: DataFrame, competitions: Dat
         (pts + F.col("remaining_bucket")).alias("projected_bucket"),
         (pts + F.col("remaining_adjusted_bucket")).alias("projected_adjusted_bucket"),
     ).withColumn("projected_ppg", F.try_divide(F.col("projected_points"), F.col("rounds").cast("double")))
-    return out.withColumn("outlook", outlook_band(F.col("projected_ppg"))).drop("rounds")
+    return out.withColumn("outlook", outlook_band(F.col("projected_ppg")))
 
 
 def league_projection(current_projection: DataFrame, standings: DataFrame, canonical: DataFrame, updated_at=None) -> DataFrame:

@@ -28,30 +28,42 @@ def schedulable(df: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return df.where(status.isNotNull() & (status != FINISHED) & ~stale)
 
 
+def _match_window() -> Window:
+    """All sides of one match. A side row without a match id gets a window of
+    its own team, so such rows never meet each other."""
+    return Window.partitionBy(
+        "competition", "match_id", F.when(F.col("match_id").isNull(), F.col("team_id"))
+    )
+
+
 def reconcile_outcomes(priced: DataFrame, canonical: DataFrame) -> DataFrame:
     """Makes both sides' predicted W/D/L agree; keeps the priced columns.
 
     Equal labels become D; D against L becomes W; D against W becomes L;
-    otherwise the side keeps its own label. The other side is found by match
-    and opponent id; a missing other side keeps the label.
+    otherwise the side keeps its own label. The other side is the row of the
+    same match whose team is this row's opponent; a missing other side keeps
+    the label. One output row per priced row.
+
+    A window over the sides of each match replaces a self-join: a match has
+    two sides (a few more if delivered twice), so the window is tiny, and
+    the pairing step reuses its partitioning.
     """
-    a = priced.alias("a")
-    b = priced.select("competition", "match_id", "team_id", F.col("outcome").alias("b_outcome")).alias("b")
-    cond = (
-        (F.col("a.competition") == F.col("b.competition"))
-        & (F.col("a.match_id") == F.col("b.match_id"))
-        & (F.col("b.team_id") == F.col("a.opponent_id"))
+    labels = F.collect_set(F.struct(F.col("team_id"), F.col("outcome"))).over(_match_window())
+    opponent = F.col("opponent_id")
+    theirs = F.when(
+        F.col("match_id").isNotNull(),
+        F.array_max(F.transform(F.filter(labels, lambda x: x["team_id"] == opponent), lambda x: x["outcome"])),
     )
-    mine, theirs = F.col("a.outcome"), F.col("b_outcome")
+    mine = F.col("outcome")
     reconciled = (
         F.when(mine == theirs, F.lit("D"))
         .when((mine == "D") & (theirs == "L"), F.lit("W"))
         .when((mine == "D") & (theirs == "W"), F.lit("L"))
         .otherwise(mine)
     )
-    j = a.join(b, cond, "left").select(
-        "a.*",
-        F.when(F.col("a.is_home"), F.lit("home")).otherwise(F.lit("away")).alias("venue"),
+    j = priced.select(
+        "*",
+        F.when(F.col("is_home"), F.lit("home")).otherwise(F.lit("away")).alias("venue"),
         reconciled.alias("reconciled_outcome"),
     )
     return attach_names(j, canonical, opponent=True)
@@ -62,27 +74,30 @@ def reconciled_outcomes(reconciled: DataFrame) -> DataFrame:
 
 
 def paired_fixtures(reconciled: DataFrame) -> DataFrame:
-    """One row per remaining match: the home row beside the away row of the same match."""
-    home = reconciled.where(F.col("is_home")).select(
+    """One row per home side of a remaining match, beside the away side of the same match.
+
+    The away side is read from a window over the match's sides (the greatest
+    one if the match was delivered twice), so a home row never fans out.
+    """
+    away = F.struct(
+        F.col("category").alias("away_category"),
+        F.col("reconciled_outcome").alias("away_outcome"),
+        F.col("expected_points").alias("away_expected"),
+        F.col("forecast_ppg").alias("away_rate"),
+    )
+    away_side = F.max(F.when(~F.col("is_home") & F.col("match_id").isNotNull(), away)).over(_match_window())
+    return reconciled.select("*", away_side.alias("away_side")).where(F.col("is_home")).select(
         "competition", "season", "match_id",
         F.col("team_id").alias("home_team_id"),
         F.col("opponent_id").alias("away_team_id"),
         F.col("category").alias("home_category"),
+        F.col("away_side.away_category"),
         F.col("reconciled_outcome").alias("home_outcome"),
+        F.col("away_side.away_outcome"),
         F.col("expected_points").alias("home_expected"),
+        F.col("away_side.away_expected"),
         F.col("forecast_ppg").alias("home_rate"),
-    )
-    away = reconciled.where(~F.col("is_home")).select(
-        "competition", "match_id",
-        F.col("category").alias("away_category"),
-        F.col("reconciled_outcome").alias("away_outcome"),
-        F.col("expected_points").alias("away_expected"),
-        F.col("forecast_ppg").alias("away_rate"),
-    )
-    return home.join(away, ["competition", "match_id"], "left").select(
-        "competition", "season", "match_id", "home_team_id", "away_team_id",
-        "home_category", "away_category", "home_outcome", "away_outcome",
-        "home_expected", "away_expected", "home_rate", "away_rate",
+        F.col("away_side.away_rate"),
     )
 
 
@@ -102,18 +117,18 @@ def next_fixtures(reconciled: DataFrame, as_of: dt.date | None = None, n: int =
     )
 
 
-def points_curve(current_running: DataFrame, current_priced: DataFrame, competitions: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def points_curve(current_running: DataFrame, current_priced: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per team and round: actual cumulative points so far, projected cumulative points ahead.
 
     The grid is team x round (a few dozen rows per team). Expected points are
     accumulated in integer nano-units so the curve does not depend on
     partitioning. No value is carried forward over skipped rounds.
     """
-    state = latest_played(current_running, TEAM_SEASON, ["matchday", "cum_points"]).select(
-        *TEAM_SEASON, F.col("matchday").alias("c"), F.col("cum_points").alias("p")
+    state = latest_played(current_running, TEAM_SEASON, ["matchday", "cum_points", "rounds"]).select(
+        *TEAM_SEASON, F.col("matchday").alias("c"), F.col("cum_points").alias("p"),
+        F.col("rounds").cast("int").alias("rounds"),
     )
-    cal = competitions.select(F.col("code").alias("competition"), F.col("rounds").cast("int").alias("rounds"))
-    grid = state.join(F.broadcast(cal), "competition").select(
+    grid = state.where(F.col("rounds").isNotNull()).select(
         "*", F.explode(F.sequence(F.lit(1), F.col("rounds"))).alias("round")
     )
     real = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.scoring import ratio
-from fixturecast.operators.seasons import season_half, with_rounds
+from fixturecast.operators.seasons import CALENDAR, season_half
 
 TEAM_SEASON = ["competition", "season", "team_id"]
 # Fixture order within a team's season; ascending puts NULLs first.
@@ -20,29 +20,30 @@ RUNNING_COLUMNS = [
 ]
 
 
-def running_metrics(enriched: DataFrame, competitions: DataFrame, form_window: int = 5) -> DataFrame:
+def running_metrics(enriched: DataFrame, form_window: int = 5) -> DataFrame:
     """Cumulative points, goal difference, games and ppg, plus last-n form.
 
-    The cumulative sums use the default RANGE frame, so rows tied in the
-    fixture order share a value. Last-n form counts fixture rows, played or
-    not. Both windows share one partitioning and one sort; a partition holds
-    one team's season, so it stays small at any scale.
+    ``enriched`` carries its competition calendar. The cumulative sums use
+    the default RANGE frame, so rows tied in the fixture order share a value.
+    Last-n form counts fixture rows, played or not. Both windows share one
+    partitioning and one sort; a partition holds one team's season, so it
+    stays small at any scale. The current season is constant within a
+    (competition, season) and is listed among the partition keys so that a
+    filter on it passes below the window: current-season reports never sort
+    history rows.
     """
-    base = Window.partitionBy(*TEAM_SEASON).orderBy(*FIXTURE_ORDER)
+    base = Window.partitionBy(*TEAM_SEASON, "current_season").orderBy(*FIXTURE_ORDER)
     last_n = base.rowsBetween(-(form_window - 1), Window.currentRow)
     pts = F.coalesce(F.col("points"), F.lit(0))
-    with_half = with_rounds(enriched, competitions).withColumn(
-        "half", season_half(F.col("matchday"), F.col("rounds"))
-    )
-    out = with_half.select(
-        *[c for c in enriched.columns],
-        "half",
+    out = enriched.select(
+        *enriched.columns,
+        season_half(F.col("matchday"), F.col("rounds")).alias("half"),
         F.sum(pts).over(base).cast("bigint").alias("cum_points"),
         F.sum(F.coalesce(F.col("goal_diff"), F.lit(0))).over(base).cast("bigint").alias("cum_goal_diff"),
         F.sum("is_played").over(base).cast("bigint").alias("cum_played"),
         ratio(F.sum(pts).over(last_n), F.sum("is_played").over(last_n)).alias("last5_ppg"),
     ).withColumn("cum_ppg", ratio(F.col("cum_points"), F.col("cum_played")))
-    return out.select(*RUNNING_COLUMNS)
+    return out.select(*RUNNING_COLUMNS, *CALENDAR)
 
 
 def latest_played(running: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

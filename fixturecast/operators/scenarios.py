@@ -3,8 +3,8 @@
 Each remaining fixture is drawn independently in every scenario from its
 (home, draw, away) probabilities; final points and wins are the current
 standings plus the drawn results, and every team is ranked within its table
-in every scenario. Draws are keyed on (seed, competition, match, scenario),
-so they do not depend on partitioning.
+in every scenario. Draws are keyed on (seed, competition, match, copy,
+scenario), so they do not depend on partitioning.
 
 Layout: a table's scenarios are cut into blocks sized so that one block
 holds at most ``draws_per_task`` draws. Fixtures and standings rows are
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.config import DEFAULT_PROBABILITIES, DEFAULT_ZONES, OUTCOME_PROBABILITIES, ScenarioParams
-from fixturecast.functions.draws import uniform
+from fixturecast.functions.draws import draw_key, uniform
 from fixturecast.operators.standings import table_order
 
 TABLE = ["competition", "season"]
-FIXTURE_COLUMNS = ["match_id", "home_team_id", "away_team_id", "p_home", "p_draw", "p_away"]
 BASE_COLUMNS = ["team_id", "points", "wins", "goal_diff", "goals_for"]
+PROBABILITY_COLUMNS = ["competition", "match_id", "home_team_id", "away_team_id", "p_home", "p_draw", "p_away"]
 
 
 def label_probabilities(home_label: F.Column, away_label: F.Column) -> tuple[F.Column, F.Column, F.Column]:
@@ -46,7 +46,8 @@ def outcome_probabilities(paired: DataFrame, standings: DataFrame) -> DataFrame:
     """Eligible remaining matches with (home, draw, away) probabilities.
 
     A match is eligible when both teams have a standings row of its season.
-    Repeated deliveries of a match collapse to one fixture.
+    One row per paired row: a match delivered twice is two fixtures, told
+    apart by ``copy`` (0, 1, ...) so that each gets its own draw.
     """
     teams = standings.where(F.col("team_id").isNotNull()).select(*TABLE, "team_id").distinct()
     home_ok = teams.withColumnRenamed("team_id", "home_team_id")
@@ -60,10 +61,8 @@ def outcome_probabilities(paired: DataFrame, standings: DataFrame) -> DataFrame:
         *TABLE, "match_id", "home_team_id", "away_team_id",
         p_home.alias("p_home"), p_draw.alias("p_draw"), p_away.alias("p_away"),
     )
-    one = priced.groupBy(*TABLE, "match_id").agg(
-        F.max(F.struct("home_team_id", "away_team_id", "p_home", "p_draw", "p_away")).alias("f")
-    )
-    return one.select(*TABLE, "match_id", "f.*")
+    w = Window.partitionBy("competition", "match_id").orderBy("home_team_id", "away_team_id", "p_home", "p_draw")
+    return priced.withColumn("copy", (F.row_number().over(w) - 1).cast("int"))
 
 
 def base_table(standings: DataFrame) -> DataFrame:
@@ -71,24 +70,61 @@ def base_table(standings: DataFrame) -> DataFrame:
     return standings.where(F.col("team_id").isNotNull()).select(*TABLE, *BASE_COLUMNS)
 
 
-def _draw_code(u: F.Column) -> F.Column:
+def _draw_code(u: F.Column, p_home: F.Column, p_home_or_draw: F.Column) -> F.Column:
     """0 home win, 1 draw, 2 away win, from a uniform and the cumulative probabilities."""
-    return (
-        F.when(u < F.col("p_home"), F.lit(0))
-        .when(u < F.col("p_home") + F.col("p_draw"), F.lit(1))
-        .otherwise(F.lit(2))
+    return F.when(u < p_home, F.lit(0)).when(u < p_home_or_draw, F.lit(1)).otherwise(F.lit(2))
+
+
+def _side_rows(fixtures: DataFrame, base: DataFrame, groups: list[str], params: ScenarioParams, universe: str | None) -> DataFrame:
+    """One row per team and remaining side, plus one base row per team.
+
+    A side row holds the fixture's draw key, the team's venue and the
+    cumulative probabilities; a base row holds the team's standings values
+    and NULL draw key, so teams with no fixture left still appear in every
+    scenario. Every remaining fixture gives two side rows that share a key,
+    hence the same draw in every scenario.
+    """
+    coords = [F.col("competition"), F.col("match_id"), F.col("copy")]
+    if universe is not None:
+        coords.append(F.col(universe))
+    key = draw_key(params.seed, *coords, method=params.hash_method)
+    cum = F.col("p_home") + F.col("p_draw")
+
+    def side(team: str, home: bool) -> F.Column:
+        return F.struct(F.col(team).alias("team_id"), F.lit(home).alias("is_home"))
+
+    sides = fixtures.select(
+        *groups, key.alias("key"), F.col("p_home"), cum.alias("p_home_or_draw"),
+        F.inline(F.array(side("home_team_id", True), side("away_team_id", False))),
     )
+    nulls = {
+        "points": "bigint", "wins": "bigint", "goal_diff": "bigint", "goals_for": "bigint",
+    }
+    side_rows = sides.select(
+        *groups, "team_id", "key", "is_home", "p_home", "p_home_or_draw",
+        *[F.lit(None).cast(t).alias(c) for c, t in nulls.items()],
+    )
+    base_rows = base.select(
+        *groups, "team_id",
+        F.lit(None).cast(side_rows.schema["key"].dataType).alias("key"),
+        F.lit(None).cast("boolean").alias("is_home"),
+        F.lit(None).cast("double").alias("p_home"),
+        F.lit(None).cast("double").alias("p_home_or_draw"),
+        *[F.col(c).cast(t).alias(c) for c, t in nulls.items()],
+    )
+    # A fixture whose team is not among the base rows would add a team the
+    # table does not have; eligible fixtures never do, so this keeps only
+    # teams of the table.
+    teams = base.select(*groups, "team_id")
+    return side_rows.join(teams, [*groups, "team_id"], "left_semi").unionByName(base_rows)
 
 
-def _blocks(fixtures: DataFrame, base: DataFrame, groups: list[str], params: ScenarioParams) -> DataFrame:
-    """Per table: scenarios per block and the block count, sized by its fixture count."""
+def _blocks(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataFrame:
+    """Per table: scenarios per block and the block count, sized by its number of rows."""
     n = params.n_scenarios
-    sizes = base.select(*groups).distinct().join(
-        fixtures.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_fixtures")), groups, "left"
-    )
+    sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_rows"))
     per_block = F.greatest(
-        F.lit(1),
-        F.least(F.lit(n), F.floor(F.lit(params.draws_per_task) / F.greatest(F.coalesce("n_fixtures", F.lit(0)), F.lit(1)))),
+        F.lit(1), F.least(F.lit(n), F.floor(F.lit(params.draws_per_task) / F.greatest(F.col("n_rows"), F.lit(1))))
     ).cast("int")
     return sizes.select(*groups, per_block.alias("per_block")).withColumn(
         "n_blocks", F.ceil(F.lit(n) / F.col("per_block")).cast("int")
@@ -104,61 +140,57 @@ def simulate_positions(
 ) -> DataFrame:
     """Final points, wins and position of every team in every scenario.
 
-    ``fixtures``: ``groups`` + match_id, home/away team ids and p_home, p_draw.
+    ``fixtures``: ``groups`` + match_id, copy, home/away team ids and p_home, p_draw.
     ``base``: ``groups`` + team_id, points, wins, goal_diff, goals_for.
     ``universe`` names an extra key column in ``groups`` (such as a what-if
     scenario id) that is mixed into the draws. Returns ``groups`` +
     scenario, team_id, points, wins, goal_diff, goals_for, position.
+
+    Both sides of a fixture hash the same (seed, competition, match, copy,
+    scenario), so each side draws the shared result on its own and the two
+    never have to meet. Side rows are copied once per block of scenarios and
+    hash-partitioned by (table, block); the scenarios are generated inside
+    each task, and the per-(scenario, team) sums and the ranking reuse that
+    partitioning. Only the small per-position counts built on top are
+    shuffled again. A big table simply gets more blocks.
     """
     n = params.n_scenarios
-    blocks = _blocks(fixtures, base, groups, params)
+    rows = _side_rows(fixtures, base, groups, params, universe)
+    blocks = _blocks(rows, groups, params)
     # An explicit partition count: the copied rows are few, and letting the
     # adaptive planner coalesce them would pack all the draws into one task.
     n_parts = max(int(fixtures.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    fx = fixtures.select(*groups, F.lit(0).alias("kind"), *[F.col(c) for c in FIXTURE_COLUMNS[:-1]])
-    bs = base.select(*groups, F.lit(1).alias("kind"), *BASE_COLUMNS)
-    items = fx.unionByName(bs, allowMissingColumns=True)
     # The block table has one row per table (competition or what-if scenario),
-    # far smaller than the fixtures, so it is broadcast.
-    per_block = items.join(F.broadcast(blocks), groups).select(
+    # far smaller than the side rows, so it is broadcast.
+    per_block = rows.join(F.broadcast(blocks), groups).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     )
     spread = per_block.repartition(n_parts, *groups, "block")
 
     lo = F.col("block") * F.col("per_block")
     hi = F.least(F.lit(n), lo + F.col("per_block")) - 1
-    scen = spread.select("*", F.explode(F.sequence(lo, hi)).alias("scenario"))
+    scen = spread.select(
+        *groups, "block", "team_id", "key", "is_home", "p_home", "p_home_or_draw",
+        "points", "wins", "goal_diff", "goals_for",
+        F.explode(F.sequence(lo, hi)).alias("scenario"),
+    )
 
-    coords = [F.col("competition"), F.col("match_id"), F.col("scenario")]
-    if universe is not None:
-        coords.append(F.col(universe))
-    code = _draw_code(uniform(params.seed, *coords, method=params.hash_method))
-    side = "struct<team_id:bigint,pts:bigint,win:bigint,goal_diff:bigint,goals_for:bigint>"
-    home = F.struct(
-        F.col("home_team_id").alias("team_id"),
-        F.element_at(F.array(F.lit(3), F.lit(1), F.lit(0)), code + 1).cast("bigint").alias("pts"),
-        (code == 0).cast("bigint").alias("win"),
-        F.lit(None).cast("bigint").alias("goal_diff"),
-        F.lit(None).cast("bigint").alias("goals_for"),
-    ).cast(side)
-    away = F.struct(
-        F.col("away_team_id").alias("team_id"),
-        F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), code + 1).cast("bigint").alias("pts"),
-        (code == 2).cast("bigint").alias("win"),
-        F.lit(None).cast("bigint").alias("goal_diff"),
-        F.lit(None).cast("bigint").alias("goals_for"),
-    ).cast(side)
-    start = F.struct(
-        F.col("team_id"), F.col("points").alias("pts"), F.col("wins").alias("win"),
-        F.col("goal_diff"), F.col("goals_for"),
-    ).cast(side)
-    rows = F.when(F.col("kind") == 0, F.array(home, away)).otherwise(F.array(start))
-    sides = scen.select(*groups, "block", "scenario", F.inline(rows))
-
-    totals = sides.groupBy(*groups, "block", "scenario", "team_id").agg(
-        F.sum("pts").cast("bigint").alias("points"),
-        F.sum("win").cast("bigint").alias("wins"),
+    u = uniform(F.col("key"), F.col("scenario"), method=params.hash_method)
+    code = _draw_code(u, F.col("p_home"), F.col("p_home_or_draw"))
+    home = F.col("is_home")
+    won = F.when(home, code == 0).otherwise(code == 2)
+    # Points of codes 0 (home win), 1 (draw), 2 (away win) for each side.
+    drawn = F.when(home, F.element_at(F.array(F.lit(3), F.lit(1), F.lit(0)), code + 1)).otherwise(
+        F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), code + 1)
+    )
+    base_row = F.col("key").isNull()
+    pts = F.when(base_row, F.col("points")).otherwise(drawn.cast("bigint"))
+    win = F.when(base_row, F.col("wins")).otherwise(won.cast("bigint"))
+
+    totals = scen.groupBy(*groups, "block", "scenario", "team_id").agg(
+        F.sum(pts).alias("points"),
+        F.sum(win).alias("wins"),
         F.max("goal_diff").alias("goal_diff"),
         F.max("goals_for").alias("goals_for"),
     )
@@ -174,10 +206,12 @@ def sample_outcomes(fixtures: DataFrame, params: ScenarioParams) -> DataFrame:
     and the draws do not depend on partitioning.
     """
     scen = fixtures.select(
-        "competition", "match_id", "p_home", "p_draw",
+        "competition", "match_id", "copy", "p_home", "p_draw",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(params.n_scenarios - 1).cast("bigint"))).alias("scenario"),
     )
-    code = _draw_code(uniform(params.seed, F.col("competition"), F.col("match_id"), F.col("scenario"), method=params.hash_method))
+    key = draw_key(params.seed, F.col("competition"), F.col("match_id"), F.col("copy"), method=params.hash_method)
+    u = uniform(key, F.col("scenario"), method=params.hash_method)
+    code = _draw_code(u, F.col("p_home"), F.col("p_home") + F.col("p_draw"))
     return scen.select(
         "scenario", "competition", "match_id",
         F.element_at(F.array(F.lit("home"), F.lit("draw"), F.lit("away")), code + 1).alias("outcome"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.scoring import ratio
-from fixturecast.operators.seasons import season_half, with_rounds
+from fixturecast.operators.seasons import season_half
 
 MEASURES = [
     "fixtures", "played", "points", "wins", "draws", "losses",
@@ -72,11 +72,12 @@ def venue_standings(history_results: DataFrame) -> DataFrame:
     return m.select("competition", "season", "team_id", *MEASURES, "is_home")
 
 
-def half_standings(current_results: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Current-season table split into the two halves of the round-robin."""
-    halved = with_rounds(current_results, competitions).withColumn(
-        "half", season_half(F.col("matchday"), F.col("rounds"))
-    )
+def half_standings(current_results: DataFrame) -> DataFrame:
+    """Current-season table split into the two halves of the round-robin.
+
+    ``current_results`` carries the competition's ``rounds``.
+    """
+    halved = current_results.withColumn("half", season_half(F.col("matchday"), F.col("rounds")))
     m = standings_measures(halved, ["competition", "season", "team_id", "half"])
     return m.select("competition", "season", "team_id", *MEASURES, "half")
 

@@ -80,7 +80,7 @@ def what_if_odds(picks: DataFrame, fixtures: DataFrame, standings: DataFrame, pa
     fixed = per_scenario.join(chosen, ["scenario_id", "competition", "match_id"], "left")
     pick = F.col("pick")
     sim_fixtures = fixed.select(
-        "scenario_id", *TABLE, "match_id", "home_team_id", "away_team_id",
+        "scenario_id", *TABLE, "match_id", "copy", "home_team_id", "away_team_id",
         F.when(pick == "home", 1.0).when(pick.isNotNull(), 0.0).otherwise(F.col("p_home")).alias("p_home"),
         F.when(pick == "draw", 1.0).when(pick.isNotNull(), 0.0).otherwise(F.col("p_draw")).alias("p_draw"),
     )

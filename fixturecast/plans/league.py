@@ -18,8 +18,8 @@ from fixturecast.config import ForecastParams, ScenarioParams, as_of_or_today
 from fixturecast.operators import form as form_ops
 from fixturecast.operators import forecast as fc
 from fixturecast.operators import history, projection, reports, scenarios, sides, standings, teams, whatif
-from fixturecast.operators.running import running_metrics
-from fixturecast.operators.seasons import in_scope
+from fixturecast.operators.running import RUNNING_COLUMNS, running_metrics
+from fixturecast.operators.seasons import is_current, is_history, with_calendar
 from fixturecast.sources import feeds
 
 FEED_TABLES = ("match_feed", "team_feed", "team_overrides", "competitions")
@@ -48,6 +48,7 @@ class League:
         matches: DataFrame | None = None,
         team_rows: DataFrame | None = None,
         persist: bool = False,
+        updated_at: dt.datetime | None = None,
     ) -> None:
         self.match_feed = match_feed
         self.team_feed = team_feed
@@ -60,6 +61,7 @@ class League:
         self._matches = matches
         self._team_rows = team_rows
         self.persist = persist
+        self.updated_at = updated_at
         self._summaries: dict = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -100,29 +102,32 @@ class League:
     def teams(self) -> DataFrame:
         return self._team_rows if self._team_rows is not None else feeds.typed_teams(self.team_feed)
 
+    @cached_property
+    def calendar_matches(self) -> DataFrame:
+        """Matches with their competition's current season and round count."""
+        return with_calendar(self.matches, self.competitions)
+
     # -- curated ------------------------------------------------------------
 
     @cached_property
     def current_matches(self) -> DataFrame:
-        return in_scope(self.matches, self.competitions, "current").select(*feeds.MATCH_COLUMNS)
+        return self.calendar_matches.where(is_current()).select(*feeds.MATCH_COLUMNS)
 
     @cached_property
     def history_matches(self) -> DataFrame:
-        return in_scope(self.matches, self.competitions, "history", self.params.history_seasons).select(
-            *feeds.MATCH_COLUMNS
-        )
+        return self.calendar_matches.where(is_history(self.params.history_seasons)).select(*feeds.MATCH_COLUMNS)
 
     @cached_property
     def team_results(self) -> DataFrame:
-        return sides.team_results(self.matches, self.competitions, "both", self.params.history_seasons)
+        return sides.team_results(self.calendar_matches, "both", self.params.history_seasons)
 
     @cached_property
     def current_results(self) -> DataFrame:
-        return sides.team_results(self.matches, self.competitions, "current")
+        return sides.team_results(self.calendar_matches, "current", carry=["rounds"])
 
     @cached_property
     def history_results(self) -> DataFrame:
-        return sides.team_results(self.matches, self.competitions, "history", self.params.history_seasons)
+        return sides.team_results(self.calendar_matches, "history", self.params.history_seasons)
 
     @cached_property
     def canonical_teams(self) -> DataFrame:
@@ -138,7 +143,7 @@ class League:
 
     @cached_property
     def half_standings(self) -> DataFrame:
-        return standings.half_standings(self.current_results, self.competitions)
+        return standings.half_standings(self.current_results)
 
     @cached_property
     def final_tables(self) -> DataFrame:
@@ -150,21 +155,30 @@ class League:
 
     # -- transform ----------------------------------------------------------
 
+    @cached_property
+    def enriched_wide(self) -> DataFrame:
+        return sides.enrich_matches(self.calendar_matches, self.canonical_teams)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return sides.enrich_matches(self.matches, self.canonical_teams)
+        return self.enriched_wide.select(*sides.ENRICHED_COLUMNS)
+
+    @cached_property
+    def running_wide(self) -> DataFrame:
+        """Running metrics carrying the calendar columns the scope filters read."""
+        return self._keep(running_metrics(self.enriched_wide, self.params.form_window))
 
     @cached_property
     def running(self) -> DataFrame:
-        return self._keep(running_metrics(self.enriched, self.competitions, self.params.form_window))
+        return self.running_wide.select(*RUNNING_COLUMNS)
 
     @cached_property
     def current_running(self) -> DataFrame:
-        return in_scope(self.running, self.competitions, "current")
+        return self.running_wide.where(is_current())
 
     @cached_property
     def history_running(self) -> DataFrame:
-        return in_scope(self.running, self.competitions, "history", self.params.history_seasons)
+        return self.running_wide.where(is_history(self.params.history_seasons))
 
     @cached_property
     def venue_rates(self) -> DataFrame:
@@ -184,25 +198,29 @@ class League:
 
     @cached_property
     def remaining_fixtures(self) -> DataFrame:
-        return fc.remaining_fixtures(self.running)
-
-    @cached_property
-    def forecast_rates(self) -> DataFrame:
-        return self.forecast_wide.drop(*PRICED_CARRY)
+        return fc.remaining_fixtures(self.running_wide)
 
     @cached_property
     def forecast_wide(self) -> DataFrame:
-        """Forecast rows carrying round, date and status of their match for later reports."""
+        """Forecast rows carrying round, date, status and calendar of their match for later reports."""
         return fc.forecast_rates(
-            self.remaining_fixtures, self.head_to_head, self.venue_rates, self.form_snapshot,
-            self.matchup_scores, self.params, carry=PRICED_CARRY,
+            fc.remaining_fixtures(self.running_wide, carry=["current_season"]),
+            history.matchup_record(self.history_running), self.venue_rates, self.form_snapshot,
+            self.params, carry=[*PRICED_CARRY, "current_season"],
         )
 
+    @cached_property
+    def forecast_rates(self) -> DataFrame:
+        return self.forecast_wide.select(*fc.FORECAST_COLUMNS)
+
     @cached_property
     def priced(self) -> DataFrame:
-        """Expected points of each remaining side with its category, rate and match fields."""
+        """Expected points of each remaining side with its category, rate, match fields and calendar."""
         return self._keep(
-            fc.expected_points(self.forecast_wide, self.params.alpha, keep=["category", "forecast_ppg", *PRICED_CARRY])
+            fc.expected_points(
+                self.forecast_wide, self.params.alpha,
+                keep=["category", "forecast_ppg", *PRICED_CARRY, "current_season"],
+            )
         )
 
     @cached_property
@@ -213,14 +231,18 @@ class League:
     def remaining_expectation(self) -> DataFrame:
         return projection.remaining_expectation(self.expected_points)
 
+    @cached_property
+    def projection_wide(self) -> DataFrame:
+        return projection.season_projection(self.running_wide, self.expected_points)
+
     @cached_property
     def season_projection(self) -> DataFrame:
-        return projection.season_projection(self.running, self.expected_points, self.competitions)
+        return self.projection_wide.select(*projection.PROJECTION_COLUMNS)
 
     @cached_property
     def league_projection(self) -> DataFrame:
-        cur = in_scope(self.season_projection, self.competitions, "current")
-        return projection.league_projection(cur, self.standings, self.canonical_teams)
+        cur = self.projection_wide.where(is_current())
+        return projection.league_projection(cur, self.standings, self.canonical_teams, self.updated_at)
 
     # -- form reports -------------------------------------------------------
 
@@ -246,15 +268,13 @@ class League:
 
     @cached_property
     def played_progress(self) -> DataFrame:
-        cur = in_scope(self.enriched, self.competitions, "current")
-        return form_ops.played_progress(cur, self.team_directory)
+        return form_ops.played_progress(self.enriched_wide.where(is_current()), self.team_directory)
 
     # -- match reports ------------------------------------------------------
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        cur = in_scope(self.priced, self.competitions, "current")
-        return reports.reconcile_outcomes(cur, self.canonical_teams)
+        return reports.reconcile_outcomes(self.priced.where(is_current()), self.canonical_teams)
 
     @cached_property
     def reconciled_outcomes(self) -> DataFrame:
@@ -270,8 +290,7 @@ class League:
 
     @cached_property
     def points_curve(self) -> DataFrame:
-        cur = in_scope(self.priced, self.competitions, "current")
-        return reports.points_curve(self.current_running, cur, self.competitions, self.as_of)
+        return reports.points_curve(self.current_running, self.priced.where(is_current()), self.as_of)
 
     # -- scenarios ----------------------------------------------------------
 
@@ -282,9 +301,7 @@ class League:
 
     @cached_property
     def outcome_probabilities(self) -> DataFrame:
-        return self.fixtures.select(
-            "competition", "match_id", "home_team_id", "away_team_id", "p_home", "p_draw", "p_away"
-        )
+        return self.fixtures.select(*scenarios.PROBABILITY_COLUMNS)
 
     def positions(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
         return scenarios.simulate_positions(self.fixtures, scenarios.base_table(self.standings), params)

@@ -30,10 +30,22 @@ WHAT_IF_SCENARIOS = ScenarioParams(n_scenarios=2_000, seed=42)
 SAMPLE_SCENARIOS = ScenarioParams(n_scenarios=200, seed=42)
 
 
+# Lineages already built, per session and input folder. A League holds only
+# lazy plans (nothing is cached unless asked), so reports over the same
+# inputs share one plan-building pass on the driver.
+_BUILT: dict = {}
+
+
 def league(spark: SparkSession, root: str, **kwargs) -> League:
     """The lineage over the tables in ``root``, judged as of ``AS_OF`` unless given."""
     kwargs.setdefault("as_of", AS_OF)
-    return League.from_tables(spark, root, **kwargs)
+    if set(kwargs) != {"as_of"}:
+        return League.from_tables(spark, root, **kwargs)
+    key = (id(spark), root, kwargs["as_of"])
+    hit = _BUILT.get(key)
+    if hit is None or hit[0] is not spark:
+        hit = _BUILT[key] = (spark, League.from_tables(spark, root, **kwargs))
+    return hit[1]
 
 
 # -- raw feeds ----------------------------------------------------------------
