@@ -63,13 +63,31 @@ class League:
         self.persist = persist
         self.updated_at = updated_at
         self._summaries: dict = {}
+        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Persists a frame that several reports read, so its lineage runs once.
 
         Memory and disk: a lost executor's blocks are recomputed from lineage.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if not self.persist:
+            return df
+        self._kept.append(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Unpersists every frame this lineage persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+    def use(self, name: str, df: DataFrame) -> None:
+        """Replaces lineage step ``name`` (an attribute) with a stored copy.
+
+        Later steps then read the stored table instead of recomputing it,
+        which is how stage jobs cut the lineage after writing.
+        """
+        self.__dict__[name] = df
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, **kwargs) -> "League":

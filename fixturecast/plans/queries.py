@@ -11,11 +11,14 @@ tables as they run, live in ``fixturecast.plans.stages`` and
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
 from fixturecast.operators import changes, scenarios
+from fixturecast.plans import stages
 from fixturecast.plans.league import League
 from fixturecast.sources import feeds
 
@@ -256,3 +259,35 @@ def what_if_table(spark: SparkSession, root: str) -> DataFrame:
 def what_if_odds(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).what_if_odds(WHAT_IF_SCENARIOS)
 
+
+
+# -- stage jobs ---------------------------------------------------------------
+# Each writes its tables to the store (a folder in the session's checkpoint
+# directory) and returns its headline table read back from there.
+
+
+def curated_layer(spark: SparkSession, root: str) -> DataFrame:
+    stages.ingest(spark, root)
+    return stages.curated(spark, root)
+
+
+def transform_layer(spark: SparkSession, root: str) -> DataFrame:
+    stages.ingest(spark, root)
+    return stages.transform(spark, root)
+
+
+def finishing_odds(spark: SparkSession, root: str) -> DataFrame:
+    stages.ingest(spark, root)
+    return stages.finishing_odds(spark, root, params=ODDS_SCENARIOS)
+
+
+def league_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return stages.league_refresh(spark, root)
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the views over the stored tables; returns each view's name and row count."""
+    stages.ingest(spark, root)
+    names = stages.publish_views(spark, root)
+    counts = [spark.table(v).groupBy().count().select(F.lit(v).alias("view_name"), F.col("count").alias("rows")) for v in names]
+    return reduce(DataFrame.unionByName, counts)

@@ -29,11 +29,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``, a shared folder).
+    Only a local-mode session without one gets a fresh folder of its own,
+    so a test run never needs a cluster setting.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="fixturecast-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def store_root(spark: SparkSession, store: str | None = None) -> str:
     """Where stage jobs keep their tables: ``store``, else a folder in the checkpoint dir."""
     if store:
         return store
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("no store given and spark.checkpoint.dir is not set")
-    return base.rstrip("/") + "/fixturecast_store"
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/fixturecast_store"
