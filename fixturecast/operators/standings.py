@@ -88,3 +88,82 @@ def final_tables(history_results: DataFrame) -> DataFrame:
         history_results.where(F.col("team_id").isNotNull()), ["competition", "season", "team_id"]
     )
     return rank_table(m, ["competition", "season"])
+
+
+# Reference SQL (DuckDB) for the standings measures of scored side rows held
+# in a relation named ``results``, grouped by {keys}.
+_MEASURES_SQL = """
+SELECT {keys},
+    CAST(count(*) AS BIGINT) AS fixtures,
+    CAST(count(points) AS BIGINT) AS played,
+    CAST(coalesce(sum(points), 0) AS BIGINT) AS points,
+    CAST(count(*) FILTER (WHERE points IS NOT NULL AND result = 'W') AS BIGINT) AS wins,
+    CAST(count(*) FILTER (WHERE points IS NOT NULL AND result = 'D') AS BIGINT) AS draws,
+    CAST(count(*) FILTER (WHERE points IS NOT NULL AND result = 'L') AS BIGINT) AS losses,
+    CAST(sum(coalesce(goals_for, 0)) AS BIGINT) AS goals_for,
+    CAST(sum(coalesce(goals_against, 0)) AS BIGINT) AS goals_against,
+    CAST(sum(coalesce(goal_diff, 0)) AS BIGINT) AS goal_diff,
+    CAST(sum(points) AS DOUBLE) / NULLIF(count(points), 0) AS ppg{extra}
+FROM results
+GROUP BY {keys}
+"""
+
+
+def scored_sides_sql(typed_matches_sql: str, scope: str) -> str:
+    """DuckDB SQL for scored side rows of the current ("current") or history ("history") seasons."""
+    cond = {
+        "current": "m.season = c.current_season",
+        "history": "m.season BETWEEN c.current_season - 3 AND c.current_season - 1",
+    }[scope]
+    return f"""
+WITH m AS ({typed_matches_sql}),
+scoped AS (
+    SELECT m.*, CAST(c.rounds AS BIGINT) AS rounds FROM m JOIN competitions c ON m.competition = c.code WHERE {cond}
+),
+sides AS (
+    SELECT competition, season, match_id, matchday, status, rounds, home_team_id AS team_id, TRUE AS is_home,
+           goals_home AS goals_for, goals_away AS goals_against FROM scoped
+    UNION ALL
+    SELECT competition, season, match_id, matchday, status, rounds, away_team_id AS team_id, FALSE AS is_home,
+           goals_away AS goals_for, goals_home AS goals_against FROM scoped
+)
+SELECT *,
+    CASE WHEN status IS NULL OR status = 'FINISHED' THEN goals_for - goals_against END AS goal_diff,
+    CASE WHEN status IS NULL OR status = 'FINISHED' THEN
+        CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END END AS points,
+    CASE WHEN status IS NULL OR status = 'FINISHED' THEN
+        CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END END AS result
+FROM sides
+"""
+
+
+def standings_sql(typed_matches_sql: str) -> str:
+    """DuckDB SQL of ``standings``."""
+    body = _MEASURES_SQL.format(keys="competition, season, team_id", extra="")
+    return f"WITH results AS ({scored_sides_sql(typed_matches_sql, 'current')}) {body}"
+
+
+def venue_standings_sql(typed_matches_sql: str) -> str:
+    """DuckDB SQL of ``venue_standings``."""
+    body = _MEASURES_SQL.format(keys="competition, season, team_id, is_home", extra="")
+    body = f"SELECT competition, season, team_id, {', '.join(MEASURES)}, is_home FROM ({body})"
+    return f"WITH results AS ({scored_sides_sql(typed_matches_sql, 'history')}) {body}"
+
+
+def half_standings_sql(typed_matches_sql: str) -> str:
+    """DuckDB SQL of ``half_standings``."""
+    body = _MEASURES_SQL.format(keys="competition, season, team_id, half", extra="")
+    body = f"SELECT competition, season, team_id, {', '.join(MEASURES)}, CAST(half AS INTEGER) AS half FROM ({body})"
+    halves = "SELECT *, CASE WHEN matchday * 2 <= rounds THEN 1 ELSE 2 END AS half FROM sided"
+    return f"WITH sided AS ({scored_sides_sql(typed_matches_sql, 'current')}), results AS ({halves}) {body}"
+
+
+def final_tables_sql(typed_matches_sql: str) -> str:
+    """DuckDB SQL of ``final_tables``."""
+    body = _MEASURES_SQL.format(keys="competition, season, team_id", extra="")
+    ranked = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY competition, season
+    ORDER BY points DESC, wins DESC, goal_diff DESC, goals_for DESC, team_id ASC) AS INTEGER) AS position
+FROM ({body})"""
+    sided = scored_sides_sql(typed_matches_sql, "history")
+    return f"WITH results AS (SELECT * FROM ({sided}) WHERE team_id IS NOT NULL) {ranked}"

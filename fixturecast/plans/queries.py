@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from fixturecast.config import ScenarioParams
 from fixturecast.operators import changes, scenarios
 from fixturecast.plans import stages
+from fixturecast.session import store_root
+from fixturecast.streaming import live_standings as live
+from fixturecast.streaming import match_state
 from fixturecast.plans.league import League
 from fixturecast.sources import feeds
 
@@ -291,3 +294,31 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     names = stages.publish_views(spark, root)
     counts = [spark.table(v).groupBy().count().select(F.lit(v).alias("view_name"), F.col("count").alias("rows")) for v in names]
     return reduce(DataFrame.unionByName, counts)
+
+
+# -- incremental and streaming ------------------------------------------------
+
+
+def upsert_match_state(spark: SparkSession, root: str) -> DataFrame:
+    """Merges every landed snapshot not yet merged into the stored match state."""
+    table = f"{store_root(spark)}/match_state"
+    return match_state.upsert_snapshots(spark, feeds.read_table(spark, root, "match_feed"), table)
+
+
+def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the feed into the per-match state until the landed files are consumed."""
+    base = f"{store_root(spark)}/match_state_stream"
+    query = match_state.run_state_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return match_state.read_state(spark, f"{base}/table")
+
+
+def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the feed and keeps the stored current-season standings up to date."""
+    base = f"{store_root(spark)}/live_standings"
+    competitions = feeds.read_table(spark, root, "competitions")
+    query = live.run_live_standings(
+        spark, root, competitions, f"{base}/state", f"{base}/standings", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return live.read_standings(spark, f"{base}/standings")

@@ -32,6 +32,49 @@ CHECKED_INTEGER_FIELDS = [
 ]
 
 
+# Reference SQL (DuckDB) for the typed raw tables, over views named after the
+# input tables. Integers are read only from trimmed base-10 text.
+TYPED_MATCHES_SQL = """
+WITH latest AS (
+    SELECT f.* FROM match_feed f
+    JOIN (SELECT source_file, max(fetched_at) AS fetched_at FROM match_feed GROUP BY source_file) m
+      ON f.source_file = m.source_file AND f.fetched_at = m.fetched_at
+)
+SELECT
+    competition,
+    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS match_id,
+    CAST(season AS BIGINT) AS season,
+    CASE WHEN regexp_full_match(trim(matchday), '[+-]?[0-9]+') THEN TRY_CAST(trim(matchday) AS BIGINT) END AS matchday,
+    status,
+    CASE WHEN regexp_full_match(trim("homeTeam".id), '[+-]?[0-9]+') THEN TRY_CAST(trim("homeTeam".id) AS BIGINT) END AS home_team_id,
+    CASE WHEN regexp_full_match(trim("awayTeam".id), '[+-]?[0-9]+') THEN TRY_CAST(trim("awayTeam".id) AS BIGINT) END AS away_team_id,
+    CASE WHEN regexp_full_match(trim(score."fullTime".home), '[+-]?[0-9]+') THEN TRY_CAST(trim(score."fullTime".home) AS BIGINT) END AS goals_home,
+    CASE WHEN regexp_full_match(trim(score."fullTime".away), '[+-]?[0-9]+') THEN TRY_CAST(trim(score."fullTime".away) AS BIGINT) END AS goals_away
+FROM latest
+"""
+
+TYPED_TEAMS_SQL = """
+WITH latest AS (
+    SELECT f.* FROM team_feed f
+    JOIN (SELECT source_file, max(fetched_at) AS fetched_at FROM team_feed GROUP BY source_file) m
+      ON f.source_file = m.source_file AND f.fetched_at = m.fetched_at
+), typed AS (
+    SELECT competition,
+           CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS team_id,
+           CAST(season AS BIGINT) AS season, name AS team_name, "shortName" AS team_short_name, tla AS team_abbr
+    FROM latest
+)
+SELECT competition, team_id, season, team_name, team_short_name, team_abbr
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY competition, team_id
+        ORDER BY season DESC, team_name DESC NULLS LAST, team_short_name DESC NULLS LAST, team_abbr DESC NULLS LAST
+    ) AS rn
+    FROM typed WHERE team_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root`` as ``name.parquet`` or ``name/``."""
     try:
