@@ -76,16 +76,20 @@ def reconciled_outcomes(reconciled: DataFrame) -> DataFrame:
 def paired_fixtures(reconciled: DataFrame) -> DataFrame:
     """One row per home side of a remaining match, beside the away side of the same match.
 
-    The away side is read from a window over the match's sides (the greatest
-    one if the match was delivered twice), so a home row never fans out.
+    The away side is read from a window over the match's sides: the away row
+    whose opponent is this home team (the mirror of the same delivery), else
+    the greatest away row. A home row never fans out.
     """
     away = F.struct(
+        F.col("opponent_id").alias("mirror_of"),
         F.col("category").alias("away_category"),
         F.col("reconciled_outcome").alias("away_outcome"),
         F.col("expected_points").alias("away_expected"),
         F.col("forecast_ppg").alias("away_rate"),
     )
-    away_side = F.max(F.when(~F.col("is_home") & F.col("match_id").isNotNull(), away)).over(_match_window())
+    aways = F.collect_set(F.when(~F.col("is_home") & F.col("match_id").isNotNull(), away)).over(_match_window())
+    team = F.col("team_id")
+    away_side = F.coalesce(F.array_max(F.filter(aways, lambda x: x["mirror_of"] == team)), F.array_max(aways))
     return reconciled.select("*", away_side.alias("away_side")).where(F.col("is_home")).select(
         "competition", "season", "match_id",
         F.col("team_id").alias("home_team_id"),
