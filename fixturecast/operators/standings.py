@@ -90,7 +90,7 @@ def final_tables(history_results: DataFrame) -> DataFrame:
     return rank_table(m, ["competition", "season"])
 
 
-# Reference SQL (DuckDB) for the standings measures of scored side rows held
+# Oracle SQL (DuckDB) for the standings measures of scored side rows held
 # in a relation named ``results``, grouped by {keys}.
 _MEASURES_SQL = """
 SELECT {keys},

@@ -327,7 +327,9 @@ class League:
     def position_summary(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
         """Per team and position counts of one simulation, shared by all odds reports."""
         if params not in self._summaries:
-            self._summaries[params] = self._keep(scenarios.position_summary(self.positions(params)))
+            self._summaries[params] = self._keep(
+                scenarios.simulated_summary(self.fixtures, scenarios.base_table(self.standings), params)
+            )
         return self._summaries[params]
 
     def zone_odds(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:

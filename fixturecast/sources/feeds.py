@@ -32,7 +32,7 @@ CHECKED_INTEGER_FIELDS = [
 ]
 
 
-# Reference SQL (DuckDB) for the typed raw tables, over views named after the
+# Oracle SQL (DuckDB) for the typed raw tables, over views named after the
 # input tables. Integers are read only from trimmed base-10 text.
 TYPED_MATCHES_SQL = """
 WITH latest AS (

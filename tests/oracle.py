@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the same input tables and compares results."""
+"""Runs oracle SQL in DuckDB over the same input tables and compares results."""
 
 from __future__ import annotations
 

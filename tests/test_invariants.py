@@ -113,3 +113,13 @@ def test_what_if_table_applies_picks_only(spark):
     got = {(r.scenario_id, r.team_id): (r.points, r.position) for r in what_if_table(picks, fixtures, standings).collect()}
     assert got[(1, 2)] == (13, 1) and got[(1, 1)] == (10, 2)
     assert got[(2, 1)] == (11, 1) and got[(2, 2)] == (11, 2)
+
+
+@pytest.mark.parametrize("per_task", [20, 2_000_000])
+def test_vectorised_summary_equals_relational_plan(spark, per_task):
+    fixtures, base = _small_league(spark)
+    params = ScenarioParams(n_scenarios=700, seed=5, draws_per_task=per_task)
+    fast = scenarios.simulated_summary(fixtures, base, params)
+    plain = scenarios.position_summary(scenarios.simulate_positions(fixtures, base, params))
+    assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
+    assert fast.agg(F.sum("scenarios")).first()[0] == 700 * 4

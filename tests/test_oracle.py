@@ -1,4 +1,4 @@
-"""Spark reports against reference SQL run in DuckDB over the same tables."""
+"""Spark reports against oracle SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
