@@ -28,7 +28,7 @@ from fixturecast.sources import feeds
 # The day fixtures are judged schedulable from: the day of the last landing.
 AS_OF = dt.date(2026, 7, 5)
 # Snapshot time the audit rebuild of the standings looks back to by default.
-DEFAULT_CUTOFF = dt.datetime(2026, 6, 28, 6, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2026, 6, 28, 6, 0, 0, tzinfo=dt.timezone.utc)
 # Simulated seasons of the finishing odds, and of each what-if scenario.
 ODDS_SCENARIOS = ScenarioParams(n_scenarios=10_000, seed=42)
 WHAT_IF_SCENARIOS = ScenarioParams(n_scenarios=2_000, seed=42)

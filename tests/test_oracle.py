@@ -44,3 +44,28 @@ def test_ingest_teams(spark, data_dir, folder):
     ours = q.ingest_teams(spark, root).select("competition", "team_id", "season")
     sql = f"SELECT competition, team_id, season FROM ({TYPED_TEAMS_SQL})"
     same_rows(ours, root, sql)
+
+
+INGEST_MATCHES_SQL = f"""
+SELECT competition, match_id, season, matchday,
+       CAST(TRY_CAST(u AS TIMESTAMPTZ) AS TIMESTAMP) AS utc_date,
+       CAST(CAST(TRY_CAST(u AS TIMESTAMPTZ) AS TIMESTAMP) AS DATE) AS match_date,
+       status, home_team_id, away_team_id, goals_home, goals_away
+FROM ({TYPED_MATCHES_SQL.replace('FROM latest', ', "utcDate" AS u FROM latest')})
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_matches(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    same_rows(q.ingest_matches(spark, root), root, INGEST_MATCHES_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_standings_at_last_snapshot_equal_standings(spark, data_dir, folder):
+    import datetime as dt
+
+    root = f"{data_dir}/{folder}"
+    late = q.standings_at_snapshot(spark, root, cutoff=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    now = q.standings(spark, root)
+    assert late.exceptAll(now).count() == 0 and now.exceptAll(late).count() == 0
