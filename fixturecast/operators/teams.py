@@ -39,10 +39,13 @@ def attach_names(df: DataFrame, canonical: DataFrame, opponent: bool = True) ->
     names = canonical.select("competition", "team_id", "team_name")
     out = df.join(names, ["competition", "team_id"], "left")
     if opponent:
-        opp = names.select(
-            "competition", F.col("team_id").alias("opponent_id"), F.col("team_name").alias("opponent_name")
+        # The same lookup table on the build side of both joins, so Spark
+        # builds (and broadcasts) it once and reuses it for the opponent.
+        o = names.alias("o")
+        cond = (out["competition"] == F.col("o.competition")) & (out["opponent_id"] == F.col("o.team_id"))
+        out = out.join(o, cond, "left").select(
+            *[out[c] for c in out.columns], F.col("o.team_name").alias("opponent_name")
         )
-        out = out.join(opp, ["competition", "opponent_id"], "left")
     return out
 
 

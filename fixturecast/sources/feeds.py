@@ -86,8 +86,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def file_latest_landing(feed: DataFrame) -> DataFrame:
     """One row per landed file: its newest landing time.
 
-    Its size is the number of landed files, not the number of rows, which is
-    why the snapshot filter may broadcast it.
+    A partial aggregate over two columns; its size is the number of landed
+    files, not the number of rows.
     """
     return feed.groupBy("source_file").agg(F.max("fetched_at").alias("fetched_at"))
 
@@ -95,11 +95,14 @@ def file_latest_landing(feed: DataFrame) -> DataFrame:
 def latest_snapshots(feed: DataFrame) -> DataFrame:
     """Rows of each file's newest landing; older snapshots are dropped.
 
-    The per-file maxima come from a partial aggregate over two columns and are
-    broadcast into a semi join, so the feed itself is never shuffled.
+    A semi join against the per-file maxima. No broadcast is forced: the
+    adaptive planner measures the maxima at run time and broadcasts them
+    when they are small (the usual case: one row per landed file), so the
+    feed itself is not shuffled; with very many files it falls back to a
+    sort-merge join whose skewed partitions (one big file) it splits.
     """
     latest = file_latest_landing(feed)
-    return feed.join(F.broadcast(latest), ["source_file", "fetched_at"], "left_semi")
+    return feed.join(latest, ["source_file", "fetched_at"], "left_semi")
 
 
 def snapshots_until(feed: DataFrame, cutoff) -> DataFrame:

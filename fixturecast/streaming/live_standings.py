@@ -33,7 +33,7 @@ def refresh_standings(spark: SparkSession, state_table: str, competitions: DataF
     """foreachBatch hook: recompute and replace the standings of the competitions a batch touched."""
     def hook(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("competition").distinct()
-        state = read_state(spark, state_table).join(F.broadcast(touched), "competition", "left_semi")
+        state = read_state(spark, state_table).join(touched, "competition", "left_semi")
         (
             standings_from_state(state, competitions)
             .write.mode("overwrite")
