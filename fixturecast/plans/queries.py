@@ -301,13 +301,13 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed snapshot not yet merged into the stored match state."""
-    table = f"{store_root(spark)}/match_state"
+    table = f"{store_root(spark, inputs=root)}/match_state"
     return match_state.upsert_snapshots(spark, feeds.read_table(spark, root, "match_feed"), table)
 
 
 def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed into the per-match state until the landed files are consumed."""
-    base = f"{store_root(spark)}/match_state_stream"
+    base = f"{store_root(spark, inputs=root)}/match_state_stream"
     query = match_state.run_state_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return match_state.read_state(spark, f"{base}/table")
@@ -315,7 +315,7 @@ def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
 
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed and keeps the stored current-season standings up to date."""
-    base = f"{store_root(spark)}/live_standings"
+    base = f"{store_root(spark, inputs=root)}/live_standings"
     competitions = feeds.read_table(spark, root, "competitions")
     query = live.run_live_standings(
         spark, root, competitions, f"{base}/state", f"{base}/standings", f"{base}/checkpoint"

@@ -79,7 +79,7 @@ def ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFram
 
     An empty feed keeps the previous table.
     """
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     replace_table(feeds.typed_matches(feeds.read_table(spark, root, "match_feed")), store, "matches", skip_empty=True)
     replace_table(feeds.typed_teams(feeds.read_table(spark, root, "team_feed")), store, "teams", skip_empty=True)
     return read_stored(spark, store, "matches", feeds.MATCH_COLUMNS)
@@ -87,7 +87,7 @@ def ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFram
 
 def curated(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Curated stage: season splits, scored sides, team dimension and both standings tables."""
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     lg = stored_league(spark, root, store)
     for name, df in (
         ("current_matches", lg.current_matches),
@@ -117,7 +117,7 @@ def transform(
     written, and later steps read its stored table if there is one. Each
     written table replaces its lineage step, so later steps start from files.
     """
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     chosen = list(TRANSFORM_STEPS) if steps is None else list(steps)
     unknown = set(chosen) - set(TRANSFORM_STEPS)
     if unknown:
@@ -141,7 +141,7 @@ def finishing_odds(
     spark: SparkSession, root: str, store: str | None = None, params: ScenarioParams = ODDS
 ) -> DataFrame:
     """Odds stage: simulate the rest of every current season; store odds, distribution and peaks."""
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     lg = stored_league(spark, root, store)
     if _has(spark, store, "running_metrics"):
         lg.use("running_wide", with_calendar(read_stored(spark, store, "running_metrics"), lg.competitions))
@@ -155,7 +155,7 @@ def finishing_odds(
 
 def publish_views(spark: SparkSession, root: str, store: str | None = None) -> list[str]:
     """Registers the analytical views by name over the stored tables; returns their names."""
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     lg = stored_league(spark, root, store, persist=False)
     if _has(spark, store, "running_metrics"):
         lg.use("running_wide", with_calendar(read_stored(spark, store, "running_metrics"), lg.competitions))
@@ -179,7 +179,7 @@ def league_refresh(
     spark: SparkSession, root: str, store: str | None = None, stages: tuple[str, ...] = STAGES
 ) -> DataFrame:
     """Runs the chosen stages in dependency order; returns the projected league table view."""
-    store = store_root(spark, store)
+    store = store_root(spark, store, root)
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}")

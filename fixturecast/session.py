@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings for every run: UTC for day boundaries, adaptive execution for
@@ -48,8 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def store_root(spark: SparkSession, store: str | None = None) -> str:
-    """Where stage jobs keep their tables: ``store``, else a folder in the checkpoint dir."""
+def store_root(spark: SparkSession, store: str | None = None, inputs: str | None = None) -> str:
+    """Where stage jobs and incremental state keep their tables.
+
+    ``store`` if given; else a folder in the checkpoint dir, one per input
+    folder (``inputs``), so that stored state, stream checkpoints and stage
+    tables of different datasets never mix.
+    """
     if store:
         return store
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/fixturecast_store"
+    base = ensure_checkpoint_dir(spark).rstrip("/") + "/fixturecast_store"
+    if inputs is None:
+        return base
+    location = inputs if "://" in inputs else os.path.abspath(inputs)
+    return f"{base}/{hashlib.sha1(location.encode()).hexdigest()[:16]}"

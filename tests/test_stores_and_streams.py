@@ -99,3 +99,16 @@ def test_replace_table_keeps_previous_on_empty_input(spark, scratch):
     # A new column layout replaces the table whole.
     replace_table(spark.createDataFrame([(2026, "a", 2)], "season long, y string, x long"), scratch, "t")
     assert sorted(read_stored(spark, scratch, "t").columns) == ["season", "x", "y"]
+
+
+def test_upsert_and_stream_equal_one_fold_over_odd_feed(spark, data_dir, scratch):
+    from fixturecast.sources import feeds
+
+    root = f"{data_dir}/odd"
+    feed = feeds.read_table(spark, root, "match_feed")
+    direct = ms.fold_state(ms._as_state_rows(ms.typed_feed_rows(feed)))
+    upserted = ms.upsert_snapshots(spark, feed, f"{scratch}/state")
+    ms.run_state_stream(spark, root, f"{scratch}/stream", f"{scratch}/ckpt").awaitTermination()
+    streamed = ms.read_state(spark, f"{scratch}/stream")
+    for df in (upserted, streamed):
+        assert df.exceptAll(direct).count() == 0 and direct.exceptAll(df).count() == 0
