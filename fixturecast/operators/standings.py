@@ -121,10 +121,12 @@ scoped AS (
     SELECT m.*, CAST(c.rounds AS BIGINT) AS rounds FROM m JOIN competitions c ON m.competition = c.code WHERE {cond}
 ),
 sides AS (
-    SELECT competition, season, match_id, matchday, status, rounds, home_team_id AS team_id, TRUE AS is_home,
+    SELECT competition, season, match_id, matchday, status, rounds, home_team_id AS team_id,
+           away_team_id AS opponent_id, TRUE AS is_home,
            goals_home AS goals_for, goals_away AS goals_against FROM scoped
     UNION ALL
-    SELECT competition, season, match_id, matchday, status, rounds, away_team_id AS team_id, FALSE AS is_home,
+    SELECT competition, season, match_id, matchday, status, rounds, away_team_id AS team_id,
+           home_team_id AS opponent_id, FALSE AS is_home,
            goals_away AS goals_for, goals_home AS goals_against FROM scoped
 )
 SELECT *,

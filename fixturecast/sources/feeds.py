@@ -213,3 +213,52 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
         copies_if("no_team").alias("missing_team"),
         copies_if("no_score").alias("finished_without_score"),
     )
+
+
+# Oracle SQL (DuckDB) for the validation reports. A field fails when it is
+# present but not a trimmed base-10 integer (or, for utcDate, an instant).
+_BAD_FIELDS_SQL = """
+concat_ws(',',
+    CASE WHEN id IS NOT NULL AND NOT regexp_full_match(trim(id), '[+-]?[0-9]+') THEN 'id' END,
+    CASE WHEN matchday IS NOT NULL AND NOT regexp_full_match(trim(matchday), '[+-]?[0-9]+') THEN 'matchday' END,
+    CASE WHEN "homeTeam".id IS NOT NULL AND NOT regexp_full_match(trim("homeTeam".id), '[+-]?[0-9]+') THEN 'homeTeam.id' END,
+    CASE WHEN "awayTeam".id IS NOT NULL AND NOT regexp_full_match(trim("awayTeam".id), '[+-]?[0-9]+') THEN 'awayTeam.id' END,
+    CASE WHEN score."fullTime".home IS NOT NULL AND NOT regexp_full_match(trim(score."fullTime".home), '[+-]?[0-9]+') THEN 'score.fullTime.home' END,
+    CASE WHEN score."fullTime".away IS NOT NULL AND NOT regexp_full_match(trim(score."fullTime".away), '[+-]?[0-9]+') THEN 'score.fullTime.away' END,
+    CASE WHEN "utcDate" IS NOT NULL AND TRY_CAST("utcDate" AS TIMESTAMPTZ) IS NULL THEN 'utcDate' END
+)"""
+
+QUARANTINE_SQL = f"""
+WITH latest AS (
+    SELECT f.* FROM match_feed f
+    JOIN (SELECT source_file, max(fetched_at) AS fetched_at FROM match_feed GROUP BY source_file) m
+      ON f.source_file = m.source_file AND f.fetched_at = m.fetched_at
+)
+SELECT source_file, fetched_at, id, reason
+FROM (SELECT *, {_BAD_FIELDS_SQL} AS reason FROM latest)
+WHERE reason <> ''
+"""
+
+FEED_QUALITY_SQL = f"""
+WITH flagged AS (
+    SELECT source_file, fetched_at,
+        {_BAD_FIELDS_SQL} <> '' AS bad,
+        NOT coalesce(regexp_full_match(trim(id), '[+-]?[0-9]+'), FALSE) AS no_id,
+        "homeTeam".id IS NULL OR "awayTeam".id IS NULL AS no_team,
+        coalesce(status = 'FINISHED', FALSE) AND (
+            NOT coalesce(regexp_full_match(trim(score."fullTime".home), '[+-]?[0-9]+'), FALSE)
+            OR NOT coalesce(regexp_full_match(trim(score."fullTime".away), '[+-]?[0-9]+'), FALSE)) AS no_score
+    FROM match_feed
+), distinct_rows AS (
+    SELECT source_file, fetched_at, count(*) AS n FROM (SELECT DISTINCT * FROM match_feed) GROUP BY ALL
+)
+SELECT f.source_file, f.fetched_at,
+    CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) - any_value(d.n) AS BIGINT) AS repeated_rows,
+    CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS bad_rows,
+    CAST(count(*) FILTER (WHERE no_id) AS BIGINT) AS null_match_id,
+    CAST(count(*) FILTER (WHERE no_team) AS BIGINT) AS missing_team,
+    CAST(count(*) FILTER (WHERE no_score) AS BIGINT) AS finished_without_score
+FROM flagged f JOIN distinct_rows d ON f.source_file = d.source_file AND f.fetched_at = d.fetched_at
+GROUP BY f.source_file, f.fetched_at
+"""

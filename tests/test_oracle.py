@@ -69,3 +69,24 @@ def test_standings_at_last_snapshot_equal_standings(spark, data_dir, folder):
     late = q.standings_at_snapshot(spark, root, cutoff=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
     now = q.standings(spark, root)
     assert late.exceptAll(now).count() == 0 and now.exceptAll(late).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_and_quality_report(spark, data_dir, folder):
+    from fixturecast.sources.feeds import FEED_QUALITY_SQL, QUARANTINE_SQL
+
+    root = f"{data_dir}/{folder}"
+    tz = "SELECT * REPLACE (CAST(fetched_at AS TIMESTAMP) AS fetched_at) FROM ({})"
+    same_rows(q.quarantine_match_rows(spark, root), root, tz.format(QUARANTINE_SQL))
+    same_rows(q.feed_quality_report(spark, root), root, tz.format(FEED_QUALITY_SQL))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_team_results(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    cur = st.scored_sides_sql(TYPED_MATCHES_SQL, "current")
+    hist = st.scored_sides_sql(TYPED_MATCHES_SQL, "history")
+    cols = "competition, season, match_id, matchday, team_id, opponent_id, is_home, goals_for, goals_against, goal_diff, points, result"
+    sql = f"SELECT {cols} FROM ({cur}) UNION ALL SELECT {cols} FROM ({hist})"
+    ours = q.team_results(spark, root).select(*[c.strip() for c in cols.split(",")])
+    same_rows(ours, root, sql)
