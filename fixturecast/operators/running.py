@@ -27,12 +27,12 @@ def running_metrics(enriched: DataFrame, form_window: int = 5) -> DataFrame:
     the default RANGE frame, so rows tied in the fixture order share a value.
     Last-n form counts fixture rows, played or not. Both windows share one
     partitioning and one sort; a partition holds one team's season, so it
-    stays small at any scale. The current season is constant within a
-    (competition, season) and is listed among the partition keys so that a
-    filter on it passes below the window: current-season reports never sort
-    history rows.
+    stays small at any scale. Current- and history-season readers filter
+    above the window, so every reader of one lineage shares the same shuffle
+    of the side rows (Spark reuses the exchange) instead of shuffling each
+    season scope again.
     """
-    base = Window.partitionBy(*TEAM_SEASON, "current_season").orderBy(*FIXTURE_ORDER)
+    base = Window.partitionBy(*TEAM_SEASON).orderBy(*FIXTURE_ORDER)
     last_n = base.rowsBetween(-(form_window - 1), Window.currentRow)
     pts = F.coalesce(F.col("points"), F.lit(0))
     out = enriched.select(
