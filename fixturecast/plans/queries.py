@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
-from fixturecast.operators import changes, scenarios
+from fixturecast.operators import changes
 from fixturecast.plans import stages
 from fixturecast.session import store_root
 from fixturecast.streaming import live_standings as live

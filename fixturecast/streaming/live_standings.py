@@ -10,7 +10,6 @@ partitions of the stored standings are replaced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fixturecast.operators import sides, standings
 from fixturecast.operators.seasons import with_calendar
