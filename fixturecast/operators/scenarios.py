@@ -169,9 +169,10 @@ def simulate_positions(
     # adaptive planner coalesce them would pack all the draws into one task.
     n_parts = max(int(fixtures.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    # The block table has one row per table (competition or what-if
-    # scenario); the adaptive planner broadcasts it once it has seen its size.
-    per_block = rows.join(blocks, groups).select(
+    # The block table has one row per simulated table (a competition's
+    # season, or a what-if scenario), so it is broadcast: its size does not
+    # grow with the fixtures.
+    per_block = rows.join(F.broadcast(blocks), groups).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     )
     spread = per_block.repartition(n_parts, *groups, "block")
@@ -289,7 +290,7 @@ def simulated_summary(
         return position_summary(simulate_positions(fixtures, base, params, groups, universe), groups)
     rows = _side_rows(fixtures, base, groups, params, universe)
     blocks = _blocks(rows, groups, params)
-    per_block = rows.join(blocks, groups).select(
+    per_block = rows.join(F.broadcast(blocks), groups).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     )
     # An explicit partition count, which the adaptive planner keeps: the

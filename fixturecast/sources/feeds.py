@@ -95,14 +95,16 @@ def file_latest_landing(feed: DataFrame) -> DataFrame:
 def latest_snapshots(feed: DataFrame) -> DataFrame:
     """Rows of each file's newest landing; older snapshots are dropped.
 
-    A semi join against the per-file maxima. No broadcast is forced: the
-    adaptive planner measures the maxima at run time and broadcasts them
-    when they are small (the usual case: one row per landed file), so the
-    feed itself is not shuffled; with very many files it falls back to a
-    sort-merge join whose skewed partitions (one big file) it splits.
+    A semi join against the per-file maxima, broadcast so the feed itself
+    is never shuffled (a shuffle by file would put the biggest file, a
+    tenth or more of all rows, in one task). The broadcast side has one row
+    per landed file, and a file is one (kind, competition, season), so its
+    size is bounded by competitions x seasons, not by the number of rows.
+    Leaving the choice to the adaptive planner was measured to shuffle the
+    feed before it switches to a broadcast.
     """
     latest = file_latest_landing(feed)
-    return feed.join(latest, ["source_file", "fetched_at"], "left_semi")
+    return feed.join(F.broadcast(latest), ["source_file", "fetched_at"], "left_semi")
 
 
 def snapshots_until(feed: DataFrame, cutoff) -> DataFrame:
