@@ -123,3 +123,27 @@ def test_vectorised_summary_equals_relational_plan(spark, per_task):
     plain = scenarios.position_summary(scenarios.simulate_positions(fixtures, base, params))
     assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
     assert fast.agg(F.sum("scenarios")).first()[0] == 700 * 4
+
+
+def test_mean_final_points_within_four_standard_errors(spark, data_dir):
+    import math
+
+    root = f"{data_dir}/sf0.001"
+    n = 2000
+    lg = q.league(spark, root)
+    fixtures = lg.fixtures.collect()
+    base = {(r.competition, r.team_id): r.points for r in scenarios.base_table(lg.standings).collect()}
+    mean = dict(base)
+    var = {k: 0.0 for k in base}
+    for f in fixtures:
+        for team, (win, draw) in ((f.home_team_id, (f.p_home, f.p_draw)), (f.away_team_id, (f.p_away, f.p_draw))):
+            key = (f.competition, team)
+            e = 3 * win + draw
+            mean[key] += e
+            var[key] += 9 * win + draw - e * e
+    odds = lg.zone_odds(ScenarioParams(n_scenarios=n, seed=42)).collect()
+    assert len(odds) == len(base)
+    for r in odds:
+        key = (r.competition, r.team_id)
+        se = math.sqrt(var[key] / n)
+        assert abs(r.avg_final_points - mean[key]) <= 4 * se + 1e-9, (key, r.avg_final_points, mean[key], se)
