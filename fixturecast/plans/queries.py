@@ -301,7 +301,7 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed snapshot not yet merged into the stored match state."""
-    table = f"{store_root(spark, inputs=root)}/match_state"
+    table = f"{store_root(spark, inputs=root)}/match_state_by_competition"
     return match_state.upsert_snapshots(spark, feeds.read_table(spark, root, "match_feed"), table)
 
 

@@ -3,10 +3,10 @@
 Two ways to keep the same table:
 
 * ``upsert_snapshots`` applies landed snapshots in landing-time order as
-  batch merges. Each merge writes a new version folder; a version counts
-  once Spark has committed it (its ``_SUCCESS`` marker), so the set of
-  committed versions is the record of merged snapshots and a stopped run
-  resumes after the last one.
+  batch merges. Each merge writes the competitions it touched to a new
+  version folder; a version counts once Spark has committed it (its
+  ``_SUCCESS`` marker), so the set of committed versions is the record of
+  merged snapshots and a stopped run resumes after the last one.
 * ``run_state_stream`` reads the feed as a stream and keeps per-match state
   in Structured Streaming's state store; each micro-batch writes the rows
   it changed, under its batch id, so a replayed batch rewrites the same
@@ -81,8 +81,39 @@ def committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def read_version(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(*STATE_COLUMNS)
+def current_partitions(spark: SparkSession, table: str) -> dict[str, tuple[int, str]]:
+    """Per competition: the newest committed version holding it, and that version's folder."""
+    newest: dict[str, tuple[int, str]] = {}
+    for t, folder in sorted(committed_versions(spark, table).items()):
+        fs, root = _fs(spark, folder)
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("competition="):
+                newest[name] = (t, folder)
+    return newest
+
+
+def read_current(spark: SparkSession, table: str, competitions: list[str] | None = None) -> DataFrame | None:
+    """The current state: each competition's partition from its newest committed version.
+
+    ``competitions`` limits the read to those competitions. Returns None when
+    no committed version holds any of them.
+    """
+    wanted = None if competitions is None else {f"competition={c}" for c in competitions}
+    by_folder: dict[str, list[str]] = {}
+    for part, (_, folder) in current_partitions(spark, table).items():
+        if wanted is None or part in wanted:
+            by_folder.setdefault(folder, []).append(f"{folder}/{part}")
+    frames = [
+        spark.read.option("basePath", folder).parquet(*paths).select(*STATE_COLUMNS)
+        for folder, paths in sorted(by_folder.items())
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def upsert_snapshots(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
@@ -90,10 +121,13 @@ def upsert_snapshots(spark: SparkSession, feed: DataFrame, table: str) -> DataFr
 
     The landing times to apply are the feed's distinct ``fetched_at`` values
     (one per landing, a short list) later than the newest committed
-    version. Each merge folds the previous version with that landing's rows
-    and is written to a fresh folder, committed when Spark finishes it; an
-    interrupted merge leaves an uncommitted folder that is ignored, so it is
-    simply redone. Returns the newest state.
+    version. A merge reads only the competitions the landing touches, folds
+    them with the landing's rows and writes them, partitioned by
+    competition, to a fresh version folder that counts once Spark has
+    committed it; other competitions stay in the versions that hold them.
+    So a merge costs what the landing changed, not the whole state, and an
+    interrupted merge leaves an uncommitted folder that is ignored and
+    redone. Returns the current state.
     """
     versions = committed_versions(spark, table)
     done = max(versions) if versions else None
@@ -102,14 +136,15 @@ def upsert_snapshots(spark: SparkSession, feed: DataFrame, table: str) -> DataFr
     if done is not None:
         landings = landings.where(F.col("t") > done)
     pending = sorted(r.t for r in landings.collect())
-    state = read_version(spark, versions[done]) if done is not None else None
     typed = typed_feed_rows(feed)
     for t in pending:
         batch = _as_state_rows(typed.where(stamp == t))
-        merged = fold_state(batch if state is None else state.unionByName(batch))
+        touched = [r.competition for r in batch.select("competition").distinct().collect()]
+        held = read_current(spark, table, touched)
+        merged = fold_state(batch if held is None else held.unionByName(batch))
         folder = f"{table.rstrip('/')}/v={t}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(folder)
-        state = read_version(spark, folder)
+        merged.write.mode("errorifexists").partitionBy("competition").parquet(folder)
+    state = read_current(spark, table)
     if state is None:
         raise ValueError("the feed has no snapshots and the table no committed version")
     return state
