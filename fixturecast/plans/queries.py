@@ -38,10 +38,17 @@ SAMPLE_SCENARIOS = ScenarioParams(n_scenarios=200, seed=42)
 
 # Lineages already built, per session and input folder. A League holds only
 # lazy plans (nothing is cached unless asked), so reports over the same
-# inputs share one plan-building pass on the driver.
+# inputs share one plan-building pass on the driver. The folder's file
+# listing is taken when a lineage is first built: call ``forget()`` after
+# new files land in a folder that a long-lived session keeps reading.
 _BUILT: dict = {}
 
 
+def forget() -> None:
+    """Drops the built lineages, so the next report lists its input folder again."""
+    _BUILT.clear()
+
+
 def league(spark: SparkSession, root: str, **kwargs) -> League:
     """The lineage over the tables in ``root``, judged as of ``AS_OF`` unless given."""
     kwargs.setdefault("as_of", AS_OF)
