@@ -82,6 +82,18 @@ def half_standings(current_results: DataFrame) -> DataFrame:
     return m.select("competition", "season", "team_id", *MEASURES, "half")
 
 
+def group_standings(current_results: DataFrame) -> DataFrame:
+    """Current-season tables per group, with positions by the league tie-breaks.
+
+    ``current_results`` carries ``group_label``. A competition played in
+    groups gets one table per group; one without groups (NULL label) gets
+    one table. Rows of NULL team id are left out.
+    """
+    keys = ["competition", "season", "group_label", "team_id"]
+    m = standings_measures(current_results.where(F.col("team_id").isNotNull()), keys)
+    return rank_table(m, ["competition", "season", "group_label"])
+
+
 def final_tables(history_results: DataFrame) -> DataFrame:
     """Final positions of every history season, by the league tie-breaks."""
     m = standings_measures(

@@ -163,6 +163,11 @@ class League:
     def half_standings(self) -> DataFrame:
         return standings.half_standings(self.current_results)
 
+    @cached_property
+    def group_standings(self) -> DataFrame:
+        grouped = with_calendar(feeds.typed_matches_with_group(self.match_feed), self.competitions)
+        return standings.group_standings(sides.team_results(grouped, "current", carry=["group_label"]))
+
     @cached_property
     def final_tables(self) -> DataFrame:
         return standings.final_tables(self.history_results)

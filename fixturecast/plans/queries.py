@@ -121,6 +121,11 @@ def half_standings(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).half_standings
 
 
+def group_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Current-season tables per group (one per competition without groups), with positions."""
+    return league(spark, root).group_standings
+
+
 def final_tables(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).final_tables
 

@@ -139,6 +139,11 @@ def typed_matches(feed: DataFrame) -> DataFrame:
     return latest_snapshots(feed).select(*typed_match_columns())
 
 
+def typed_matches_with_group(feed: DataFrame) -> DataFrame:
+    """The raw matches table plus the delivered group label (``group_label``)."""
+    return latest_snapshots(feed).select(*typed_match_columns(), F.col("group").alias("group_label"))
+
+
 def typed_teams(team_feed: DataFrame) -> DataFrame:
     """The raw teams table: each team's row from its newest season.
 

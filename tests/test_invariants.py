@@ -147,3 +147,17 @@ def test_mean_final_points_within_four_standard_errors(spark, data_dir):
         key = (r.competition, r.team_id)
         se = math.sqrt(var[key] / n)
         assert abs(r.avg_final_points - mean[key]) <= 4 * se + 1e-9, (key, r.avg_final_points, mean[key], se)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_group_tables_add_up_to_the_standings(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    groups = q.group_standings(spark, root)
+    per_team = groups.groupBy("competition", "season", "team_id").agg(
+        F.sum("fixtures").alias("fixtures"), F.sum("points").alias("points"), F.sum("goals_for").alias("goals_for"))
+    plain = q.standings(spark, root).where(F.col("team_id").isNotNull()).select(
+        "competition", "season", "team_id", "fixtures", "points", "goals_for")
+    assert per_team.exceptAll(plain).count() == 0 and plain.exceptAll(per_team).count() == 0
+    tables = groups.groupBy("competition", "season", "group_label").agg(
+        F.count(F.lit(1)).alias("n"), F.max("position").alias("m"), F.countDistinct("position").alias("d"))
+    assert tables.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
