@@ -358,6 +358,34 @@ class League:
     def table_neighbours(self, params: ScenarioParams = ScenarioParams(), radius: int = 2) -> DataFrame:
         return scenarios.table_neighbours(self.outlook_summary(params), radius)
 
+    @cached_property
+    def team_groups(self) -> DataFrame:
+        """Each current-season team's group label, and a non-NULL key for it ('' without groups)."""
+        labels = self.group_standings.groupBy("competition", "season", "team_id").agg(
+            F.max("group_label").alias("group_label")
+        )
+        return labels.withColumn("group_key", F.coalesce(F.col("group_label"), F.lit("")))
+
+    def zone_odds_by_group(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
+        """Finishing odds ranked within each group; one table per competition without groups.
+
+        The draws are those of ``zone_odds`` (same keys), so a competition
+        without groups gets exactly its ``zone_odds``. Teams of one group
+        meet only each other, so a fixture takes its home team's group.
+        """
+        table = ["competition", "season"]
+        groups = [*table, "group_key"]
+        tg = self.team_groups
+        base = scenarios.base_table(self.standings).join(tg.drop("group_label"), [*table, "team_id"])
+        home_group = tg.select(*table, F.col("team_id").alias("home_team_id"), "group_key")
+        fixtures = self.fixtures.join(home_group, [*table, "home_team_id"])
+        summary = scenarios.simulated_summary(fixtures, base, params, groups=groups)
+        odds = scenarios.zone_odds(summary, params.n_scenarios, groups)
+        return odds.join(tg.drop("group_key"), [*table, "team_id"]).select(
+            *table, "group_label", "team_id",
+            *[c for c in odds.columns if c not in (*groups, "team_id")],
+        )
+
     def what_if_table(self) -> DataFrame:
         return whatif.what_if_table(self.picks, self.fixtures, self.standings)
 

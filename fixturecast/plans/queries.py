@@ -255,6 +255,11 @@ def peak_position(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).peak_position(ODDS_SCENARIOS)
 
 
+def zone_odds_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing odds ranked within each group of a competition played in groups."""
+    return league(spark, root).zone_odds_by_group(ODDS_SCENARIOS)
+
+
 def zone_rule_odds(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).zone_rule_odds(ODDS_SCENARIOS)
 

@@ -161,3 +161,19 @@ def test_group_tables_add_up_to_the_standings(spark, data_dir, folder):
     tables = groups.groupBy("competition", "season", "group_label").agg(
         F.count(F.lit(1)).alias("n"), F.max("position").alias("m"), F.countDistinct("position").alias("d"))
     assert tables.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
+
+
+def test_group_odds(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    params = ScenarioParams(n_scenarios=400, seed=9)
+    lg = q.league(spark, root)
+    by_group = lg.zone_odds_by_group(params).cache()
+    # Shares of first place sum to 1 in every group table.
+    sums = by_group.groupBy("competition", "season", "group_label").agg(F.sum("p_title").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+    # A competition without groups gets exactly its whole-competition odds.
+    plain = lg.zone_odds(params)
+    ungrouped = by_group.where(F.col("group_label").isNull()).drop("group_label")
+    same = plain.join(ungrouped.select("competition").distinct(), "competition")
+    assert ungrouped.exceptAll(same).count() == 0 and same.exceptAll(ungrouped).count() == 0
+    by_group.unpersist()
