@@ -177,3 +177,20 @@ def test_group_odds(spark, data_dir):
     same = plain.join(ungrouped.select("competition").distinct(), "competition")
     assert ungrouped.exceptAll(same).count() == 0 and same.exceptAll(ungrouped).count() == 0
     by_group.unpersist()
+
+
+def test_table_neighbours_count(spark, data_dir):
+    # Each anchor meets the teams within two positions of it: 94 rows for 20 ranked teams.
+    root = f"{data_dir}/sf0.001"
+    lg = q.league(spark, root)
+    params = ScenarioParams(n_scenarios=100, seed=1)
+    teams = {r.competition: (r.n, r.nulls) for r in lg.league_projection.groupBy("competition").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("team_id").isNull(), 1)).alias("nulls")).collect()}
+    rows = {r.competition: r["count"] for r in lg.table_neighbours(params).groupBy("competition").count().collect()}
+    checked = 0
+    for comp, (n, nulls) in teams.items():
+        if nulls:
+            continue
+        assert rows[comp] == sum(min(n, p + 2) - max(1, p - 2) + 1 for p in range(1, n + 1))
+        checked += 1
+    assert checked
