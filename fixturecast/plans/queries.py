@@ -324,7 +324,7 @@ def upsert_match_state(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed into the per-match state until the landed files are consumed."""
-    base = f"{store_root(spark, inputs=root)}/match_state_stream"
+    base = f"{store_root(spark, inputs=root)}/match_state_changes"
     query = match_state.run_state_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return match_state.read_state(spark, f"{base}/table")
@@ -332,7 +332,7 @@ def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
 
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed and keeps the stored current-season standings up to date."""
-    base = f"{store_root(spark, inputs=root)}/live_standings"
+    base = f"{store_root(spark, inputs=root)}/live_standings_versions"
     competitions = feeds.read_table(spark, root, "competitions")
     query = live.run_live_standings(
         spark, root, competitions, f"{base}/state", f"{base}/standings", f"{base}/checkpoint"

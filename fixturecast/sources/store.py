@@ -2,26 +2,50 @@
 
 Writing a stage's output cuts its lineage: later stages read the files, so a
 lost executor costs a re-read, not a recomputation of every step before it.
+
+A table is a folder of versions. Each write goes to a fresh version folder
+and counts once Spark has committed it (its ``_SUCCESS`` marker); readers
+take the newest committed version. Replacing a table therefore never
+deletes anything, and a write that dies half way leaves an uncommitted
+folder that readers ignore.
 """
 
 from __future__ import annotations
 
-import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def newest_version(spark: SparkSession, store: str, name: str) -> str | None:
+    """The folder of the newest committed version of table ``name``, or None."""
+    fs, root = _fs(spark, table_path(store, name))
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    committed = []
+    for status in fs.listStatus(root):
+        folder = status.getPath()
+        if folder.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            committed.append(folder.toString())
+    return max(committed) if committed else None
+
+
 def stored_columns(spark: SparkSession, store: str, name: str) -> list[str] | None:
     """Ordered column names of a stored table, or None if there is none."""
-    try:
-        return spark.read.parquet(table_path(store, name)).columns
-    except AnalysisException:
-        return None
+    folder = newest_version(spark, store, name)
+    return None if folder is None else spark.read.parquet(folder).columns
 
 
 def replace_table(
@@ -31,11 +55,11 @@ def replace_table(
     skip_empty: bool = False,
     partition_by: list[str] | None = None,
 ) -> bool:
-    """Replaces table ``name`` with ``df``; returns whether it was written.
+    """Replaces table ``name`` with ``df`` (a new version); returns whether it was written.
 
-    With ``skip_empty``, an input without rows leaves the previous table in
-    place. A table whose ordered column names differ from ``df`` is dropped
-    and recreated by the overwrite. Facts with a ``season`` column are
+    With ``skip_empty``, an input without rows leaves the previous version
+    current. A new version may have other columns than the last one, which
+    drops the old layout for readers. Facts with a ``season`` column are
     partitioned by it unless ``partition_by`` says otherwise, so a reader of
     one season lists only that season's files.
     """
@@ -43,21 +67,23 @@ def replace_table(
         return False
     if partition_by is None:
         partition_by = ["season"] if "season" in df.columns else []
-    writer = df.write.mode("overwrite")
+    # Zero-padded nanoseconds first, so names sort in write order.
+    folder = f"{table_path(store, name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path(store, name))
+    writer.parquet(folder)
     return True
 
 
 def read_stored(spark: SparkSession, store: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads a stored table; ``columns`` restores the column order a partitioned write moved."""
-    df = spark.read.parquet(table_path(store, name))
+    """Reads the current version of a stored table; ``columns`` restores the column order."""
+    folder = newest_version(spark, store, name)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version of table {name!r} in {store}")
+    df = spark.read.parquet(folder)
     return df.select(*columns) if columns else df
 
 
 def exists(spark: SparkSession, store: str, name: str) -> bool:
-    path = table_path(store, name)
-    if "://" not in path:
-        return os.path.isdir(path)
-    return stored_columns(spark, store, name) is not None
+    return newest_version(spark, store, name) is not None

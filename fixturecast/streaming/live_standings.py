@@ -3,18 +3,21 @@
 Standings are computed from the per-match state (see ``match_state``), never
 from raw feed rows, so a repeated delivery or an older snapshot cannot count
 twice and a later score correction replaces the earlier result. After each
-micro-batch only the competitions it touched are recomputed, and only their
-partitions of the stored standings are replaced.
+micro-batch only the competitions it touched are recomputed and written to
+a new version folder; readers take each competition from the newest
+committed version that holds it, so nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fixturecast.operators import sides, standings
 from fixturecast.operators.seasons import with_calendar
 from fixturecast.sources import feeds
-from fixturecast.streaming.match_state import read_state, run_state_stream
+from fixturecast.streaming.match_state import read_current, read_state, run_state_stream
 
 STANDINGS_COLUMNS = [
     "competition", "season", "team_id", "fixtures", "played", "points", "wins", "draws", "losses",
@@ -33,13 +36,8 @@ def refresh_standings(spark: SparkSession, state_table: str, competitions: DataF
     def hook(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("competition").distinct()
         state = read_state(spark, state_table).join(touched, "competition", "left_semi")
-        (
-            standings_from_state(state, competitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("competition")
-            .parquet(standings_table)
-        )
+        folder = f"{standings_table.rstrip('/')}/v={batch_id}-{uuid.uuid4().hex[:8]}"
+        standings_from_state(state, competitions).write.mode("errorifexists").partitionBy("competition").parquet(folder)
 
     return hook
 
@@ -59,4 +57,8 @@ def run_live_standings(
 
 
 def read_standings(spark: SparkSession, standings_table: str) -> DataFrame:
-    return spark.read.parquet(standings_table).select(*STANDINGS_COLUMNS)
+    """Each competition's standings from the newest committed version that holds it."""
+    current = read_current(spark, standings_table, columns=STANDINGS_COLUMNS)
+    if current is None:
+        raise FileNotFoundError(f"no committed standings in {standings_table}")
+    return current

@@ -93,7 +93,9 @@ def current_partitions(spark: SparkSession, table: str) -> dict[str, tuple[int,
     return newest
 
 
-def read_current(spark: SparkSession, table: str, competitions: list[str] | None = None) -> DataFrame | None:
+def read_current(
+    spark: SparkSession, table: str, competitions: list[str] | None = None, columns: list[str] = STATE_COLUMNS
+) -> DataFrame | None:
     """The current state: each competition's partition from its newest committed version.
 
     ``competitions`` limits the read to those competitions. Returns None when
@@ -105,7 +107,7 @@ def read_current(spark: SparkSession, table: str, competitions: list[str] | None
         if wanted is None or part in wanted:
             by_folder.setdefault(folder, []).append(f"{folder}/{part}")
     frames = [
-        spark.read.option("basePath", folder).parquet(*paths).select(*STATE_COLUMNS)
+        spark.read.option("basePath", folder).parquet(*paths).select(*columns)
         for folder, paths in sorted(by_folder.items())
     ]
     if not frames:
@@ -159,12 +161,16 @@ def state_changes(stream: DataFrame) -> DataFrame:
 
 
 def write_changes(table: str):
-    """foreachBatch sink: each micro-batch's changed matches under its own batch folder.
+    """foreachBatch sink: each micro-batch's changed matches in a fresh folder of its own.
 
-    A replayed batch id overwrites only the folder that batch wrote itself.
+    A replayed batch writes its rows again beside the first attempt; the
+    fold in ``read_state`` keeps one newest row per match, so repeats (and
+    the rows of an attempt that died half way, all valid states) change
+    nothing, and nothing is ever deleted.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/changes/batch={batch_id}")
+        folder = f"{table.rstrip('/')}/changes/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(folder)
 
     return sink
 
