@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
 from fixturecast.llm.packing import pack_texts
+from fixturecast.llm.simhash import near_duplicates
 from fixturecast.llm.token_counts import count_tokens
 from fixturecast.llm.token_files import read_token_files, write_token_files
 from fixturecast.session import ensure_checkpoint_dir
@@ -61,3 +62,9 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token_files"
     files = write_token_files(documents, store, vocabulary_file(WORD_VOCABULARY), end_id=2)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the least doc_id of its group of near-duplicates."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), words=3, most_bits=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
