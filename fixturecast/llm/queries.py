@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
+from fixturecast.llm.main_text import extract_main_text
 from fixturecast.llm.packing import pack_texts
 from fixturecast.llm.simhash import near_duplicates
 from fixturecast.llm.token_counts import count_tokens
@@ -68,3 +69,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the least doc_id of its group of near-duplicates."""
     groups = near_duplicates(read_table(spark, folder, "documents"), words=3, most_bits=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
