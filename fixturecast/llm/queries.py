@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
 from fixturecast.llm.main_text import extract_main_text
 from fixturecast.llm.packing import pack_texts
+from fixturecast.llm.quality import QualityModel, fit_quality, score_quality, statistics
 from fixturecast.llm.simhash import near_duplicates
+from fixturecast.llm.stored import stored
 from fixturecast.llm.token_counts import count_tokens
 from fixturecast.llm.token_files import read_token_files, write_token_files
 from fixturecast.session import ensure_checkpoint_dir
@@ -75,3 +77,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def _share(column: str, parts: int) -> Column:
+    """A fixed part of 0 to ``parts`` - 1 for each id, to hold rows out of training."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % parts, F.lit(0))
+
+
+def quality_model(described: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learns from two thirds of the labelled documents."""
+    known = labels.where(_share("doc_id", 3) != 1).select(F.col("doc_id").alias("id"), "quality")
+    return fit_quality(described.join(known, "id"), "quality")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether it was held out of training."""
+    described = stored(statistics(read_table(spark, folder, "documents")), "statistics")
+    model = quality_model(described, read_table(spark, folder, "labels"))
+    return score_quality(described, model).select(
+        F.col("id").alias("doc_id"),
+        (_share("id", 3) == 1).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+    )
