@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
+from fixturecast.llm.language import LanguageModel, fit_languages, identify_languages
 from fixturecast.llm.main_text import extract_main_text
 from fixturecast.llm.packing import pack_texts
 from fixturecast.llm.quality import QualityModel, fit_quality, score_quality, statistics
@@ -100,3 +101,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
     )
+
+
+def language_model(documents: DataFrame) -> LanguageModel:
+    """Learns from a bounded sample of four fifths of the documents that name their language."""
+    return fit_languages(documents.where(_share("doc_id", 5) != 0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, and whether the document was held out of training."""
+    documents = read_table(spark, folder, "documents")
+    found = identify_languages(documents, language_model(documents))
+    return found.select("doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "bits_per_letter", "rejected")
