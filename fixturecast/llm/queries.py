@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
+from fixturecast.llm.exact_search import exact_top_k
 from fixturecast.llm.language import LanguageModel, fit_languages, identify_languages
 from fixturecast.llm.main_text import extract_main_text
+from fixturecast.llm.near_search import near_top_k
 from fixturecast.llm.packing import pack_texts
 from fixturecast.llm.quality import QualityModel, fit_quality, score_quality, statistics
 from fixturecast.llm.simhash import near_duplicates
 from fixturecast.llm.stored import stored
 from fixturecast.llm.token_counts import count_tokens
 from fixturecast.llm.token_files import read_token_files, write_token_files
+from fixturecast.llm.vectors import usable
 from fixturecast.session import ensure_checkpoint_dir
 
 WORD_VOCABULARY, PIECE_MODEL, BYTE_RANKS = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
@@ -113,3 +116,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     found = identify_languages(documents, language_model(documents))
     return found.select("doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "bits_per_letter", "rejected")
+
+
+def closest_quantised(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest integer inner products for every hundredth embedding, over all others."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    vectors = read_table(spark, folder, "embeddings").where(usable(F.col("embedding"))).select("vec_id", steps.alias("steps"))
+    found = exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), 10, "vec_id", "steps")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest embeddings of every twentieth one, over all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = near_top_k(vectors, vectors.where("vec_id % 20 = 0"), 20, id_column="vec_id", vector_column="embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
