@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixturecast.llm.arrow import map_slices
 from fixturecast.llm.components import component_roots
@@ -126,3 +127,39 @@ def near_duplicates(
     linked = members.join(groups, "root").select(F.col("node").alias("fingerprint"), "least")
     names = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
     return prints.join(names, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    texts: DataFrame, words: int = 3, most_bits: int = MOST_BITS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of each group of ``near_duplicates``, the one with the least id, with all its columns.
+
+    Of rows that share that id and fingerprint one stays. Rows without an id stay only where no row
+    of their group has one, one for each fingerprint.
+    """
+    groups = near_duplicates(texts, words, most_bits, id_column, text_column)
+    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    least = groups.where(F.col(id_column).eqNullSafe(F.col("component_id")))
+    print_, key = (_free_name(texts, name) for name in ("fingerprint", "key"))
+    as_key = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
+    stay = (
+        least.groupBy("component_id", nameless)
+        .agg(F.min("fingerprint").alias(print_), F.first(as_key).alias(key))
+        .select(key, print_)
+    )
+    place = texts.columns.index(text_column)
+
+    def add_print(part: pa.RecordBatch) -> pa.RecordBatch:
+        values = part.column(place).cast(pa.binary()).to_pylist()
+        prints = pa.array([fingerprint(text or b"", words) for text in values], pa.int64())
+        return pa.RecordBatch.from_arrays([*part.columns, prints], [*part.schema.names, print_])
+
+    marked = map_slices(texts, add_print, T.StructType([*texts.schema.fields, T.StructField(print_, T.LongType())]))
+    kept = marked.withColumn(key, as_key).join(stay, [key, print_], "left_semi").dropDuplicates([key, print_])
+    return kept.select(*texts.columns)
+
+
+def _free_name(rows: DataFrame, name: str) -> str:
+    while name.lower() in (column.lower() for column in rows.columns):
+        name += "_"
+    return name
