@@ -9,8 +9,9 @@ one step away, and cells are joined by equality.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +58,11 @@ def fingerprints(texts: DataFrame, words: int = 3, id_column: str = "doc_id", te
     return map_slices(rows, partial(_fingerprints, words=words), f"id {kind}, fingerprint long")
 
 
-def _cell(print_: Column) -> tuple[Column, list[Column]]:
-    """The number of a fingerprint's cell, with four bits for each count, and the counts."""
-    counts = [
-        F.bit_count(F.shiftrightunsigned(print_, n * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))).cast("long")
-        for n in range(SEGMENTS)
-    ]
-    own = counts[0]
-    for n in range(1, SEGMENTS):
-        own = own.bitwiseOR(F.shiftleft(counts[n], 4 * n))
-    return own, counts
+def _cell(print_: Column) -> Column:
+    """The number of a fingerprint's cell: four bits for each segment, with its count and one more."""
+    ones = F.lit(int("1" * 16, 16))
+    bits = [F.shiftrightunsigned(print_, n).bitwiseAND(ones) for n in range(SEGMENT_BITS)]
+    return reduce(add, bits, ones)
 
 
 def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
@@ -74,13 +70,11 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
     ``most_bits`` bits. Between any two such there is a link or, in full cells, a chain of them."""
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
-    own, counts = _cell(F.col("fingerprint"))
-    points = prints.select("fingerprint", own.alias("own"), *(c.alias(f"c{n}") for n, c in enumerate(counts)))
-    around = [F.col("own")]
-    for n in range(SEGMENTS):
-        step, count = F.shiftleft(F.lit(1).cast("long"), 4 * n), F.col(f"c{n}")
-        around += [F.when(count < SEGMENT_BITS, F.col("own") + step), F.when(count > 0, F.col("own") - step)]
-    cells = points.select("fingerprint", F.explode(F.array(*around)).alias("cell")).where("cell is not null")
+    # Counts one less or more in one segment; those below 0 or above SEGMENT_BITS are no cells.
+    steps = F.array(F.lit(0).cast("long"), *(F.lit(sign * (1 << 4 * n)).cast("long") for n in range(SEGMENTS) for sign in (1, -1)))
+    moved = prints.select("fingerprint", _cell(F.col("fingerprint")).alias("own"), F.posexplode(steps).alias("n", "step"))
+    count = F.expr("shiftrightunsigned(own + step, 4 * ((n - 1) div 2)) & 15")
+    cells = moved.where((F.col("n") == 0) | count.between(1, SEGMENT_BITS + 1)).select("fingerprint", (F.col("own") + F.col("step")).alias("cell"))
     size = F.count("*").over(Window.partitionBy("cell"))
     shared = stored(cells.withColumn("size", size).where("size > 1"), "cells")
     compared = (
@@ -92,10 +86,11 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
     )
     # Fingerprints that differ in one or two bits both differ from some number in at most one.
     # Those around one number are few (65), and any two of them differ in at most two bits.
-    flips = [F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), n) for n in range(64))]
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << n).cast("long") for n in range(63)), F.lit(-(1 << 63)))
     crowded = shared.where(F.col("size") > FULL_CELL).select("fingerprint").distinct()
     around_one = (
-        crowded.select("fingerprint", F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(f) for f in flips))).alias("number"))
+        crowded.select("fingerprint", F.explode(flips).alias("flip"))
+        .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("number"))
         .groupBy("number")
         .agg(F.collect_list("fingerprint").alias("near"))
         .where(F.size("near") > 1)
