@@ -93,6 +93,8 @@ class PostingIndex:
     border: float  # ratio up to which a vector is entered in further lists
     reach: float  # ratio up to which a query reads lists
     usual: float  # distance of a query from its nearest centroid
+    sample_ids: np.ndarray
+    sample: np.ndarray  # distinct vectors; their best products are a floor for those of all
 
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -104,13 +106,14 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 def fit_index(
     vectors: DataFrame, k: int, recall: float = 0.95, most_rows: int = 20_000, most_lists: int = 2048, border: float = 1.15, copies: int = 4
 ) -> PostingIndex:
-    """Fits to at most about ``most_rows`` distinct rows (id, vector), chosen by a hash of the vector."""
+    """Fits to about ``most_rows`` distinct vectors of the rows (id, vector), chosen by their hash."""
     count, longest = vectors.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()
     share = min(1.0, most_rows / max(count, 1))
-    chosen = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000)).select("vector").distinct()
-    sample = matrix(chosen.limit(2 * most_rows).toArrow()["vector"])
-    if not len(sample):
-        sample = np.zeros((1, len(vectors.select("vector").first()[0])))
+    chosen = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000)).groupBy("vector").agg(F.min("id").alias("id"))
+    table = chosen.toArrow()
+    if not table.num_rows:  # few distinct vectors, and none was drawn
+        table = vectors.select("vector", "id").limit(1).toArrow()
+    sample_ids, sample = table["id"].to_numpy(), matrix(table["vector"])
     points = lifted(sample, longest)
     lists = int(np.clip(count // 64, 1, most_lists))
     centroids = balanced_centroids(points, max(1, math.ceil(len(points) / lists)))
@@ -137,22 +140,37 @@ def fit_index(
     ratios = apart / np.maximum(apart.min(axis=1, keepdims=True), usual)
     needed = np.concatenate([np.where(member[true[n]], ratios[n], np.inf).min(axis=1) for n in range(len(asked))])
     reach = float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
-    return PostingIndex(graph, longest, border, reach, usual)
-
-
-def _entries(part: pa.RecordBatch, index: PostingIndex, copies: int | None) -> pa.RecordBatch:
-    """Rows (list, id, vector): for stored vectors the lists they are entered in, for queries
-    (no ``copies``) those they read."""
-    vectors = matrix(part.column(1))
-    if copies:
-        row, column = index.graph.within(lifted(vectors, index.longest), index.border, copies)
-    else:
-        points = np.column_stack([vectors, np.zeros(len(vectors))]).astype(np.float32)
-        row, column = index.graph.within(points, index.reach, usual=index.usual)
+    return PostingIndex(graph, longest, border, reach, usual, sample_ids, sample)
+
+
+def _entries(part: pa.RecordBatch, index: PostingIndex, copies: int) -> pa.RecordBatch:
+    """Rows (list, id, vector) for the lists that each vector is entered in."""
+    row, column = index.graph.within(lifted(matrix(part.column(1)), index.longest), index.border, copies)
     taken = part.take(pa.array(row))
     return pa.RecordBatch.from_arrays([pa.array(column, pa.int32()), taken.column(0), taken.column(1)], ["list", "id", "vector"])
 
 
+def _prepared(part: pa.RecordBatch, index: PostingIndex, k: int) -> pa.RecordBatch:
+    """Queries with the lists that they read, the best of the sample, and the k-th product there: as
+    the sample is part of the table, nothing under that can be among the k best."""
+    vectors, own = matrix(part.column(1)), part.column(0).to_numpy(zero_copy_only=False)
+    points = np.column_stack([vectors, np.zeros(len(vectors))]).astype(np.float32)
+    row, column = index.graph.within(points, index.reach, usual=index.usual)
+    lists = [chosen.tolist() for chosen in np.split(column, np.searchsorted(row, np.arange(1, len(vectors))))]
+    products = vectors @ index.sample.T
+    products[own[:, None] == index.sample_ids] = -np.inf
+    near, floors = [], []
+    for query, values in zip(vectors, products):
+        some = np.argpartition(-values, min(k, len(values)) - 1)[:k]
+        some = some[values[some] > -np.inf]
+        scores = (index.sample[some] * query).sum(axis=1)
+        near.append([{"id": i, "score": s} for i, s in zip(index.sample_ids[some].tolist(), scores.tolist())])
+        floors.append(scores.min() if len(some) == k else -np.inf)
+    kinds = [pa.list_(pa.int32()), pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())])), pa.float64()]
+    columns = [pa.array(x, kind) for x, kind in zip((lists, near, floors), kinds)]
+    return pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], ["id", "vector", "lists", "near", "floor"])
+
+
 def near_top_k(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95, copies: int = 4, id_column: str = "id", vector_column: str = "vector"
 ) -> DataFrame:
@@ -176,10 +194,9 @@ def near_top_k(
     known, asked = (rows.where(F.size("vector") == size["size"]) for rows in (known, clean(queries)))
     index = fit_index(known, k, recall, copies=copies)
     kind = known.schema["vector"].dataType.simpleString()
-    postings, reads = (
-        stored(map_slices(rows, partial(_entries, index=index, copies=most), f"list int, id long, vector {kind}"), name)
-        for rows, most, name in ((known, copies, "postings"), (asked, None, "reads"))
-    )
+    postings = stored(map_slices(known, partial(_entries, index=index, copies=copies), f"list int, id long, vector {kind}"), "postings")
+    schema = f"id long, vector {kind}, lists array<int>, near array<struct<id: bigint, score: double>>, floor double"
+    prepared = stored(map_slices(asked, partial(_prepared, index=index, k=k), schema), "queries")
     # Neighbouring lists share a group until it is full; a list longer than that gets several.
     rows_in, group, room = {row["list"]: row["count"] for row in postings.groupBy("list").count().collect()}, -1, 0
     places = []
@@ -198,14 +215,16 @@ def near_top_k(
     )
     # A query comes to a group once, with all the lists that it reads there.
     right = (
-        reads.join(F.broadcast(where), "list")
-        .select("list", "id", "vector", F.explode(F.sequence("first", F.col("first") + F.col("splits") - 1)).alias("part"))
-        .groupBy("part", "id").agg(F.collect_set("list").alias("lists"), F.min("vector").alias("vector"))
+        prepared.select("id", "vector", "floor", F.explode("lists").alias("list"))
+        .join(F.broadcast(where), "list")
+        .select("list", "id", "vector", "floor", F.explode(F.sequence("first", F.col("first") + F.col("splits") - 1)).alias("part"))
+        .groupBy("part", "id").agg(F.collect_set("list").alias("lists"), F.min("vector").alias("vector"), F.min("floor").alias("floor"))
         .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(query_groups)).cast("int"))
     )
 
     found = left.groupBy("part", "group").cogroup(right.groupBy("part", "group")).applyInArrow(partial(_search_group, k=k), "query_id long, id long, score double")
-    return best(found.distinct(), k)
+    near = prepared.select(F.col("id").alias("query_id"), F.explode("near").alias("near")).select("query_id", "near.id", "near.score")
+    return best(found.unionByName(near).groupBy("query_id", "id").agg(F.max("score").alias("score")), k)
 
 
 def _search_group(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -225,11 +244,12 @@ def _search_group(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             products[np.ix_(readers[number], rows)] = asked[readers[number]] @ vectors[rows].T
     products[query_ids[:, None] == ids] = -np.inf
     out = []
+    floors = queries["floor"].to_numpy()
     for n, row in enumerate(products):
         # A vector may be here from several lists, and equal ones tie: keep all near the last place.
         last = min(len(row), k * 4)
-        limit = np.partition(row, -last)[-last]
-        near = np.flatnonzero((row >= limit - 1e-9 * max(1.0, abs(limit))) & (row > -np.inf)) if limit > -np.inf else np.flatnonzero(row > -np.inf)
+        limit = max(np.partition(row, -last)[-last], floors[n])
+        near = np.flatnonzero((row > -np.inf) & (row >= (limit - 1e-9 * max(1.0, abs(limit)) if limit > -np.inf else limit)))
         _, first = np.unique(ids[near], return_index=True)
         near = near[first]
         scores = (vectors[near] * asked[n]).sum(axis=1)
