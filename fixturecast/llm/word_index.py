@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Distinct words after which an index starts afresh, and the bytes of long words that count as one
 # more. This bounds memory alone; results do not depend on it.
-MOST_WORDS = 3_000_000
+MOST_WORDS = 2_000_000
 BYTES_PER_WORD = 64
 # New words solved at a time; small blocks keep the working arrays in the processor's cache.
 BLOCK_WORDS = 4096
