@@ -2,11 +2,12 @@
 
 Two ways to keep the same table:
 
-* ``upsert_snapshots`` applies landed snapshots in landing-time order as
-  batch merges. Each merge writes the competitions it touched to a new
-  version folder; a version counts once Spark has committed it (its
-  ``_SUCCESS`` marker), so the set of committed versions is the record of
-  merged snapshots and a stopped run resumes after the last one.
+* ``upsert_snapshots`` applies landed snapshots as batch merges. Each merge
+  writes the competitions it touched to a new numbered version folder that
+  also names its landing time; a version counts once Spark has committed it
+  (its ``_SUCCESS`` marker), so the committed versions are the record of
+  merged snapshots. A stopped run resumes with those still missing, and a
+  snapshot that arrives after newer ones is merged like any other.
 * ``run_state_stream`` reads the feed as a stream and keeps per-match state
   in Structured Streaming's state store; each micro-batch writes the rows
   it changed, under its batch id, so a replayed batch rewrites the same
@@ -65,7 +66,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """Landing time (epoch microseconds) -> folder, for every committed version under ``table``."""
+    """Version number -> folder, for every committed version under ``table``; later merges have greater numbers."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return {}
@@ -81,6 +82,15 @@ def committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
+def merged_landings(versions: dict[int, str]) -> set[int]:
+    """Landing times (epoch microseconds) of merged snapshots, as the version folders name them.
+
+    A folder is ``v=<number>-<landing time>-<suffix>``; without a number the landing time stands for it.
+    """
+    names = [folder.rstrip("/").rpartition("/v=")[2].split("-") for folder in versions.values()]
+    return {int(parts[-2]) for parts in names}
+
+
 def current_partitions(spark: SparkSession, table: str) -> dict[str, tuple[int, str]]:
     """Per competition: the newest committed version holding it, and that version's folder."""
     newest: dict[str, tuple[int, str]] = {}
@@ -122,29 +132,27 @@ def upsert_snapshots(spark: SparkSession, feed: DataFrame, table: str) -> DataFr
     """Merges every snapshot not yet merged into the state at ``table``, oldest first.
 
     The landing times to apply are the feed's distinct ``fetched_at`` values
-    (one per landing, a short list) later than the newest committed
-    version. A merge reads only the competitions the landing touches, folds
-    them with the landing's rows and writes them, partitioned by
-    competition, to a fresh version folder that counts once Spark has
-    committed it; other competitions stay in the versions that hold them.
-    So a merge costs what the landing changed, not the whole state, and an
-    interrupted merge leaves an uncommitted folder that is ignored and
-    redone. Returns the current state.
+    (one per landing, a short list) that no committed version names, so a
+    snapshot that lands late is merged too. A merge reads only the
+    competitions the landing touches, folds them with the landing's rows and
+    writes them, partitioned by competition, to a fresh version folder that
+    counts once Spark has committed it; other competitions stay in the
+    versions that hold them. So a merge costs what the landing changed, not
+    the whole state, and an interrupted merge leaves an uncommitted folder
+    that is ignored and redone. Returns the current state.
     """
     versions = committed_versions(spark, table)
-    done = max(versions) if versions else None
-    stamp = F.unix_micros(F.col("fetched_at"))
-    landings = feed.select(stamp.alias("t")).distinct()
-    if done is not None:
-        landings = landings.where(F.col("t") > done)
-    pending = sorted(r.t for r in landings.collect())
+    number = max(versions, default=0)
+    landings = feed.select(F.unix_micros("fetched_at").alias("t")).where("t is not null").distinct()
+    pending = sorted({r.t for r in landings.collect()} - merged_landings(versions))
     typed = typed_feed_rows(feed)
-    for t in pending:
-        batch = _as_state_rows(typed.where(stamp == t))
+    for number, t in enumerate(pending, number + 1):
+        # A plain comparison with a constant lets the scan skip other landings.
+        batch = _as_state_rows(typed.where(F.col("fetched_at") == F.timestamp_micros(F.lit(t))))
         touched = [r.competition for r in batch.select("competition").distinct().collect()]
         held = read_current(spark, table, touched)
         merged = fold_state(batch if held is None else held.unionByName(batch))
-        folder = f"{table.rstrip('/')}/v={t}-{uuid.uuid4().hex[:8]}"
+        folder = f"{table.rstrip('/')}/v={number}-{t}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").partitionBy("competition").parquet(folder)
     state = read_current(spark, table)
     if state is None:
@@ -175,6 +183,16 @@ def write_changes(table: str):
     return sink
 
 
+def feed_source(spark: SparkSession, feed_dir: str, file_glob: str) -> tuple[str, str]:
+    """The folder whose files the stream reads, and the pattern of their names."""
+    fs, root = _fs(spark, feed_dir)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, file_glob.removesuffix(".parquet"))
+    folders = [x.getPath().toString() for x in fs.globStatus(pattern) or [] if x.isDirectory()]
+    if len(folders) > 1:
+        raise ValueError(f"more than one feed folder: {sorted(folders)}")
+    return (folders[0], "*.parquet") if folders else (feed_dir, file_glob)
+
+
 def run_state_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -186,12 +204,14 @@ def run_state_stream(
 ) -> StreamingQuery:
     """Starts the stream from the feed files in ``feed_dir`` into ``table``.
 
-    Files in ``feed_dir`` whose names match ``file_glob`` are the feed; new
-    ones are picked up as they land.
+    Files in ``feed_dir`` whose names match ``file_glob`` are the feed, or the
+    files of a folder there with such a name; new ones are picked up as they
+    land.
     ``checkpoint`` holds offsets and aggregation state, so a restart neither
     loses nor repeats rows. ``on_batch(batch, batch_id)`` runs after each
     micro-batch's changes are written (live standings use it).
     """
+    feed_dir, file_glob = feed_source(spark, feed_dir, file_glob)
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(feed_dir).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(feed_dir)
     write = write_changes(table)
