@@ -38,15 +38,18 @@ SAMPLE_SCENARIOS = ScenarioParams(n_scenarios=200, seed=42)
 
 # Lineages already built, per session and input folder. A League holds only
 # lazy plans (nothing is cached unless asked), so reports over the same
-# inputs share one plan-building pass on the driver. The folder's file
-# listing is taken when a lineage is first built: call ``forget()`` after
-# new files land in a folder that a long-lived session keeps reading.
+# inputs share one plan-building pass on the driver. A lineage lists the
+# folder's files when it is built, so it is built anew once they change.
 _BUILT: dict = {}
 
 
-def forget() -> None:
-    """Drops the built lineages, so the next report lists its input folder again."""
-    _BUILT.clear()
+def _files_state(spark: SparkSession, root: str) -> tuple:
+    """Changes when files are added to, removed from or replaced in ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    tables = sorted((x.getPath().getName(), x.getModificationTime()) for x in fs.listStatus(path))
+    return summary.getFileCount(), summary.getLength(), tuple(tables)
 
 
 def league(spark: SparkSession, root: str, **kwargs) -> League:
@@ -54,11 +57,11 @@ def league(spark: SparkSession, root: str, **kwargs) -> League:
     kwargs.setdefault("as_of", AS_OF)
     if set(kwargs) != {"as_of"}:
         return League.from_tables(spark, root, **kwargs)
-    key = (id(spark), root, kwargs["as_of"])
+    key, files = (id(spark), root, kwargs["as_of"]), _files_state(spark, root)
     hit = _BUILT.get(key)
-    if hit is None or hit[0] is not spark:
-        hit = _BUILT[key] = (spark, League.from_tables(spark, root, **kwargs))
-    return hit[1]
+    if hit is None or hit[0] is not spark or hit[1] != files:
+        hit = _BUILT[key] = (spark, files, League.from_tables(spark, root, **kwargs))
+    return hit[2]
 
 
 # -- raw feeds ----------------------------------------------------------------

@@ -36,23 +36,12 @@ TRANSFORM_STEPS = {
     "season_projection": "season_projection",
 }
 
-# Published views: view name -> League report it shows.
-VIEWS = {
-    "vw_dim_teams": "team_directory",
-    "vw_projection_by_match": "reconciled_outcomes",
-    "vw_future_matches_next5": "next_fixtures",
-    "vw_league_ppg_avg": "league_average",
-    "vw_league_projection": "league_projection",
-    "vw_monte_carlo_matches": "paired_fixtures",
-    "vw_over_under_achievers": "over_under",
-    "vw_points_real_vs_projected": "points_curve",
-    "vw_team_form": "team_form",
-    "vw_team_trend": "team_trend",
-    "vw_team_trend_matchday": "team_timeline",
-    "vw_team_trend_matchday_played": "played_progress",
-}
-# Views over the stored odds tables.
-ODDS_VIEWS = ("vw_monte_carlo_summary", "vw_monte_carlo_neighbors")
+# Reports published as views, each under its own name.
+VIEWS = (
+    "team_directory", "team_form", "team_trend", "team_timeline", "played_progress", "over_under", "league_average",
+    "league_projection", "points_curve", "next_fixtures", "paired_fixtures", "reconciled_outcomes",
+)
+ODDS_VIEWS = ("outlook_summary", "table_neighbours")
 
 
 def _inputs(spark: SparkSession, root: str) -> dict:
@@ -159,17 +148,14 @@ def publish_views(spark: SparkSession, root: str, store: str | None = None) -> l
     lg = stored_league(spark, root, store, persist=False)
     if _has(spark, store, "running_metrics"):
         lg.use("running_wide", with_calendar(read_stored(spark, store, "running_metrics"), lg.competitions))
-    names = []
-    for view, attr in VIEWS.items():
-        getattr(lg, attr).createOrReplaceTempView(view)
-        names.append(view)
-    if _has(spark, store, "zone_odds"):
-        odds = read_stored(spark, store, "zone_odds")
-        summary = scenarios.outlook_summary(odds, lg.standings, lg.league_projection)
-        summary.createOrReplaceTempView(ODDS_VIEWS[0])
-        scenarios.table_neighbours(summary).createOrReplaceTempView(ODDS_VIEWS[1])
-        names.extend(ODDS_VIEWS)
-    return names
+    for name in VIEWS:
+        getattr(lg, name).createOrReplaceTempView(name)
+    # Without stored odds the views simulate them when they are read.
+    odds = read_stored(spark, store, "zone_odds") if _has(spark, store, "zone_odds") else lg.zone_odds(ODDS)
+    summary = scenarios.outlook_summary(odds, lg.standings, lg.league_projection)
+    summary.createOrReplaceTempView(ODDS_VIEWS[0])
+    scenarios.table_neighbours(summary).createOrReplaceTempView(ODDS_VIEWS[1])
+    return [*VIEWS, *ODDS_VIEWS]
 
 
 STAGES = ("ingest", "curated", "transform", "finishing_odds", "views")
@@ -192,7 +178,7 @@ def league_refresh(
     if "finishing_odds" in stages:
         finishing_odds(spark, root, store)
     publish_views(spark, root, store)
-    return spark.table("vw_league_projection")
+    return spark.table("league_projection")
 
 
 def _has(spark: SparkSession, store: str, name: str) -> bool:

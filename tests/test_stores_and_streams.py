@@ -57,6 +57,43 @@ def test_upsert_resumes_and_is_idempotent(spark, scratch):
     assert _got(ms.upsert_snapshots(spark, feed, table)) == _expected()
 
 
+def test_upsert_merges_a_snapshot_that_lands_after_newer_ones(spark, scratch):
+    feed = _feed(spark)
+    table = f"{scratch}/state"
+    newest = feed.where(F.col("fetched_at") > dt.datetime(2026, 6, 29))
+    assert _got(ms.upsert_snapshots(spark, newest, table)) == {(10, "FINISHED", 1, 1)}
+    assert _got(ms.upsert_snapshots(spark, feed, table)) == _expected()
+
+
+def test_stream_reads_a_feed_folder(spark, scratch):
+    _feed(spark).repartition(3).write.parquet(f"{scratch}/in/match_feed.parquet")
+    ms.run_state_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
+    assert _got(ms.read_state(spark, f"{scratch}/table")) == _expected()
+
+
+def test_reports_see_files_added_during_a_session(spark, data_dir, scratch):
+    from fixturecast.plans import queries as q
+
+    for name in ("match_feed", "team_feed", "team_overrides", "competitions"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    teams = q.standings(spark, scratch).count()
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/match_feed.parquet")
+    # A made-up copy of the feed as that of another competition.
+    more = feed.withColumn("competition", F.concat(F.lit("N"), "competition")).withColumn("source_file", F.concat(F.lit("N"), "source_file"))
+    codes = spark.read.parquet(f"{data_dir}/sf0.001/competitions.parquet").withColumn("code", F.concat(F.lit("N"), "code"))
+    more.write.mode("append").parquet(f"{scratch}/match_feed.parquet")
+    codes.write.mode("append").parquet(f"{scratch}/competitions.parquet")
+    assert q.standings(spark, scratch).count() == 2 * teams
+
+
+def test_all_fourteen_views_on_a_fresh_store(spark, data_dir, scratch):
+    from fixturecast.plans import stages
+
+    stages.ingest(spark, f"{data_dir}/sf0.001", f"{scratch}/store")
+    views = stages.publish_views(spark, f"{data_dir}/sf0.001", f"{scratch}/store")
+    assert len(set(views)) == 14 and all(spark.catalog.tableExists(view) for view in views)
+
+
 def test_stream_equals_upsert_and_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     feed = _feed(spark)
