@@ -8,7 +8,6 @@ each scenario then costs one hash of two longs (``uniform``).
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,53 +37,3 @@ def uniform(key: Column, scenario: Column, method: str = "xxhash64") -> Column:
         text = F.concat_ws(":", key, scenario.cast("string"))
         return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint").cast("double") / _TWO_32
     raise ValueError(f"unknown hash method {method!r}")
-
-
-# The same xxhash64 draws, vectorised with NumPy for use inside a task.
-# XXH64 primes (the xxHash specification's constants).
-_P1 = np.uint64(0x9E3779B185EBCA87)
-_P2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_P3 = np.uint64(0x165667B19E3779F9)
-_P4 = np.uint64(0x85EBCA77C2B2AE63)
-_P5 = np.uint64(0x27D4EB2F165667C5)
-# Spark's default seed for xxhash64.
-_SPARK_SEED = np.uint64(42)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint64(r)) | (x >> np.uint64(64 - r))
-
-
-def _fmix(h: np.ndarray) -> np.ndarray:
-    h = h ^ (h >> np.uint64(33))
-    h = h * _P2
-    h = h ^ (h >> np.uint64(29))
-    h = h * _P3
-    return h ^ (h >> np.uint64(32))
-
-
-def _hash_long(value: np.ndarray, seed: np.ndarray) -> np.ndarray:
-    """XXH64 of one 8-byte value, as Spark hashes a BIGINT column."""
-    h = seed + _P5 + np.uint64(8)
-    h = h ^ (_rotl(value * _P2, 31) * _P1)
-    return _fmix(_rotl(h, 27) * _P1 + _P4)
-
-
-def _hash_int(value: np.ndarray, seed: np.ndarray) -> np.ndarray:
-    """XXH64 of one 4-byte value, as Spark hashes an INT column."""
-    h = seed + _P5 + np.uint64(4)
-    h = h ^ ((value.astype(np.int64).astype(np.uint64) & np.uint64(0xFFFFFFFF)) * _P1)
-    return _fmix(_rotl(h, 23) * _P2 + _P3)
-
-
-def uniform_matrix(keys: np.ndarray, scenarios: np.ndarray) -> np.ndarray:
-    """``uniform(key, scenario)`` for every (scenario, key) pair: a scenarios x keys array.
-
-    ``keys`` are ``draw_key`` values (BIGINT) and ``scenarios`` INT values;
-    the result equals Spark's xxhash64 path bit for bit.
-    """
-    with np.errstate(over="ignore"):
-        k = keys.astype(np.int64).astype(np.uint64)
-        h1 = _hash_long(k, _SPARK_SEED)
-        h = _hash_int(scenarios.astype(np.int32)[:, None], h1[None, :])
-    return (h & np.uint64(2**53 - 1)).astype(np.float64) / _TWO_53

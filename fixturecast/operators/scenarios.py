@@ -21,17 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.config import DEFAULT_PROBABILITIES, DEFAULT_ZONES, OUTCOME_PROBABILITIES, ScenarioParams
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-
-from fixturecast.functions import draws
-from fixturecast.functions.draws import draw_key, uniform, uniform_matrix
-from fixturecast.operators.standings import table_order
+from fixturecast.functions.draws import draw_key, uniform
 
 TABLE = ["competition", "season"]
+UNIT_BITS = 20  # room for the wins beside the points
+UNIT = 1 << UNIT_BITS
 BASE_COLUMNS = ["team_id", "points", "wins", "goal_diff", "goals_for"]
 PROBABILITY_COLUMNS = ["competition", "match_id", "home_team_id", "away_team_id", "p_home", "p_draw", "p_away"]
 
@@ -87,9 +81,8 @@ def _side_rows(fixtures: DataFrame, base: DataFrame, groups: list[str], params:
 
     A side row holds the fixture's draw key, the team's venue and the
     cumulative probabilities; a base row (``is_base``) holds the team's
-    standings values, so teams with no fixture left still appear in every
-    scenario. No column mixes NULLs into the 64-bit keys, which pandas would
-    otherwise read as (lossy) floats. Every remaining fixture gives two side rows that share a key,
+    standings values and its place among teams level on points and wins, so
+    teams with no fixture left still appear in every scenario. Every remaining fixture gives two side rows that share a key,
     hence the same draw in every scenario.
     """
     coords = [F.col("competition"), F.col("match_id"), F.col("copy")]
@@ -106,13 +99,15 @@ def _side_rows(fixtures: DataFrame, base: DataFrame, groups: list[str], params:
         F.inline(F.array(side("home_team_id", True), side("away_team_id", False))),
     )
     nulls = {
-        "points": "bigint", "wins": "bigint", "goal_diff": "bigint", "goals_for": "bigint",
+        "points": "bigint", "wins": "bigint", "goal_diff": "bigint", "goals_for": "bigint", "tie": "int",
     }
     side_rows = sides.select(
         *groups, "team_id", F.lit(False).alias("is_base"), "key", "is_home", "p_home", "p_home_or_draw",
         *[F.lit(None).cast(t).alias(c) for c, t in nulls.items()],
     )
-    base_rows = base.select(
+    # Goals stay as they stand, so ties on points and wins are settled once for all scenarios.
+    level = Window.partitionBy(*groups).orderBy(F.desc("goal_diff"), F.desc("goals_for"), "team_id")
+    base_rows = base.withColumn("tie", F.row_number().over(level)).select(
         *groups, "team_id", F.lit(True).alias("is_base"),
         F.lit(0).cast(side_rows.schema["key"].dataType).alias("key"),
         F.lit(None).cast("boolean").alias("is_home"),
@@ -169,10 +164,7 @@ def simulate_positions(
     # adaptive planner coalesce them would pack all the draws into one task.
     n_parts = max(int(fixtures.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    # The block table has one row per simulated table (a competition's
-    # season, or a what-if scenario), so it is broadcast: its size does not
-    # grow with the fixtures.
-    per_block = rows.join(F.broadcast(blocks), groups).select(
+    per_block = rows.join(blocks, groups).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     )
     spread = per_block.repartition(n_parts, *groups, "block")
@@ -181,134 +173,29 @@ def simulate_positions(
     hi = F.least(F.lit(n), lo + F.col("per_block")) - 1
     scen = spread.select(
         *groups, "block", "team_id", "is_base", "key", "is_home", "p_home", "p_home_or_draw",
-        "points", "wins", "goal_diff", "goals_for",
+        "points", "wins", "goal_diff", "goals_for", "tie",
         F.explode(F.sequence(lo, hi)).alias("scenario"),
     )
 
     u = uniform(F.col("key"), F.col("scenario"), method=params.hash_method)
     code = _draw_code(u, F.col("p_home"), F.col("p_home_or_draw"))
-    home = F.col("is_home")
-    won = F.when(home, code == 0).otherwise(code == 2)
-    # Points of codes 0 (home win), 1 (draw), 2 (away win) for each side.
-    drawn = F.when(home, F.element_at(F.array(F.lit(3), F.lit(1), F.lit(0)), code + 1)).otherwise(
-        F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), code + 1)
-    )
-    base_row = F.col("is_base")
-    pts = F.when(base_row, F.col("points")).otherwise(drawn.cast("bigint"))
-    win = F.when(base_row, F.col("wins")).otherwise(won.cast("bigint"))
-
+    # Points and wins travel in one number: a win is worth 3 * UNIT + 1, a draw UNIT.
+    result = F.when(code == 1, F.lit(UNIT)).when((code == 0) == F.col("is_home"), F.lit(3 * UNIT + 1)).otherwise(F.lit(0))
+    start = F.col("points") * UNIT + F.col("wins")
     totals = scen.groupBy(*groups, "block", "scenario", "team_id").agg(
-        F.sum(pts).alias("points"),
-        F.sum(win).alias("wins"),
+        F.sum(F.when(F.col("is_base"), start).otherwise(result.cast("bigint"))).alias("total"),
         F.max("goal_diff").alias("goal_diff"),
         F.max("goals_for").alias("goals_for"),
+        F.max("tie").alias("tie"),
     )
-    w = Window.partitionBy(*groups, "block", "scenario").orderBy(*table_order())
-    ranked = totals.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.select(*groups, "scenario", "team_id", "points", "wins", "goal_diff", "goals_for", "position")
-
-
-SUMMARY_TYPES = "team_id bigint, position int, scenarios bigint, sum_points bigint"
-
-
-def _block_summary(n_scenarios: int, groups: list[str]):
-    """The per-block work of ``simulated_summary``: draw, total, rank and count with NumPy.
-
-    One call gets one (table, block): the table's base rows and
-    side rows, copied for this block. It draws every (scenario, fixture) of
-    the block at once, exactly as ``uniform`` does, totals points and wins
-    per scenario and team, ranks each scenario by points, wins, goal
-    difference, goals for (descending) and team id, and returns the
-    per-(team, position) scenario counts and point sums.
-    """
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        first = block.iloc[0]
-        lo = int(first["block"]) * int(first["per_block"])
-        hi = min(n_scenarios, lo + int(first["per_block"]))
-        scen = np.arange(lo, hi, dtype=np.int32)
-        is_base = block["is_base"].to_numpy(dtype=bool)
-        base = block[is_base]
-        sides = block[~is_base]
-        teams = base["team_id"].to_numpy(dtype=np.int64)
-        n_s, n_t = len(scen), len(teams)
-        points = np.repeat(base["points"].to_numpy(dtype=np.int64)[None, :], n_s, axis=0)
-        wins = np.repeat(base["wins"].to_numpy(dtype=np.int64)[None, :], n_s, axis=0)
-        if len(sides):
-            keys, shared = np.unique(sides["key"].to_numpy(dtype=np.int64), return_inverse=True)
-            u = uniform_matrix(keys, scen)[:, shared]
-            p_home = sides["p_home"].to_numpy(dtype=np.float64)
-            p_hd = sides["p_home_or_draw"].to_numpy(dtype=np.float64)
-            code = np.where(u < p_home, 0, np.where(u < p_hd, 1, 2))
-            home = sides["is_home"].to_numpy(dtype=bool)
-            # Points of codes 0 (home win), 1 (draw), 2 (away win) for each side.
-            pts = np.where(home, np.array([3, 1, 0])[code], np.array([0, 1, 3])[code])
-            won = np.where(home, code == 0, code == 2).astype(np.int64)
-            col = pd.Index(teams).get_indexer(sides["team_id"].to_numpy(dtype=np.int64))
-            flat = (np.arange(n_s)[:, None] * n_t + col[None, :]).ravel()
-            points += np.bincount(flat, weights=pts.ravel(), minlength=n_s * n_t).reshape(n_s, n_t).astype(np.int64)
-            wins += np.bincount(flat, weights=won.ravel(), minlength=n_s * n_t).reshape(n_s, n_t).astype(np.int64)
-        gd = np.repeat(base["goal_diff"].to_numpy(dtype=np.int64)[None, :], n_s, axis=0)
-        gf = np.repeat(base["goals_for"].to_numpy(dtype=np.int64)[None, :], n_s, axis=0)
-        scen_of = np.repeat(np.arange(n_s), n_t)
-        team_of = np.tile(np.arange(n_t), n_s)
-        # Sort keys, last one primary: scenario, then the league tie-breaks.
-        order = np.lexsort((teams[team_of], -gf.ravel(), -gd.ravel(), -wins.ravel(), -points.ravel(), scen_of))
-        position = np.empty(n_s * n_t, dtype=np.int64)
-        position[order] = np.tile(np.arange(1, n_t + 1), n_s)
-        cell, inverse, counts = np.unique(team_of * n_t + (position - 1), return_inverse=True, return_counts=True)
-        sums = np.bincount(inverse, weights=points.ravel(), minlength=len(cell))
-        out = pd.DataFrame({
-            "team_id": teams[cell // n_t],
-            "position": (cell % n_t + 1).astype(np.int32),
-            "scenarios": counts.astype(np.int64),
-            "sum_points": np.rint(sums).astype(np.int64),
-        })
-        for g in reversed(groups):
-            out.insert(0, g, first[g])
-        return out
-
-    return run
-
-
-def simulated_summary(
-    fixtures: DataFrame,
-    base: DataFrame,
-    params: ScenarioParams = ScenarioParams(),
-    groups: list[str] = TABLE,
-    universe: str | None = None,
-) -> DataFrame:
-    """Per team and final position: scenario count and summed final points.
-
-    The same simulation as ``position_summary(simulate_positions(...))``,
-    with identical draws, but each (table, block) is drawn, totalled and
-    ranked in one vectorised pass inside its task; only the per-block
-    counts leave it. Spark still partitions the work: a table's rows are
-    copied once per block (so a big table is spread over many tasks) and
-    the blocks' counts are summed by a partial aggregate.
-    """
-    if params.hash_method != "xxhash64":
-        return position_summary(simulate_positions(fixtures, base, params, groups, universe), groups)
-    rows = _side_rows(fixtures, base, groups, params, universe)
-    blocks = _blocks(rows, groups, params)
-    per_block = rows.join(F.broadcast(blocks), groups).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    )
-    # An explicit partition count, which the adaptive planner keeps: the
-    # copied rows are few, and coalescing them would run every block in one
-    # task. The grouping below reuses this partitioning.
-    n_parts = max(int(fixtures.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    spread = per_block.repartition(n_parts, *groups, "block")
-    out_schema = ", ".join(f"{g} {base.schema[g].dataType.simpleString()}" for g in groups)
-    # Ship the kernel with the task, so executors need not have this package installed.
-    for module in (sys.modules[__name__], draws):
-        cloudpickle.register_pickle_by_value(module)
-    counts = spread.groupBy(*groups, "block").applyInPandas(
-        _block_summary(params.n_scenarios, groups), f"{out_schema}, {SUMMARY_TYPES}"
-    )
-    return counts.groupBy(*groups, "team_id", "position").agg(
-        F.sum("scenarios").cast("bigint").alias("scenarios"),
-        F.sum("sum_points").cast("bigint").alias("sum_points"),
+    w = Window.partitionBy(*groups, "block", "scenario").orderBy(F.desc("total"), "tie")
+    ranked = totals.select(
+        "*",
+        F.row_number().over(w).cast("int").alias("position"),
+        F.shiftright("total", UNIT_BITS).alias("points"),
+        F.col("total").bitwiseAND(F.lit(UNIT - 1)).alias("wins"),
     )
+    return ranked.select(*groups, "scenario", "team_id", "points", "wins", "goal_diff", "goals_for", "position")
 
 
 def sample_outcomes(fixtures: DataFrame, params: ScenarioParams) -> DataFrame:

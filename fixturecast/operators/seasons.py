@@ -17,14 +17,12 @@ CALENDAR = ["current_season", "rounds"]
 def competition_calendar(competitions: DataFrame) -> DataFrame:
     """(competition, current_season, rounds): one row per competition.
 
-    A dimension of leagues, small by nature, so joins broadcast it.
+    Spark broadcasts it by itself while the table is small.
     """
-    return F.broadcast(
-        competitions.select(
-            F.col("code").alias("competition"),
-            F.col("current_season").cast("bigint").alias("current_season"),
-            F.col("rounds").cast("bigint").alias("rounds"),
-        )
+    return competitions.select(
+        F.col("code").alias("competition"),
+        F.col("current_season").cast("bigint").alias("current_season"),
+        F.col("rounds").cast("bigint").alias("rounds"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.config import DEFAULT_ZONES, ScenarioParams
-from fixturecast.operators.scenarios import TABLE, base_table, simulated_summary, zone_odds
+from fixturecast.operators.scenarios import TABLE, base_table, position_summary, simulate_positions, zone_odds
 from fixturecast.operators.standings import table_order
 
 PICK_POINTS = {"home": (3, 0, 1, 0), "draw": (1, 1, 0, 0), "away": (0, 3, 0, 1)}
@@ -17,7 +17,8 @@ def latest_picks(picks: DataFrame, fixtures: DataFrame) -> DataFrame:
 
     An entry that is NULL or not home/draw/away (after trimming and case
     folding) is ignored, as is a match that is not a remaining eligible
-    fixture.
+    fixture. A match delivered twice is picked once: its further copies are
+    left out.
     """
     newest = picks.groupBy("scenario_id", "competition", "match_id").agg(
         F.max(F.struct("picked_at", "pick")).alias("p")
@@ -26,7 +27,7 @@ def latest_picks(picks: DataFrame, fixtures: DataFrame) -> DataFrame:
     valid = newest.select("scenario_id", "competition", "match_id", choice.alias("pick")).where(
         F.col("pick").isin(*PICK_POINTS)
     )
-    return valid.join(fixtures.select(*TABLE, "match_id", "home_team_id", "away_team_id"), ["competition", "match_id"])
+    return valid.join(fixtures.where(F.col("copy") == 0).select(*TABLE, "match_id", "home_team_id", "away_team_id"), ["competition", "match_id"])
 
 
 def scenario_ids(picks: DataFrame) -> DataFrame:
@@ -79,14 +80,15 @@ def what_if_odds(picks: DataFrame, fixtures: DataFrame, standings: DataFrame, pa
     per_scenario = scenario_ids(picks).join(fixtures, "competition")
     fixed = per_scenario.join(chosen, ["scenario_id", "competition", "match_id"], "left")
     pick = F.col("pick")
-    sim_fixtures = fixed.select(
+    sim_fixtures = fixed.where(pick.isNull() | (F.col("copy") == 0)).select(
         "scenario_id", *TABLE, "match_id", "copy", "home_team_id", "away_team_id",
         F.when(pick == "home", 1.0).when(pick.isNotNull(), 0.0).otherwise(F.col("p_home")).alias("p_home"),
         F.when(pick == "draw", 1.0).when(pick.isNotNull(), 0.0).otherwise(F.col("p_draw")).alias("p_draw"),
     )
     base = scenario_ids(picks).join(base_table(standings), "competition")
     groups = ["scenario_id", *TABLE]
-    summary = simulated_summary(sim_fixtures, base, params, groups=groups, universe="scenario_id")
+    positions = simulate_positions(sim_fixtures, base, params, groups=groups, universe="scenario_id")
+    summary = position_summary(positions, groups)
     zones = [z for z in DEFAULT_ZONES if z[0] in ("title", "top4", "relegation")]
     odds = zone_odds(summary, params.n_scenarios, groups, zones)
     return odds.select(

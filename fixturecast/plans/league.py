@@ -333,7 +333,9 @@ class League:
         """Per team and position counts of one simulation, shared by all odds reports."""
         if params not in self._summaries:
             self._summaries[params] = self._keep(
-                scenarios.simulated_summary(self.fixtures, scenarios.base_table(self.standings), params)
+                scenarios.position_summary(
+                    scenarios.simulate_positions(self.fixtures, scenarios.base_table(self.standings), params)
+                )
             )
         return self._summaries[params]
 
@@ -379,7 +381,7 @@ class League:
         base = scenarios.base_table(self.standings).join(tg.drop("group_label"), [*table, "team_id"])
         home_group = tg.select(*table, F.col("team_id").alias("home_team_id"), "group_key")
         fixtures = self.fixtures.join(home_group, [*table, "home_team_id"])
-        summary = scenarios.simulated_summary(fixtures, base, params, groups=groups)
+        summary = scenarios.position_summary(scenarios.simulate_positions(fixtures, base, params, groups=groups), groups)
         odds = scenarios.zone_odds(summary, params.n_scenarios, groups)
         return odds.join(tg.drop("group_key"), [*table, "team_id"]).select(
             *table, "group_label", "team_id",

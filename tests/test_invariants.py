@@ -116,13 +116,26 @@ def test_what_if_table_applies_picks_only(spark):
 
 
 @pytest.mark.parametrize("per_task", [20, 2_000_000])
-def test_vectorised_summary_equals_relational_plan(spark, per_task):
+def test_every_team_has_a_position_in_every_scenario(spark, per_task):
     fixtures, base = _small_league(spark)
     params = ScenarioParams(n_scenarios=700, seed=5, draws_per_task=per_task)
-    fast = scenarios.simulated_summary(fixtures, base, params)
-    plain = scenarios.position_summary(scenarios.simulate_positions(fixtures, base, params))
-    assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
-    assert fast.agg(F.sum("scenarios")).first()[0] == 700 * 4
+    summary = scenarios.position_summary(scenarios.simulate_positions(fixtures, base, params))
+    assert summary.agg(F.sum("scenarios")).first()[0] == 700 * 4
+
+
+def test_a_pick_of_a_match_delivered_twice_counts_once(spark):
+    from fixturecast.operators.whatif import what_if_odds, what_if_table
+
+    fixtures, standings = _small_league(spark)
+    first = fixtures.where("match_id = 1")
+    twice = first.unionByName(first.withColumn("copy", F.lit(1)))
+    home = first.first().home_team_id
+    picks = spark.createDataFrame([(1, "X", 1, "home")], "scenario_id long, competition string, match_id long, pick string")
+    picks = picks.withColumn("picked_at", F.to_timestamp(F.lit("2026-07-01 10:00:00")))  # made up for the test
+    before = standings.where(F.col("team_id") == home).first().points
+    table = what_if_table(picks, twice, standings).where(F.col("team_id") == home).first()
+    odds = what_if_odds(picks, twice, standings, ScenarioParams(n_scenarios=20)).where(F.col("team_id") == home).first()
+    assert table.points == before + 3 and odds.avg_final_points == before + 3
 
 
 def test_mean_final_points_within_four_standard_errors(spark, data_dir):
