@@ -26,6 +26,7 @@ from fixturecast.functions.draws import draw_key, uniform
 TABLE = ["competition", "season"]
 UNIT_BITS = 20  # room for the wins beside the points
 UNIT = 1 << UNIT_BITS
+LANES = 16  # scenarios that one row draws
 BASE_COLUMNS = ["team_id", "points", "wins", "goal_diff", "goals_for"]
 PROBABILITY_COLUMNS = ["competition", "match_id", "home_team_id", "away_team_id", "p_home", "p_draw", "p_away"]
 
@@ -126,9 +127,8 @@ def _blocks(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataF
     """Per table: scenarios per block and the block count, sized by its number of rows."""
     n = params.n_scenarios
     sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_rows"))
-    per_block = F.greatest(
-        F.lit(1), F.least(F.lit(n), F.floor(F.lit(params.draws_per_task) / F.greatest(F.col("n_rows"), F.lit(1))))
-    ).cast("int")
+    fit = F.least(F.lit(n), F.floor(F.lit(params.draws_per_task) / F.greatest(F.col("n_rows"), F.lit(1))))
+    per_block = (F.greatest(F.lit(1), F.ceil(fit / LANES)) * LANES).cast("int")
     return sizes.select(*groups, per_block.alias("per_block")).withColumn(
         "n_blocks", F.ceil(F.lit(n) / F.col("per_block")).cast("int")
     )
@@ -169,25 +169,34 @@ def simulate_positions(
     )
     spread = per_block.repartition(n_parts, *groups, "block")
 
-    lo = F.col("block") * F.col("per_block")
-    hi = F.least(F.lit(n), lo + F.col("per_block")) - 1
-    scen = spread.select(
+    # One row draws LANES scenarios side by side, which leaves far fewer rows to group.
+    lanes = F.col("per_block") / LANES
+    runs = spread.select(
         *groups, "block", "team_id", "is_base", "key", "is_home", "p_home", "p_home_or_draw",
         "points", "wins", "goal_diff", "goals_for", "tie",
-        F.explode(F.sequence(lo, hi)).alias("scenario"),
+        F.explode(F.sequence((F.col("block") * lanes).cast("int"), ((F.col("block") + 1) * lanes).cast("int") - 1)).alias("run"),
     )
-
-    u = uniform(F.col("key"), F.col("scenario"), method=params.hash_method)
-    code = _draw_code(u, F.col("p_home"), F.col("p_home_or_draw"))
     # Points and wins travel in one number: a win is worth 3 * UNIT + 1, a draw UNIT.
-    result = F.when(code == 1, F.lit(UNIT)).when((code == 0) == F.col("is_home"), F.lit(3 * UNIT + 1)).otherwise(F.lit(0))
     start = F.col("points") * UNIT + F.col("wins")
-    totals = scen.groupBy(*groups, "block", "scenario", "team_id").agg(
-        F.sum(F.when(F.col("is_base"), start).otherwise(result.cast("bigint"))).alias("total"),
+
+    def total(lane: int) -> F.Column:
+        u = uniform(F.col("key"), F.col("run") * LANES + lane, method=params.hash_method)
+        code = _draw_code(u, F.col("p_home"), F.col("p_home_or_draw"))
+        result = F.when(code == 1, F.lit(UNIT)).when((code == 0) == F.col("is_home"), F.lit(3 * UNIT + 1)).otherwise(F.lit(0))
+        return F.sum(F.when(F.col("is_base"), start).otherwise(result.cast("bigint"))).alias(f"total_{lane}")
+
+    summed = runs.groupBy(*groups, "block", "run", "team_id").agg(
+        *map(total, range(LANES)),
         F.max("goal_diff").alias("goal_diff"),
         F.max("goals_for").alias("goals_for"),
         F.max("tie").alias("tie"),
     )
+    lane_totals = [
+        F.struct((F.col("run") * LANES + lane).alias("scenario"), F.col(f"total_{lane}").alias("total")) for lane in range(LANES)
+    ]
+    totals = summed.select(
+        *groups, "block", "team_id", "goal_diff", "goals_for", "tie", F.inline(F.array(*lane_totals))
+    ).where(F.col("scenario") < n)
     w = Window.partitionBy(*groups, "block", "scenario").orderBy(F.desc("total"), "tie")
     ranked = totals.select(
         "*",
