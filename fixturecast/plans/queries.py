@@ -24,6 +24,7 @@ from fixturecast.streaming import live_standings as live
 from fixturecast.streaming import match_state
 from fixturecast.plans.league import League
 from fixturecast.sources import feeds
+from fixturecast.sources.store import read_stored, replace_table
 
 # The day fixtures are judged schedulable from: the day of the last landing.
 AS_OF = dt.date(2026, 7, 5)
@@ -64,19 +65,29 @@ def league(spark: SparkSession, root: str, **kwargs) -> League:
     return hit[2]
 
 
+def _stored(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Writes a report as the new version of a stored table and returns the table."""
+    store = store_root(spark, None, root)
+    replace_table(rows, store, name, partition_by=[])
+    return read_stored(spark, store, name, rows.columns)
+
+
 # -- raw feeds ----------------------------------------------------------------
 
 
 def ingest_matches(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.typed_matches(feeds.read_table(spark, root, "match_feed"))
+    """Types the landed matches and stores them as the raw matches table."""
+    return _stored(spark, root, "matches", feeds.typed_matches(feeds.read_table(spark, root, "match_feed")))
 
 
 def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.typed_teams(feeds.read_table(spark, root, "team_feed"))
+    """Types the landed teams and stores them as the raw teams table."""
+    return _stored(spark, root, "teams", feeds.typed_teams(feeds.read_table(spark, root, "team_feed")))
 
 
 def quarantine_match_rows(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.quarantine_rows(feeds.read_table(spark, root, "match_feed"))
+    """Stores the landed match rows that cannot be typed in a table of their own."""
+    return _stored(spark, root, "quarantined_matches", feeds.quarantine_rows(feeds.read_table(spark, root, "match_feed")))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -247,11 +258,11 @@ def simulated_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_odds(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root).zone_odds(ODDS_SCENARIOS)
+    return _stored(spark, root, "zone_odds", league(spark, root).zone_odds(ODDS_SCENARIOS))
 
 
 def position_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return league(spark, root).position_distribution(ODDS_SCENARIOS)
+    return _stored(spark, root, "position_distribution", league(spark, root).position_distribution(ODDS_SCENARIOS))
 
 
 def peak_position(spark: SparkSession, root: str) -> DataFrame:
