@@ -152,7 +152,7 @@ def fit_languages(
     fifth of them only sets the limits beyond which a text is rejected.
 
     ``rejected``: the share of a language's own texts that may lie beyond its limit, before the
-    limit is widened by 2.5. Null texts and languages are left out. No rows raise ValueError.
+    limit is widened to 2.5 times its distance. Null texts and languages are left out. No rows raise ValueError.
     """
     rows = texts.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
     sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
