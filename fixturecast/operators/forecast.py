@@ -33,26 +33,15 @@ def _form_weight(games: F.Column) -> F.Column:
     return expr.otherwise(F.lit(FORM_WEIGHT_OTHERWISE))
 
 
-def forecast_rates(
-    remaining: DataFrame,
-    record: DataFrame,
-    rates: DataFrame,
-    snapshot: DataFrame,
-    params: ForecastParams = ForecastParams(),
-    carry: list[str] = (),
-) -> DataFrame:
-    """Forecast points per game per remaining side, by the first case that applies.
-
-    A: a head-to-head rate is known; blend form (weighted by games played)
-    with the sample-weighted head-to-head/venue history. B: a venue rate is
-    known; fixed blend of venue and form. C: form alone. D: the baseline rate.
+def forecast_evidence(remaining: DataFrame, record: DataFrame, rates: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What is known of each remaining side: head-to-head record, venue rate and current form.
 
     ``record`` is ``matchup_record`` (played games and points per matchup),
     ``rates`` the venue rates and ``snapshot`` the form snapshot. The venue
     rate found for the side is also the prior of its matchup score, so the
     head-to-head rate, category and difficulty all come from one matchup
     lookup. The lookups are aggregates with unique keys, so the left joins
-    never fan out.
+    never fan out. Nothing here depends on the forecast parameters.
     """
     matchup_lookup = record.select(*MATCHUP, F.col("games").alias("h2h_games"), F.col("points").alias("h2h_points"))
     venue_lookup = rates.select(*TEAM_VENUE, F.col("ppg").alias("venue_ppg")).join(
@@ -64,10 +53,22 @@ def forecast_rates(
         TEAM_VENUE,
         "full",
     )
-    j = remaining.join(matchup_lookup, MATCHUP, "left").join(venue_lookup, TEAM_VENUE, "left")
+    return remaining.join(matchup_lookup, MATCHUP, "left").join(venue_lookup, TEAM_VENUE, "left")
+
+
+def forecast_rates(evidence: DataFrame, params: ForecastParams = ForecastParams(), carry: list[str] = ()) -> DataFrame:
+    """Forecast points per game per remaining side, by the first case that applies.
+
+    A: a head-to-head rate is known; blend form (weighted by games played)
+    with the sample-weighted head-to-head/venue history. B: a venue rate is
+    known; fixed blend of venue and form. C: form alone. D: the baseline rate.
+
+    ``evidence`` comes from ``forecast_evidence``. The fields of ``params``
+    may be columns of it, so that one pass prices several parameter sets.
+    """
     h2h_games, h2h_points = F.col("h2h_games"), F.col("h2h_points")
     shrunk = F.when(h2h_games > 0, shrink(h2h_points, h2h_games, F.col("venue_ppg"), params.k_prior))
-    j = j.select(
+    j = evidence.select(
         "*",
         ratio(h2h_points, h2h_games).alias("h2h_ppg"),
         F.when(shrunk.isNotNull(), matchup_category(shrunk)).alias("category"),
@@ -77,7 +78,7 @@ def forecast_rates(
     h2h_ppg, venue, form = F.col("h2h_ppg"), F.col("venue_ppg"), F.col("form_ppg")
     games = F.coalesce(F.col("form_games"), F.lit(0)).cast("bigint")
     w = F.least(
-        F.lit(1.0), F.coalesce(F.col("h2h_games"), F.lit(0)).cast("double") / float(params.min_hist_games)
+        F.lit(1.0), F.coalesce(F.col("h2h_games"), F.lit(0)).cast("double") / F.lit(params.min_hist_games)
     )
     effective = w * F.coalesce(h2h_ppg, venue) + (1.0 - w) * F.coalesce(venue, h2h_ppg)
     wf = _form_weight(games)
@@ -125,7 +126,7 @@ EXPECTED_COLUMNS = [
 ]
 
 
-def expected_points(forecast: DataFrame, alpha: float = 0.35, keep: list[str] = ()) -> DataFrame:
+def expected_points(forecast: DataFrame, alpha: float | F.Column = 0.35, keep: list[str] = ()) -> DataFrame:
     """Plain and difficulty-adjusted expected points, their 3/1/0 buckets and a W/D/L label.
 
     adjusted = clamp(rate * (1 + (0.5 - ease) * alpha), 0, 3), ease = 1 - difficulty
@@ -133,7 +134,7 @@ def expected_points(forecast: DataFrame, alpha: float = 0.35, keep: list[str] =
     """
     rate = F.col("forecast_ppg")
     ease = F.coalesce(1.0 - F.col("difficulty"), F.lit(0.5))
-    adjusted = F.greatest(F.lit(0.0), F.least(F.lit(3.0), rate * (1.0 + (0.5 - ease) * float(alpha))))
+    adjusted = F.greatest(F.lit(0.0), F.least(F.lit(3.0), rate * (1.0 + (0.5 - ease) * F.lit(alpha))))
     return forecast.select(
         "competition", "season", "match_id", "team_id", "opponent_id", "is_home",
         rate.alias("expected_points"),

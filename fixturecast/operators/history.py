@@ -60,9 +60,9 @@ def matchup_record(history_running: DataFrame) -> DataFrame:
     )
 
 
-def shrink(points: F.Column, games: F.Column, prior: F.Column, k_prior: float) -> F.Column:
+def shrink(points: F.Column, games: F.Column, prior: F.Column, k_prior: float | F.Column) -> F.Column:
     """(points + k * prior) / (games + k), the prior being NULL as 0."""
-    k = F.lit(float(k_prior))
+    k = F.lit(k_prior).cast("double")
     return F.try_divide(points.cast("double") + k * F.coalesce(prior, F.lit(0.0)), games.cast("double") + k)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fixturecast.config import ForecastParams, ScenarioParams, as_of_or_today
 from fixturecast.operators import form as form_ops
 from fixturecast.operators import forecast as fc
-from fixturecast.operators import history, projection, reports, scenarios, sides, standings, teams, whatif
+from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, sides, standings, teams, whatif
 from fixturecast.operators.running import RUNNING_COLUMNS, running_metrics
 from fixturecast.operators.seasons import is_current, is_history, with_calendar
 from fixturecast.sources import feeds
@@ -224,14 +224,17 @@ class League:
         return fc.remaining_fixtures(self.running_wide)
 
     @cached_property
-    def forecast_wide(self) -> DataFrame:
-        """Forecast rows carrying round, date, status and calendar of their match for later reports."""
-        return fc.forecast_rates(
+    def forecast_evidence(self) -> DataFrame:
+        return fc.forecast_evidence(
             fc.remaining_fixtures(self.running_wide, carry=["current_season"]),
             history.matchup_record(self.history_running), self.venue_rates, self.form_snapshot,
-            self.params, carry=[*PRICED_CARRY, "current_season"],
         )
 
+    @cached_property
+    def forecast_wide(self) -> DataFrame:
+        """Forecast rows carrying round, date, status and calendar of their match for later reports."""
+        return fc.forecast_rates(self.forecast_evidence, self.params, carry=[*PRICED_CARRY, "current_season"])
+
     @cached_property
     def forecast_rates(self) -> DataFrame:
         return self.forecast_wide.select(*fc.FORECAST_COLUMNS)
@@ -315,6 +318,14 @@ class League:
     def points_curve(self) -> DataFrame:
         return reports.points_curve(self.current_running, self.priced.where(is_current()), self.as_of)
 
+    @cached_property
+    def round_positions(self) -> DataFrame:
+        return rounds.round_positions(self.team_results)
+
+    def adjusted_forecast(self, squads: DataFrame, weight: float = 0.35) -> DataFrame:
+        """Forecast rates adjusted for the squads of ``squad_availability`` rows."""
+        return outlook.availability_forecast(self.forecast_wide, squads, weight)
+
     # -- scenarios ----------------------------------------------------------
 
     @cached_property
@@ -326,6 +337,14 @@ class League:
     def outcome_probabilities(self) -> DataFrame:
         return self.fixtures.select(*scenarios.PROBABILITY_COLUMNS)
 
+    @cached_property
+    def clinched_zones(self) -> DataFrame:
+        return outlook.clinched_zones(self.standings, self.fixtures, self.zone_rules)
+
+    @cached_property
+    def schedule_difficulty(self) -> DataFrame:
+        return outlook.schedule_difficulty(self.fixtures, self.forecast_wide.where(is_current()), self.standings)
+
     def positions(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
         return scenarios.simulate_positions(self.fixtures, scenarios.base_table(self.standings), params)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
-from fixturecast.operators import changes
+from fixturecast.operators import backtest, changes
 from fixturecast.plans import stages
 from fixturecast.session import store_root
 from fixturecast.streaming import live_standings as live
@@ -30,6 +30,8 @@ from fixturecast.sources.store import read_stored, replace_table
 AS_OF = dt.date(2026, 7, 5)
 # Snapshot time the audit rebuild of the standings looks back to by default.
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 28, 6, 0, 0, tzinfo=dt.timezone.utc)
+# Forecasts made by this landing are scored against the results since.
+BACKTEST_CUTOFF = dt.datetime(2026, 6, 21, 6, 0, 0, tzinfo=dt.timezone.utc)
 # Simulated seasons of the finishing odds, and of each what-if scenario.
 ODDS_SCENARIOS = ScenarioParams(n_scenarios=10_000, seed=42)
 WHAT_IF_SCENARIOS = ScenarioParams(n_scenarios=2_000, seed=42)
@@ -242,6 +244,48 @@ def points_curve(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).points_curve
 
 
+def round_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's league position after every round, and its move since the round before."""
+    return league(spark, root).round_positions
+
+
+def injury_adjusted_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rates of remaining fixtures, adjusted for how much of both squads can play."""
+    return league(spark, root).adjusted_forecast(feeds.read_table(spark, root, "squad_availability"))
+
+
+def schedule_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """How many matches each team has left, and how hard they are."""
+    return league(spark, root).schedule_difficulty
+
+
+def clinched_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing zones that each team has secured or can no longer reach."""
+    return league(spark, root).clinched_zones
+
+
+# -- forecasts against results ------------------------------------------------
+
+
+def _earlier_league(spark: SparkSession, root: str, cutoff: dt.datetime) -> tuple[League, DataFrame]:
+    """The lineage as it stood at ``cutoff``, and today's matches."""
+    feed = feeds.read_table(spark, root, "match_feed")
+    earlier = feeds.snapshots_until(feed, cutoff).select(*feeds.typed_match_columns())
+    return league(spark, root, matches=earlier), feeds.typed_matches(feed)
+
+
+def forecast_backtest(spark: SparkSession, root: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """How often each kind of forecast made by ``cutoff`` came true, with Brier score and log loss."""
+    earlier, matches = _earlier_league(spark, root, cutoff)
+    return backtest.forecast_backtest(earlier.outcome_probabilities, matches)
+
+
+def parameter_sweep(spark: SparkSession, root: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """The error of the points forecast made by ``cutoff`` for every combination of its parameters."""
+    earlier, matches = _earlier_league(spark, root, cutoff)
+    return backtest.parameter_sweep(earlier.forecast_evidence, earlier.outcome_probabilities, matches)
+
+
 # -- scenarios ----------------------------------------------------------------
 
 

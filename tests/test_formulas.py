@@ -79,7 +79,7 @@ def test_forecast_cases(spark):
     snapshot = spark.createDataFrame([("X", 1, False, 2.0, 1.8, 1.6, 16, 10)],
                                      "competition string, team_id long, is_home boolean, venue_last5_ppg double, "
                                      "overall_last5_ppg double, season_ppg double, points long, games long")
-    rows = {r.match_id: r for r in fc.forecast_rates(remaining, record, rates, snapshot, params).collect()}
+    rows = {r.match_id: r for r in fc.forecast_rates(fc.forecast_evidence(remaining, record, rates, snapshot), params).collect()}
     # A: h2h 2.0 from 2 games, w = 2/3, effective = 2/3*2.0 + 1/3*1.5; no form at home, games 0 -> wf 0.9.
     eff = (2 / 3) * 2.0 + (1 - 2 / 3) * 1.5
     assert rows[1].forecast_source == "A"
