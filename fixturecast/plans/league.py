@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -414,8 +415,11 @@ class League:
         return whatif.what_if_odds(self.picks, self.fixtures, self.standings, params)
 
 
-def _optional(read, name: str):
+def _optional(read, name: str) -> DataFrame | None:
+    """The table, or None if there is none; any other error is raised."""
     try:
         return read(name)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

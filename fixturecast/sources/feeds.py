@@ -95,16 +95,12 @@ def file_latest_landing(feed: DataFrame) -> DataFrame:
 def latest_snapshots(feed: DataFrame) -> DataFrame:
     """Rows of each file's newest landing; older snapshots are dropped.
 
-    A semi join against the per-file maxima, broadcast so the feed itself
-    is never shuffled (a shuffle by file would put the biggest file, a
-    tenth or more of all rows, in one task). The broadcast side has one row
-    per landed file, and a file is one (kind, competition, season), so its
-    size is bounded by competitions x seasons, not by the number of rows.
-    Leaving the choice to the adaptive planner was measured to shuffle the
-    feed before it switches to a broadcast.
+    A semi join against the per-file maxima. Spark broadcasts them by its own
+    size check while they are few, so the feed is not shuffled; beyond that
+    size both sides are shuffled, and the adaptive planner splits the biggest
+    files over several tasks.
     """
-    latest = file_latest_landing(feed)
-    return feed.join(F.broadcast(latest), ["source_file", "fetched_at"], "left_semi")
+    return feed.join(file_latest_landing(feed), ["source_file", "fetched_at"], "left_semi")
 
 
 def snapshots_until(feed: DataFrame, cutoff) -> DataFrame:

@@ -174,11 +174,12 @@ def write_changes(table: str):
     A replayed batch writes its rows again beside the first attempt; the
     fold in ``read_state`` keeps one newest row per match, so repeats (and
     the rows of an attempt that died half way, all valid states) change
-    nothing, and nothing is ever deleted.
+    nothing, and nothing is ever deleted. Returns the folder written.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> str:
         folder = f"{table.rstrip('/')}/changes/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(folder)
+        return folder
 
     return sink
 
@@ -217,9 +218,10 @@ def run_state_stream(
     write = write_changes(table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        folder = write(batch, batch_id)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            # The stored rows, so that the streaming aggregate runs once.
+            on_batch(batch.sparkSession.read.schema(batch.schema).parquet(folder), batch_id)
 
     writer = (
         state_changes(stream)
