@@ -143,6 +143,28 @@ def fit_index(
     return PostingIndex(graph, longest, border, reach, usual, sample_ids, sample)
 
 
+class Candidates:
+    """Vectors and their ids. An id may be here several times, and counts with its best vector."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors = ids, vectors
+        self.order = np.argsort(ids, kind="stable")
+        self.starts = np.unique(ids[self.order], return_index=True)[1]
+
+    def best(self, query: np.ndarray, products: np.ndarray, k: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` different ids with the largest ``products`` from ``floor`` on, and their scores;
+        vectors whose product is -inf take no part."""
+        of_ids = np.maximum.reduceat(products[self.order], self.starts)
+        last = min(k, len(of_ids))
+        limit = max(np.partition(of_ids, -last)[-last], floor)
+        # Products may differ from scores in their last digits: keep all near the last place.
+        near = np.flatnonzero((products > -np.inf) & (products >= limit - 1e-9 * max(1.0, abs(limit))))
+        ids, scores = self.ids[near], (self.vectors[near] * query).sum(axis=1)
+        order = np.lexsort((ids, -scores))
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        return ids[order], scores[order]
+
+
 def _entries(part: pa.RecordBatch, index: PostingIndex, copies: int) -> pa.RecordBatch:
     """Rows (list, id, vector) for the lists that each vector is entered in."""
     row, column = index.graph.within(lifted(matrix(part.column(1)), index.longest), index.border, copies)
@@ -160,12 +182,11 @@ def _prepared(part: pa.RecordBatch, index: PostingIndex, k: int) -> pa.RecordBat
     products = vectors @ index.sample.T
     products[own[:, None] == index.sample_ids] = -np.inf
     near, floors = [], []
+    sample = Candidates(index.sample_ids, index.sample)
     for query, values in zip(vectors, products):
-        some = np.argpartition(-values, min(k, len(values)) - 1)[:k]
-        some = some[values[some] > -np.inf]
-        scores = (index.sample[some] * query).sum(axis=1)
-        near.append([{"id": i, "score": s} for i, s in zip(index.sample_ids[some].tolist(), scores.tolist())])
-        floors.append(scores.min() if len(some) == k else -np.inf)
+        ids, scores = sample.best(query, values, k)
+        near.append([{"id": i, "score": s} for i, s in zip(ids.tolist(), scores.tolist())])
+        floors.append(scores[-1] if len(ids) == k else -np.inf)
     kinds = [pa.list_(pa.int32()), pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())])), pa.float64()]
     columns = [pa.array(x, kind) for x, kind in zip((lists, near, floors), kinds)]
     return pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], ["id", "vector", "lists", "near", "floor"])
@@ -180,18 +201,20 @@ def near_top_k(
     Every vector is entered in one to ``copies`` lists. A query skips rows with its own id; ties go
     to the lesser id. Rows with a null id or an unusable vector (null, empty, zero, or with a null or
     non-finite component) take no part, nor do vectors whose length differs from that of most.
-    Repeated rows count once. Tables too small for lists are searched whole. No rows give no rows.
+    Repeated rows count once, an id with several vectors counts with its best one, and a query id that
+    occurs more than once is searched once, with its least vector. Tables too small for lists are searched whole. No rows give no rows.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
         good = rows.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull() & F.exists(vector_column, lambda x: x != 0))
         return good.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
 
-    known = clean(vectors)
+    known = stored(clean(vectors).distinct(), "vectors")
     size = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    known, asked = (rows.where(F.size("vector") == size["size"]) for rows in (known, clean(queries)))
+    asked = clean(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    known, asked = (rows.where(F.size("vector") == size["size"]) for rows in (known, asked))
     index = fit_index(known, k, recall, copies=copies)
     kind = known.schema["vector"].dataType.simpleString()
     postings = stored(map_slices(known, partial(_entries, index=index, copies=copies), f"list int, id long, vector {kind}"), "postings")
@@ -207,10 +230,10 @@ def near_top_k(
         places.append((number, group, splits))
         group, room = group + splits - 1, room - rows_in[number] if splits == 1 else 0
     where = vectors.sparkSession.createDataFrame(places, "list int, first int, splits int")  # a row for each list
-    query_groups = max(1, math.ceil(asked.count() / GROUP_QUERIES))
+    query_groups = max(1, math.ceil(prepared.count() / GROUP_QUERIES))
     left = postings.join(F.broadcast(where), "list").select(
         "list", "id", "vector",
-        (F.col("first") + F.pmod(F.xxhash64("id"), F.col("splits"))).cast("int").alias("part"),
+        (F.col("first") + F.pmod(F.xxhash64("id", "vector"), F.col("splits"))).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1))).alias("group"),
     )
     # A query comes to a group once, with all the lists that it reads there.
@@ -244,15 +267,8 @@ def _search_group(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             products[np.ix_(readers[number], rows)] = asked[readers[number]] @ vectors[rows].T
     products[query_ids[:, None] == ids] = -np.inf
     out = []
-    floors = queries["floor"].to_numpy()
-    for n, row in enumerate(products):
-        # A vector may be here from several lists, and equal ones tie: keep all near the last place.
-        last = min(len(row), k * 4)
-        limit = max(np.partition(row, -last)[-last], floors[n])
-        near = np.flatnonzero((row > -np.inf) & (row >= (limit - 1e-9 * max(1.0, abs(limit)) if limit > -np.inf else limit)))
-        _, first = np.unique(ids[near], return_index=True)
-        near = near[first]
-        scores = (vectors[near] * asked[n]).sum(axis=1)
-        order = np.lexsort((ids[near], -scores))[:k]
-        out.append((np.full(len(order), query_ids[n]), ids[near][order], scores[order]))
+    candidates = Candidates(ids, vectors)
+    for query_id, query, row, floor in zip(query_ids, asked, products, queries["floor"].to_numpy()):
+        found, scores = candidates.best(query, row, k, floor)
+        out.append((np.full(len(found), query_id), found, scores))
     return pa.table([np.concatenate(x) for x in zip(*out)], names)

@@ -1,10 +1,11 @@
 """Vector searches against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fixturecast.llm.exact_search import exact_top_k
-from fixturecast.llm.near_search import near_top_k
+from fixturecast.llm.near_search import _search_group, near_top_k
 
 
 def table(spark, vectors, ids=None):
@@ -46,6 +47,29 @@ def test_near_search_recall_and_scores(spark):
     assert len(got) == 100 and np.mean(hits) >= 0.9
 
 
+def test_copies_take_no_places_of_other_vectors():
+    ids = np.repeat(np.arange(30), 9)
+    postings = pa.table({"list": pa.array(ids * 0, pa.int32()), "id": ids, "vector": [[1.0, float(i)] for i in ids]})
+    queries = pa.table({"id": [29], "vector": [[0.0, 1.0]], "lists": [[0]], "floor": [-np.inf]})
+    assert _search_group(postings, queries, 20)["id"].to_pylist() == list(range(28, 8, -1))
+
+
+def test_near_search_counts_repeated_rows_once(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(0, 1, (300, 8))
+    rows = table(spark, np.concatenate([vectors] * 5 + [vectors[:1]] * 500), [*range(300)] * 5 + [0] * 500)
+    second = spark.createDataFrame([(7, [100.0] * 8, "")], rows.schema)  # one id with two vectors
+    got: dict = {}
+    for r in near_top_k(rows.unionByName(second), rows.where("id % 30 = 0"), 20).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.id))
+    assert sorted(got) == list(range(0, 300, 30))
+    for query, found in got.items():
+        scores = vectors @ vectors[query]
+        scores[7] = max(scores[7], 100 * vectors[query].sum())
+        scores[query] = -np.inf
+        assert [i for _, i in sorted(found)] == np.argsort(-scores)[:20].tolist()
+
+
 @pytest.mark.parametrize("search", [exact_top_k, near_top_k])
 def test_few_and_no_vectors(spark, search):
     rows = table(spark, np.eye(3))
