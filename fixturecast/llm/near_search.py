@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -200,7 +200,7 @@ def near_top_k(
 
     Every vector is entered in one to ``copies`` lists. A query skips rows with its own id; ties go
     to the lesser id. Rows with a null id or an unusable vector (null, empty, zero, or with a null or
-    non-finite component) take no part, nor do vectors whose length differs from that of most.
+    non-finite component) take no part, and vectors are compared with those of their own length alone.
     Repeated rows count once, an id with several vectors counts with its best one, and a query id that
     occurs more than once is searched once, with its least vector. Tables too small for lists are searched whole. No rows give no rows.
     """
@@ -210,11 +210,18 @@ def near_top_k(
         return good.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
 
     known = stored(clean(vectors).distinct(), "vectors")
-    size = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     asked = clean(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    known, asked = (rows.where(F.size("vector") == size["size"]) for rows in (known, asked))
+    size = F.size("vector")
+    found = [
+        _search_equally_long(known.where(size == length), asked.where(size == length), k, recall, copies)
+        for length, in sorted(known.select(size).distinct().collect())
+    ]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_equally_long(known: DataFrame, asked: DataFrame, k: int, recall: float, copies: int) -> DataFrame:
     index = fit_index(known, k, recall, copies=copies)
     kind = known.schema["vector"].dataType.simpleString()
     postings = stored(map_slices(known, partial(_entries, index=index, copies=copies), f"list int, id long, vector {kind}"), "postings")
@@ -229,7 +236,7 @@ def near_top_k(
         splits = math.ceil(rows_in[number] / GROUP_ROWS)
         places.append((number, group, splits))
         group, room = group + splits - 1, room - rows_in[number] if splits == 1 else 0
-    where = vectors.sparkSession.createDataFrame(places, "list int, first int, splits int")  # a row for each list
+    where = known.sparkSession.createDataFrame(places, "list int, first int, splits int")  # a row for each list
     query_groups = max(1, math.ceil(prepared.count() / GROUP_QUERIES))
     left = postings.join(F.broadcast(where), "list").select(
         "list", "id", "vector",

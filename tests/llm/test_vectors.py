@@ -70,6 +70,21 @@ def test_near_search_counts_repeated_rows_once(spark):
         assert [i for _, i in sorted(found)] == np.argsort(-scores)[:20].tolist()
 
 
+@pytest.mark.parametrize("search", [exact_top_k, near_top_k])
+def test_each_length_is_searched(spark, search):
+    draw = np.random.default_rng(4)
+    long, short = draw.normal(0, 1, (40, 6)), draw.normal(0, 1, (12, 3))
+    rows = table(spark, long).unionByName(table(spark, short, range(100, 112))).unionByName(table(spark, [[1.0]], [200]))
+    got = {(r.query_id, r["rank"]): r.id for r in search(rows, rows, 5).collect()}
+    expected = {}
+    for first, vectors in ((0, long), (100, short)):
+        products = vectors @ vectors.T
+        np.fill_diagonal(products, -np.inf)
+        for query, best in enumerate(np.argsort(-products, axis=1)[:, :5]):
+            expected |= {(first + query, n): first + i for n, i in enumerate(best, 1)}
+    assert got == expected
+
+
 @pytest.mark.parametrize("search", [exact_top_k, near_top_k])
 def test_few_and_no_vectors(spark, search):
     rows = table(spark, np.eye(3))
