@@ -84,11 +84,14 @@ class LanguageModel:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the best language's number (-1 without letters), its cross-entropy, its
-        score from 0 to 1, and whether it is rejected."""
+        score from 0 to 1, and whether it is rejected. A model without languages gives -1 and zeros,
+        and rejects only texts without letters."""
         costs = kept(("language", self.key), lambda: WordSums(self.word_costs, np.float64, len(self.languages) + 1))
         data, offsets = text_bytes(texts)
         sums = costs.sums(cut(data, offsets, np.flatnonzero((data == 32) | (data == 10)), 1))
         letters = sums[:, -1]
+        if not self.languages:
+            return np.full(len(sums), -1), np.zeros(len(sums)), np.zeros(len(sums)), letters == 0
         entropy = sums[:, :-1] / np.maximum(letters, 1)[:, None]
         best = entropy.argmin(axis=1)
         low = entropy.min(axis=1)
@@ -152,12 +155,13 @@ def fit_languages(
     fifth of them only sets the limits beyond which a text is rejected.
 
     ``rejected``: the share of a language's own texts that may lie beyond its limit, before the
-    limit is widened to 2.5 times its distance. Null texts and languages are left out. No rows raise ValueError.
+    limit is widened to 2.5 times its distance. Null texts and languages are left out.
+    With nothing to learn from, the model has no languages.
     """
     rows = texts.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
     sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel((), (), 1.0, np.zeros(0), np.zeros(0), 1.0, 0)
     languages = tuple(sorted(sizes))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, most_texts / sizes[name]) * 1_000_000)))
@@ -218,8 +222,9 @@ def _calibrated(model: LanguageModel, measured: list[tuple[int, np.ndarray]], re
 def identify_languages(texts: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, lang_pred, score, bits_per_letter, rejected) for each text.
 
-    Texts that are null or have no letters are ``und`` with score 0, and rejected. Others always
-    get one of the learnt languages; ties go to the first by name. Repeated rows stay; other
+    Texts that are null or have no letters are ``und`` with score 0, and rejected. Others
+    get one of the learnt languages; ties go to the first by name. If the model has none, they are
+    ``und`` too, but not rejected. Repeated rows stay; other
     columns are ignored. No rows give no rows.
     """
     rows = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import keep_known_languages
 from fixturecast.llm.language import fit_languages, identify_languages
 from fixturecast.llm.main_text import main_text, extract_main_text
 from fixturecast.llm.quality import fit_quality, rising, score_quality, statistics
+from fixturecast.llm.queries import document_languages
 from fixturecast.llm.simhash import FULL_CELL, drop_near_duplicates, near_duplicates, near_links
 
 
@@ -93,8 +95,18 @@ def test_languages_on_held_out_documents(spark, data_dir):
     got = {r.doc_id: r for r in identify_languages(odd, model).collect()}
     assert [got[n].lang_pred for n in (1, 2, 3)] == ["und"] * 3 and all(r.rejected for r in got.values())
     assert identify_languages(odd.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit_languages(documents.limit(0))
+
+
+def test_languages_without_any_to_learn_from(spark, scratch):
+    rows = [(1, "Some words", None), (2, "12 + 3!", None), (3, None, "en"), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for name, documents, kept in (("null", table, [1]), ("empty", table.limit(0), [])):
+        documents.write.parquet(f"{scratch}/{name}/documents.parquet")
+        found = document_languages(spark, f"{scratch}/{name}").collect()
+        assert sorted((r.doc_id, r.lang_pred, r.score, r.rejected) for r in found) == [
+            (r.doc_id, "und", 0.0, r.doc_id not in kept) for r in documents.orderBy("doc_id").collect()
+        ]
+        assert [r.doc_id for r in keep_known_languages(spark, documents, scratch).collect()] == kept
 
 
 # Made-up pages.
