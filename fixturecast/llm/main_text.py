@@ -8,6 +8,7 @@ to the article. The tree is trained on the small table of labelled blocks below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
@@ -167,37 +168,95 @@ _CONTAINERS = frozenset(
 )
 _MARKED = frozenset("nav footer aside form menu dialog button".split())
 _MARKED_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
-# Words in a class or id that mark an element as no part of the article.
+# Words in a class or id that mark an element as no part of the article, unless it holds most of it.
 _MARKED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
     r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widgets?|footer|masthead|comments?|commentlist|disqus|respond|replies|discussion"
     r"|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|pagination|pager|skip)(?:$|[\s_-])"
 )
+# Names of elements that are no part of the article, however long their text is.
+_APART_NAMES = re.compile(
+    r"(?:^|\s)(?:comments?|commentlist|disqus|respond|replies|discussion|footer|cookies?|consent|gdpr)"
+    r"(?:[_-](?:area|list|section|thread|notice|banner|bar|box|popup))?(?:$|\s)"
+)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
 
 
-def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
+def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+    """Whether an element is surely no part of the article, and else the word of its class or id
+    that says so, or an empty one."""
     if tag in _MARKED or (tag == "header" and not in_article):
-        return True
+        return True, ""
     if not attributes:
-        return False
+        return False, ""
     if _HIDDEN.search(attributes):
-        return True
+        return True, ""
+    word = ""
     for name, *values in _NAMES.findall(attributes):
         value = "".join(values).lower()
-        if value in _MARKED_ROLES if name.lower() == "role" else tag not in ("html", "body", "article", "main") and _MARKED_NAMES.search(value):
-            return True
-    return False
+        if name.lower() == "role":
+            if value in _MARKED_ROLES:
+                return True, ""
+        elif tag not in ("html", "body", "article", "main") and (found := _MARKED_NAMES.search(value)):
+            if _APART_NAMES.search(value):
+                return True, ""
+            word = word or next(x for x in value[: found.end()].split()[::-1] if _MARKED_NAMES.search(x))
+    return False, word
+
+
+@dataclass(frozen=True)
+class Named:
+    """An element whose class or id has a word that may mark it. ``around`` is the number of the next
+    such element around it, or -1; ``outer`` is false inside of another with the same word."""
+
+    word: str
+    around: int
+    outer: bool
+
+
+def _marked_by_name(named: list[Named], articles: list[int], blocks: list[tuple[int, int, int]]) -> list[bool]:
+    """For each of ``named`` whether it is marked, itself or by one around it; one more, false, is last.
+
+    Layout wrappers bear such words too, as in ``has-sidebar``. So a word does not count where the
+    elements with it hold most unlinked words of the page's article, or of a page without one.
+    ``articles`` has for each article the number of the one around it, or -1; ``blocks`` are
+    (unlinked words, number in ``named``, number in ``articles``).
+    """
+    own = [0] * (len(articles) + 1)
+    for words, _, article in blocks:
+        own[article] += words
+    most = max(own[:-1], default=0)
+    within = [most == 0] * len(own)
+    if most:  # the page's article is the first long one; others may be comments or teasers
+        first = next(n for n, words in enumerate(own) if 2 * words >= most)
+        for n, around in enumerate(articles):
+            within[n] = n == first or within[around]
+    held = [0] * (len(named) + 1)
+    for words, name, article in blocks:
+        held[name] += words * within[article]
+    for n in range(len(named) - 1, -1, -1):
+        held[named[n].around] += held[n]
+    of_word: Counter[str] = Counter()
+    for element, words in zip(named, held):
+        of_word[element.word] += words * element.outer
+    marked = [False] * len(held)
+    for n, element in enumerate(named):
+        marked[n] = marked[element.around] or 2 * of_word[element.word] <= held[-1]
+    return marked
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
     """The blocks of a page in order: (text, words, linked words, place, marked)."""
-    blocks: list[tuple[str, int, int, int, int]] = []
+    blocks: list[tuple[str, int, int, bool, int, int]] = []  # the last three as in open_
     parts: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # containers: tag, marked, inside an article
-    marked = article = any_article = False
+    open_: list[tuple[str, bool, int, int]] = []  # containers: tag, surely marked, numbers in named and articles
+    named: list[Named] = []
+    articles: list[int] = []
+    reached: list[tuple[bool, int]] = []  # for each article what marks the elements around it
+    open_words: Counter[str] = Counter()
+    marked, name, article = False, -1, -1
     in_link, at = 0, 0
 
     def close_block() -> None:
@@ -205,7 +264,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
             words = unescape("".join(parts)).split()
             if words:
                 n_linked = min(len(words), len(unescape("".join(linked)).split())) if linked else 0
-                blocks.append((" ".join(words), len(words), n_linked, 2 if article else 0, int(marked)))
+                blocks.append((" ".join(words), len(words), n_linked, marked, name, article))
             parts.clear()
             linked.clear()
 
@@ -230,18 +289,34 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
             if tag not in _CONTAINERS:
                 continue
             if not match["end"]:
-                article = article or tag in ("article", "main")
-                any_article = any_article or article and not marked
-                marked = marked or _is_marked(tag, match["attributes"], article)
-                open_.append((tag, marked, article))
-            elif any(tag == other for other, _, _ in open_):
+                if tag in ("article", "main"):
+                    articles.append(article)
+                    reached.append((marked, name))
+                    article = len(articles) - 1
+                sure, word = (True, "") if marked else _marks(tag, match["attributes"], article >= 0)
+                marked = sure
+                if word:
+                    named.append(Named(word, name, not open_words[word]))
+                    name = len(named) - 1
+                    open_words[word] += 1
+                open_.append((tag, marked, name, article))
+            elif any(tag == other for other, *_ in open_):
+                closed = name
                 while open_.pop()[0] != tag:
                     pass
-                _, marked, article = open_[-1] if open_ else ("", False, False)
+                _, marked, name, article = open_[-1] if open_ else ("", False, -1, -1)
+                while closed != name:
+                    open_words[named[closed].word] -= 1
+                    closed = named[closed].around
                 in_link = 0
     parts.append(html[at:])
     close_block()
-    return blocks if any_article else [(text, n, links, 1, mark) for text, n, links, _, mark in blocks]
+    by_name = _marked_by_name(named, articles, [(0 if sure else n - links, name, article) for _, n, links, sure, name, article in blocks])
+    any_article = any(not sure and not by_name[name] for sure, name in reached)
+    return [
+        (text, n, links, (2 if article >= 0 else 0) if any_article else 1, int(sure or by_name[name]))
+        for text, n, links, sure, name, article in blocks
+    ]
 
 
 def main_text(html: str) -> str:

@@ -123,6 +123,11 @@ LONG = "A sentence with some words that goes on for a while and then ends. " * 3
         (f"<script>var t='<p>no</p>'</script><div class='cookie-notice'>{LONG}</div><article><p>{LONG}</p></article>", LONG.strip()),
         (f"<div class=menu><a>A</a></div><h1>A headline</h1><p>{LONG}</p><div class=footer>{LONG}</div>", "A headline " + LONG.strip()),
         ("<article><p title='a > b'>x</p><!-- <p>y</p> --></article>", "x"),
+        (f"<div class='content has-sidebar'><article><p>{LONG}</p></article><div class=sidebar>{LONG}</div></div>", LONG.strip()),
+        (f"<article><div class='entry has-sidebar'><p>{LONG}</p><div class=related>More</div></div></article>", LONG.strip()),
+        (f"<div class='with-widgets'><p>{LONG}</p></div><div class=sidebar>Some more</div>", LONG.strip()),
+        ("<article>" + f"<div class='elementor-widget-container'><p>{LONG}</p></div>" * 3 + "</article>", " ".join([LONG.strip()] * 3)),
+        (f"<article><p>{LONG}</p></article><div id=comments>" + f"<article><p>{LONG * 3}</p></article>" * 3 + "</div>", LONG.strip()),
     ],
 )
 def test_main_text(html, text):
