@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.llm.byte_codec import decode_ids, encode_texts
+from fixturecast.llm.centroids import cluster_vectors
 from fixturecast.llm.exact_search import exact_top_k
 from fixturecast.llm.language import LanguageModel, fit_languages, identify_languages
 from fixturecast.llm.main_text import extract_main_text
+from fixturecast.llm.mixing import mix_sources, repeating_weights
 from fixturecast.llm.near_search import near_top_k
 from fixturecast.llm.packing import pack_texts
 from fixturecast.llm.quality import QualityModel, fit_quality, score_quality, statistics
+from fixturecast.llm.resampling import resample
 from fixturecast.llm.simhash import near_duplicates
 from fixturecast.llm.stored import stored
 from fixturecast.llm.token_counts import count_tokens
@@ -131,3 +134,21 @@ def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     found = near_top_k(vectors, vectors.where("vec_id % 20 = 0"), 20, id_column="vec_id", vector_column="embedding")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    documents = read_table(spark, folder, "documents")
+    mix = mix_sources(documents, repeating_weights(documents, (1, 2, 3)), most=3.0)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its place in a draw of 5 % by likeness."""
+    found = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=5, least_words=20)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40, after 5 rounds of moving the centroids."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"), k=40, rounds=5)
