@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.scoring import nano_sum, outlook_band
+from fixturecast.operators.keys import left_join
 from fixturecast.operators.running import TEAM_SEASON, latest_played
 from fixturecast.operators.standings import TIEBREAK_ORDER
 
@@ -38,11 +39,12 @@ def season_projection(running: DataFrame, expected: DataFrame) -> DataFrame:
 
     One row per team and season with a played match; projected ppg spreads
     the projected total over all rounds of the competition. ``running``
-    carries the competition calendar, which is kept on the output.
+    carries the competition calendar, which is kept on the output. The sides
+    without a team id share one row, which gets their remaining points too.
     """
     state = latest_played(running, TEAM_SEASON, ["cum_points", "cum_played", "current_season", "rounds"])
     rest = remaining_expectation(expected)
-    j = state.join(rest, TEAM_SEASON, "left")
+    j = left_join(state, rest, TEAM_SEASON)
 
     def zero(c: str, t: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0).cast(t))
@@ -74,23 +76,25 @@ def league_projection(current_projection: DataFrame, standings: DataFrame, canon
 
     Positions count only teams with a projection. Current position follows
     the league tie-breaks; projected position the projected points. A
-    negative delta means climbing.
+    negative delta means climbing. The row of sides without a team id is no
+    team: it has no positions and takes none from others.
     """
     s = standings.select(
         *TEAM_SEASON,
         *[F.col(c).alias(f"s_{c}") for c in TIEBREAK_ORDER],
     )
     names = canonical.select("competition", "team_id", "team_name")
-    j = current_projection.join(s, TEAM_SEASON, "left").join(names, ["competition", "team_id"], "left")
-    part = ["competition", "season"]
+    j = left_join(current_projection, s, TEAM_SEASON).join(names, ["competition", "team_id"], "left")
+    known = F.col("team_id").isNotNull()
+    part = ["competition", "season", known]
     cur = Window.partitionBy(*part).orderBy(*[F.col(f"s_{c}").desc() for c in TIEBREAK_ORDER], F.col("team_id"))
     proj = Window.partitionBy(*part).orderBy(F.col("projected_points").desc(), F.col("team_id"))
     stamp = F.current_timestamp() if updated_at is None else F.lit(updated_at).cast("timestamp")
     ranked = j.select(
         "competition", "season", "team_id", "team_name", "points",
-        F.rank().over(cur).cast("int").alias("current_position"),
+        F.when(known, F.rank().over(cur)).cast("int").alias("current_position"),
         "projected_points", "projected_ppg",
-        F.rank().over(proj).cast("int").alias("projected_position"),
+        F.when(known, F.rank().over(proj)).cast("int").alias("projected_position"),
         "outlook",
     )
     return ranked.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.scoring import FINISHED, POSTPONED
+from fixturecast.operators.keys import left_join
 from fixturecast.operators.running import TEAM_SEASON, latest_played
 from fixturecast.operators.teams import attach_names
 
@@ -29,10 +30,10 @@ def schedulable(df: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
 
 def _match_window() -> Window:
-    """All sides of one match. A side row without a match id gets a window of
-    its own team, so such rows never meet each other."""
+    """Both sides of one match as delivered, repeats included; NULL ids equal each other."""
+    home, team, opponent = F.col("is_home"), F.col("team_id"), F.col("opponent_id")
     return Window.partitionBy(
-        "competition", "match_id", F.when(F.col("match_id").isNull(), F.col("team_id"))
+        "competition", "match_id", F.when(home, team).otherwise(opponent), F.when(home, opponent).otherwise(team)
     )
 
 
@@ -41,19 +42,17 @@ def reconcile_outcomes(priced: DataFrame, canonical: DataFrame) -> DataFrame:
 
     Equal labels become D; D against L becomes W; D against W becomes L;
     otherwise the side keeps its own label. The other side is the row of the
-    same match whose team is this row's opponent; a missing other side keeps
-    the label. One output row per priced row.
+    same match with team and opponent swapped, also where an id is NULL. One
+    output row per priced row.
 
     A window over the sides of each match replaces a self-join: a match has
     two sides (a few more if delivered twice), so the window is tiny, and
     the pairing step reuses its partitioning.
     """
-    labels = F.collect_set(F.struct(F.col("team_id"), F.col("outcome"))).over(_match_window())
-    opponent = F.col("opponent_id")
-    theirs = F.when(
-        F.col("match_id").isNotNull(),
-        F.array_max(F.transform(F.filter(labels, lambda x: x["team_id"] == opponent), lambda x: x["outcome"])),
-    )
+    def label(home: F.Column) -> F.Column:
+        return F.max(F.when(home, F.col("outcome"))).over(_match_window())
+
+    theirs = F.when(F.col("is_home"), label(~F.col("is_home"))).otherwise(label(F.col("is_home")))
     mine = F.col("outcome")
     reconciled = (
         F.when(mine == theirs, F.lit("D"))
@@ -76,20 +75,16 @@ def reconciled_outcomes(reconciled: DataFrame) -> DataFrame:
 def paired_fixtures(reconciled: DataFrame) -> DataFrame:
     """One row per home side of a remaining match, beside the away side of the same match.
 
-    The away side is read from a window over the match's sides: the away row
-    whose opponent is this home team (the mirror of the same delivery), else
-    the greatest away row. A home row never fans out.
+    The away side is the same match's away row with the teams swapped, NULL
+    ids included. A home row never fans out.
     """
     away = F.struct(
-        F.col("opponent_id").alias("mirror_of"),
         F.col("category").alias("away_category"),
         F.col("reconciled_outcome").alias("away_outcome"),
         F.col("expected_points").alias("away_expected"),
         F.col("forecast_ppg").alias("away_rate"),
     )
-    aways = F.collect_set(F.when(~F.col("is_home") & F.col("match_id").isNotNull(), away)).over(_match_window())
-    team = F.col("team_id")
-    away_side = F.coalesce(F.array_max(F.filter(aways, lambda x: x["mirror_of"] == team)), F.array_max(aways))
+    away_side = F.max(F.when(~F.col("is_home"), away)).over(_match_window())
     return reconciled.select("*", away_side.alias("away_side")).where(F.col("is_home")).select(
         "competition", "season", "match_id",
         F.col("team_id").alias("home_team_id"),
@@ -126,7 +121,8 @@ def points_curve(current_running: DataFrame, current_priced: DataFrame, as_of: d
 
     The grid is team x round (a few dozen rows per team). Expected points are
     accumulated in integer nano-units so the curve does not depend on
-    partitioning. No value is carried forward over skipped rounds.
+    partitioning. No value is carried forward over skipped rounds. The sides
+    without a team id share one curve.
     """
     state = latest_played(current_running, TEAM_SEASON, ["matchday", "cum_points", "rounds"]).select(
         *TEAM_SEASON, F.col("matchday").alias("c"), F.col("cum_points").alias("p"),
@@ -146,7 +142,7 @@ def points_curve(current_running: DataFrame, current_priced: DataFrame, as_of: d
         .agg(F.sum(F.floor(F.col("expected_points") * 1e9 + 0.5).cast("bigint")).alias("exp_nano"))
     )
     keys = [*TEAM_SEASON, "round"]
-    j = grid.join(real, keys, "left").join(exp, keys, "left")
+    j = left_join(left_join(grid, real, keys), exp, keys)
     team = Window.partitionBy(*TEAM_SEASON)
     upto = team.orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = j.withColumn("cum_nano", F.sum(F.coalesce(F.col("exp_nano"), F.lit(0))).over(upto))

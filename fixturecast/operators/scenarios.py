@@ -3,7 +3,7 @@
 Each remaining fixture is drawn independently in every scenario from its
 (home, draw, away) probabilities; final points and wins are the current
 standings plus the drawn results, and every team is ranked within its table
-in every scenario. Draws are keyed on (seed, competition, match, copy,
+in every scenario. Draws are keyed on (seed, competition, match, teams,
 scenario), so they do not depend on partitioning.
 
 Layout: a table's scenarios are cut into blocks sized so that one block
@@ -48,8 +48,9 @@ def outcome_probabilities(paired: DataFrame, standings: DataFrame) -> DataFrame:
     """Eligible remaining matches with (home, draw, away) probabilities.
 
     A match is eligible when both teams have a standings row of its season.
-    One row per paired row: a match delivered twice is two fixtures, told
-    apart by ``copy`` (0, 1, ...) so that each gets its own draw.
+    One row per match, however often it was delivered; of copies that name
+    different teams, the one with the least home, then away, team stands for
+    the match. Without a match id, copies are told by their two teams.
     """
     teams = standings.where(F.col("team_id").isNotNull()).select(*TABLE, "team_id").distinct()
     home_ok = teams.withColumnRenamed("team_id", "home_team_id")
@@ -58,13 +59,21 @@ def outcome_probabilities(paired: DataFrame, standings: DataFrame) -> DataFrame:
         paired.join(home_ok, [*TABLE, "home_team_id"], "left_semi")
         .join(away_ok, [*TABLE, "away_team_id"], "left_semi")
     )
-    p_home, p_draw, p_away = label_probabilities(F.col("home_outcome"), F.col("away_outcome"))
-    priced = eligible.select(
-        *TABLE, "match_id", "home_team_id", "away_team_id",
+    unnamed = F.when(F.col("match_id").isNull(), F.struct("home_team_id", "away_team_id"))
+    matches = eligible.groupBy(*TABLE, "match_id", unnamed.alias("teams")).agg(
+        F.min(F.struct("home_team_id", "away_team_id", "home_outcome", "away_outcome")).alias("m")
+    )
+    p_home, p_draw, p_away = label_probabilities(F.col("m.home_outcome"), F.col("m.away_outcome"))
+    return matches.select(
+        *TABLE, "match_id", "m.home_team_id", "m.away_team_id",
         p_home.alias("p_home"), p_draw.alias("p_draw"), p_away.alias("p_away"),
     )
-    w = Window.partitionBy("competition", "match_id").orderBy("home_team_id", "away_team_id", "p_home", "p_draw")
-    return priced.withColumn("copy", (F.row_number().over(w) - 1).cast("int"))
+
+
+def match_key(params: ScenarioParams, *more: str) -> F.Column:
+    """The part of a fixture's draws that all scenarios share."""
+    coords = ["competition", "match_id", "home_team_id", "away_team_id", *more]
+    return draw_key(params.seed, *map(F.col, coords), method=params.hash_method)
 
 
 def base_table(standings: DataFrame) -> DataFrame:
@@ -86,10 +95,7 @@ def _side_rows(fixtures: DataFrame, base: DataFrame, groups: list[str], params:
     teams with no fixture left still appear in every scenario. Every remaining fixture gives two side rows that share a key,
     hence the same draw in every scenario.
     """
-    coords = [F.col("competition"), F.col("match_id"), F.col("copy")]
-    if universe is not None:
-        coords.append(F.col(universe))
-    key = draw_key(params.seed, *coords, method=params.hash_method)
+    key = match_key(params, *([universe] if universe else []))
     cum = F.col("p_home") + F.col("p_draw")
 
     def side(team: str, home: bool) -> F.Column:
@@ -134,6 +140,22 @@ def _blocks(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataF
     )
 
 
+def scenario_runs(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataFrame:
+    """Each row once per ``run`` of LANES scenarios, partitioned by table and ``block`` of runs."""
+    # An explicit partition count: the copied rows are few, and letting the
+    # adaptive planner coalesce them would pack all the draws into one task.
+    n_parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    per_block = rows.join(_blocks(rows, groups, params), groups).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    )
+    # One row draws LANES scenarios side by side, which leaves far fewer rows to group.
+    lanes = F.col("per_block") / LANES
+    return per_block.repartition(n_parts, *groups, "block").select(
+        *rows.columns, "block",
+        F.explode(F.sequence((F.col("block") * lanes).cast("int"), ((F.col("block") + 1) * lanes).cast("int") - 1)).alias("run"),
+    )
+
+
 def simulate_positions(
     fixtures: DataFrame,
     base: DataFrame,
@@ -143,13 +165,13 @@ def simulate_positions(
 ) -> DataFrame:
     """Final points, wins and position of every team in every scenario.
 
-    ``fixtures``: ``groups`` + match_id, copy, home/away team ids and p_home, p_draw.
+    ``fixtures``: ``groups`` + match_id, home/away team ids and p_home, p_draw.
     ``base``: ``groups`` + team_id, points, wins, goal_diff, goals_for.
     ``universe`` names an extra key column in ``groups`` (such as a what-if
     scenario id) that is mixed into the draws. Returns ``groups`` +
     scenario, team_id, points, wins, goal_diff, goals_for, position.
 
-    Both sides of a fixture hash the same (seed, competition, match, copy,
+    Both sides of a fixture hash the same (seed, competition, match, teams,
     scenario), so each side draws the shared result on its own and the two
     never have to meet. Side rows are copied once per block of scenarios and
     hash-partitioned by (table, block); the scenarios are generated inside
@@ -158,24 +180,7 @@ def simulate_positions(
     shuffled again. A big table simply gets more blocks.
     """
     n = params.n_scenarios
-    rows = _side_rows(fixtures, base, groups, params, universe)
-    blocks = _blocks(rows, groups, params)
-    # An explicit partition count: the copied rows are few, and letting the
-    # adaptive planner coalesce them would pack all the draws into one task.
-    n_parts = max(int(fixtures.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-    per_block = rows.join(blocks, groups).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    )
-    spread = per_block.repartition(n_parts, *groups, "block")
-
-    # One row draws LANES scenarios side by side, which leaves far fewer rows to group.
-    lanes = F.col("per_block") / LANES
-    runs = spread.select(
-        *groups, "block", "team_id", "is_base", "key", "is_home", "p_home", "p_home_or_draw",
-        "points", "wins", "goal_diff", "goals_for", "tie",
-        F.explode(F.sequence((F.col("block") * lanes).cast("int"), ((F.col("block") + 1) * lanes).cast("int") - 1)).alias("run"),
-    )
+    runs = scenario_runs(_side_rows(fixtures, base, groups, params, universe), groups, params)
     # Points and wins travel in one number: a win is worth 3 * UNIT + 1, a draw UNIT.
     start = F.col("points") * UNIT + F.col("wins")
 
@@ -214,11 +219,10 @@ def sample_outcomes(fixtures: DataFrame, params: ScenarioParams) -> DataFrame:
     and the draws do not depend on partitioning.
     """
     scen = fixtures.select(
-        "competition", "match_id", "copy", "p_home", "p_draw",
+        "competition", "match_id", "p_home", "p_draw", match_key(params).alias("key"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(params.n_scenarios - 1).cast("bigint"))).alias("scenario"),
     )
-    key = draw_key(params.seed, F.col("competition"), F.col("match_id"), F.col("copy"), method=params.hash_method)
-    u = uniform(key, F.col("scenario"), method=params.hash_method)
+    u = uniform(F.col("key"), F.col("scenario"), method=params.hash_method)
     code = _draw_code(u, F.col("p_home"), F.col("p_home") + F.col("p_draw"))
     return scen.select(
         "scenario", "competition", "match_id",

@@ -19,34 +19,78 @@ def test_two_sides_per_match(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_reconciled_pairs_are_consistent(spark, data_dir, folder):
-    # A side with an unknown team id finds no opponent row and keeps its own
-    # label, so the pairing rule holds where both ids are known.
-    paired = q.paired_fixtures(spark, f"{data_dir}/{folder}").where(
-        F.col("away_outcome").isNotNull() & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-    )
-    pairs = {(r.home_outcome, r.away_outcome) for r in paired.select("home_outcome", "away_outcome").collect()}
-    assert pairs <= {("W", "L"), ("L", "W"), ("D", "D")}
+def test_both_sides_of_a_match_agree(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    paired = q.paired_fixtures(spark, root).collect()
+    assert {(r.home_outcome, r.away_outcome) for r in paired} <= {("W", "L"), ("L", "W"), ("D", "D")}
+    # Each home row finds the away row with the teams swapped, also where an id is NULL.
+    sides = {}
+    for r in q.reconciled_outcomes(spark, root).collect():
+        sides.setdefault((r.competition, r.match_id, r.team_id, r.opponent_id, r.is_home), []).append(r)
+    assert len(paired) == sum(len(rows) for key, rows in sides.items() if key[4])
+    for r in paired:
+        away = sides[r.competition, r.match_id, r.away_team_id, r.home_team_id, False][0]
+        assert (r.away_outcome, r.away_expected) == (away.reconciled_outcome, away.expected_points)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_league_projection_positions_are_permutations(spark, data_dir, folder):
-    lp = q.league_projection(spark, f"{data_dir}/{folder}")
-    per_table = lp.groupBy("competition", "season").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("current_position").alias("dc"), F.max("current_position").alias("mc"),
-        F.countDistinct("projected_position").alias("dp"), F.max("projected_position").alias("mp"),
-    ).collect()
-    for r in per_table:
-        assert r.n == r.dc == r.mc == r.dp == r.mp
+def test_projected_positions_count_the_teams(spark, data_dir, folder):
+    tables = {}
+    for r in q.league_projection(spark, f"{data_dir}/{folder}").collect():
+        tables.setdefault((r.competition, r.season), []).append(r)
+    for rows in tables.values():
+        teams = [r for r in rows if r.team_id is not None]
+        assert sorted(r.current_position for r in teams) == sorted(r.projected_position for r in teams) == list(range(1, len(teams) + 1))
+        best = sorted(teams, key=lambda r: (-r.projected_points, r.team_id))
+        assert [r.projected_position for r in best] == list(range(1, len(teams) + 1))
+        others = [r for r in rows if r.team_id is None]
+        assert all(r.current_position is r.projected_position is r.position_delta is None for r in others)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_each_remaining_match_is_one_fixture(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    teams = {(r.competition, r.team_id) for r in q.standings(spark, root).collect() if r.team_id is not None}
+    wanted = {}
+    for r in q.paired_fixtures(spark, root).collect():
+        if (r.competition, r.home_team_id) in teams and (r.competition, r.away_team_id) in teams:
+            ids = (r.home_team_id, r.away_team_id)
+            key = (r.competition, r.match_id) if r.match_id is not None else (r.competition, None, ids)
+            wanted[key] = min(wanted.get(key, ids), ids)
+    found = q.outcome_probabilities(spark, root).collect()
+    assert sorted((r.competition, r.home_team_id, r.away_team_id) for r in found) == sorted((k[0], *ids) for k, ids in wanted.items())
+    assert all(abs(r.p_home + r.p_draw + r.p_away - 1) < 1e-12 for r in found)
+    drawn = q.sampled_outcomes(spark, root).where("scenario = 0 and match_id is not null")
+    assert drawn.count() == drawn.select("competition", "match_id").distinct().count()
+
+
+def test_a_match_delivered_twice_is_one_fixture(spark):
+    # Made-up pairs: two copies of one match, one of them naming other teams, and two matches without an id.
+    rows = [(1, 7, 8, "W", "L"), (1, 7, 8, "W", "L"), (1, 9, 6, "D", "D"), (None, 7, 8, "L", "W"), (None, 7, 8, "L", "W"), (None, 8, 9, "D", "D"), (2, 7, 5, "D", "D")]
+    paired = spark.createDataFrame([("X", 2026, *r) for r in rows], "competition string, season long, match_id long, home_team_id long, away_team_id long, home_outcome string, away_outcome string")
+    standings = spark.createDataFrame([("X", 2026, t) for t in (6, 7, 8, 9)], "competition string, season long, team_id long")
+    found = scenarios.outcome_probabilities(paired, standings).collect()
+    assert sorted((r.match_id or 0, r.home_team_id, r.away_team_id, r.p_home) for r in found) == [(0, 7, 8, 0.17), (0, 8, 9, 0.30), (1, 7, 8, 0.60)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_projection_adds_what_remains(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    left = {tuple(r)[:3]: r for r in q.remaining_expectation(spark, root).collect()}
+    rows = q.season_projection(spark, root).collect()
+    assert any(r.team_id is None for r in rows) or folder != "odd"
+    for r in rows:  # the sides without a team id share one row, with what remains for them
+        rest = left.get((r.competition, r.season, r.team_id))
+        assert r.fixtures_left == (rest.fixtures_left if rest else 0)
+        assert abs(r.projected_points - r.points - (rest.sum_expected if rest else 0)) < 1e-9
 
 
 def _small_league(spark):
-    # A made-up four-team table: two fixtures left, one team idle.
+    # A made-up four-team table: three fixtures left, one team idle.
     fixtures = spark.createDataFrame(
-        [("X", 2026, 1, 0, 1, 2, 0.60, 0.23, 0.17), ("X", 2026, 2, 0, 3, 1, 0.30, 0.40, 0.30),
-         ("X", 2026, 2, 1, 3, 1, 0.30, 0.40, 0.30)],
-        "competition string, season long, match_id long, copy int, home_team_id long, away_team_id long, "
+        [("X", 2026, 1, 1, 2, 0.60, 0.23, 0.17), ("X", 2026, 2, 3, 1, 0.30, 0.40, 0.30),
+         ("X", 2026, 3, 1, 3, 0.30, 0.40, 0.30)],
+        "competition string, season long, match_id long, home_team_id long, away_team_id long, "
         "p_home double, p_draw double, p_away double")
     base = spark.createDataFrame(
         [("X", 2026, 1, 10, 3, 5, 12), ("X", 2026, 2, 10, 3, 5, 12), ("X", 2026, 3, 9, 2, 1, 8),
@@ -123,21 +167,6 @@ def test_every_team_has_a_position_in_every_scenario(spark, per_task):
     assert summary.agg(F.sum("scenarios")).first()[0] == 700 * 4
 
 
-def test_a_pick_of_a_match_delivered_twice_counts_once(spark):
-    from fixturecast.operators.whatif import what_if_odds, what_if_table
-
-    fixtures, standings = _small_league(spark)
-    first = fixtures.where("match_id = 1")
-    twice = first.unionByName(first.withColumn("copy", F.lit(1)))
-    home = first.first().home_team_id
-    picks = spark.createDataFrame([(1, "X", 1, "home")], "scenario_id long, competition string, match_id long, pick string")
-    picks = picks.withColumn("picked_at", F.to_timestamp(F.lit("2026-07-01 10:00:00")))  # made up for the test
-    before = standings.where(F.col("team_id") == home).first().points
-    table = what_if_table(picks, twice, standings).where(F.col("team_id") == home).first()
-    odds = what_if_odds(picks, twice, standings, ScenarioParams(n_scenarios=20)).where(F.col("team_id") == home).first()
-    assert table.points == before + 3 and odds.avg_final_points == before + 3
-
-
 def test_mean_final_points_within_four_standard_errors(spark, data_dir):
     import math
 
