@@ -11,6 +11,7 @@ tables as they run, live in ``fixturecast.plans.stages`` and
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
 from fixturecast.operators import backtest, changes
-from fixturecast.plans import stages
+from fixturecast.plans import refresh, stages
 from fixturecast.session import store_root
 from fixturecast.streaming import live_standings as live
 from fixturecast.streaming import match_state
 from fixturecast.plans.league import League
 from fixturecast.sources import feeds
-from fixturecast.sources.store import read_stored, replace_table
+from fixturecast.sources.store import exists, read_stored, replace_table
 
 # The day fixtures are judged schedulable from: the day of the last landing.
 AS_OF = dt.date(2026, 7, 5)
@@ -67,24 +68,24 @@ def league(spark: SparkSession, root: str, **kwargs) -> League:
     return hit[2]
 
 
-def _stored(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, root: str, name: str, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
     """Writes a report as the new version of a stored table and returns the table."""
     store = store_root(spark, None, root)
-    replace_table(rows, store, name, partition_by=[])
-    return read_stored(spark, store, name, rows.columns)
+    written = replace_table(rows, store, name, skip_empty=skip_empty, partition_by=[])
+    return read_stored(spark, store, name, rows.columns) if written or exists(spark, store, name) else rows
 
 
 # -- raw feeds ----------------------------------------------------------------
 
 
 def ingest_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Types the landed matches and stores them as the raw matches table."""
-    return _stored(spark, root, "matches", feeds.typed_matches(feeds.read_table(spark, root, "match_feed")))
+    """Types the landed matches and stores them as the raw matches table; an empty feed keeps the last one."""
+    return _stored(spark, root, "matches", feeds.typed_matches(feeds.read_table(spark, root, "match_feed")), skip_empty=True)
 
 
 def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
-    """Types the landed teams and stores them as the raw teams table."""
-    return _stored(spark, root, "teams", feeds.typed_teams(feeds.read_table(spark, root, "team_feed")))
+    """Types the landed teams and stores them as the raw teams table; an empty feed keeps the last one."""
+    return _stored(spark, root, "teams", feeds.typed_teams(feeds.read_table(spark, root, "team_feed")), skip_empty=True)
 
 
 def quarantine_match_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -363,6 +364,14 @@ def league_refresh(spark: SparkSession, root: str) -> DataFrame:
     return stages.league_refresh(spark, root)
 
 
+def incremental_refresh(spark: SparkSession, root: str, previous: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Brings tables stored at ``previous`` up to the newest landings: matches and changed rows per season.
+
+    Works in a store of its own; ``fixturecast.plans.refresh.incremental_refresh`` keeps a lasting one up to date.
+    """
+    return refresh.refresh_since(spark, root, f"{store_root(spark, inputs=root)}/refresh-{uuid.uuid4().hex}", previous)
+
+
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the views over the stored tables; returns each view's name and row count."""
     stages.ingest(spark, root)
@@ -376,8 +385,7 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Merges every landed snapshot not yet merged into the stored match state."""
-    table = f"{store_root(spark, inputs=root)}/match_state_by_competition"
-    return match_state.upsert_snapshots(spark, feeds.read_table(spark, root, "match_feed"), table)
+    return match_state.upsert_snapshots(spark, feeds.read_table(spark, root, "match_feed"), store_root(spark, inputs=root))
 
 
 def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
@@ -390,10 +398,10 @@ def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
 
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed and keeps the stored current-season standings up to date."""
-    base = f"{store_root(spark, inputs=root)}/live_standings_versions"
+    base = f"{store_root(spark, inputs=root)}/live_standings_stream"
     competitions = feeds.read_table(spark, root, "competitions")
     query = live.run_live_standings(
-        spark, root, competitions, f"{base}/state", f"{base}/standings", f"{base}/checkpoint"
+        spark, root, competitions, f"{base}/changes", f"{base}/tables", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return live.read_standings(spark, f"{base}/standings")
+    return live.read_standings(spark, f"{base}/tables")

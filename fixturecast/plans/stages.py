@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixturecast.config import ForecastParams, ScenarioParams
 from fixturecast.operators import scenarios
@@ -18,9 +19,10 @@ from fixturecast.operators.seasons import with_calendar
 from fixturecast.plans.league import League
 from fixturecast.session import store_root
 from fixturecast.sources import feeds
-from fixturecast.sources.store import exists, read_stored, replace_table
+from fixturecast.sources.store import exists, newest_run, read_log, read_stored, replace_table
 
 AS_OF = dt.date(2026, 7, 5)
+RAW = ("matches", "teams")
 ODDS = ScenarioParams(n_scenarios=10_000, seed=42)
 
 # Transform steps in dependency order: stored table name -> League attribute.
@@ -36,6 +38,13 @@ TRANSFORM_STEPS = {
     "season_projection": "season_projection",
 }
 
+CURATED_TABLES = (
+    "current_matches", "history_matches", "current_results", "history_results", "canonical_teams", "standings", "venue_standings",
+)
+ODDS_TABLES = ("position_distribution", "peak_position", "zone_odds")
+# Tables worked out from the raw ones.
+DEPENDENT = (*CURATED_TABLES, *TRANSFORM_STEPS, *ODDS_TABLES)
+
 # Reports published as views, each under its own name.
 VIEWS = (
     "team_directory", "team_form", "team_trend", "team_timeline", "played_progress", "over_under", "league_average",
@@ -51,45 +60,62 @@ def _inputs(spark: SparkSession, root: str) -> dict:
     }
 
 
-def stored_league(spark: SparkSession, root: str, store: str, persist: bool = True, **kwargs) -> League:
-    """A lineage over the stored raw tables plus the hand-kept tables in ``root``."""
+def raw_run(spark: SparkSession, store: str) -> int | None:
+    """The last write of the raw tables; whatever was made from an earlier one may be out of date."""
+    return max((run for t in RAW if (run := newest_run(spark, store, t)) is not None), default=None)
+
+
+def is_current(spark: SparkSession, store: str, name: str) -> bool:
+    """Whether the stored table was made from the raw tables as they are now."""
+    log = read_log(spark, store, name)
+    return log is not None and log.agg(F.max("made_from")).first()[0] == raw_run(spark, store)
+
+
+def stored_league(spark: SparkSession, root: str, store: str, persist: bool = True, only: DataFrame | None = None, **kwargs) -> League:
+    """A lineage over the stored raw tables plus the hand-kept tables in ``root``.
+
+    ``only`` (rows of competition) limits it to some competitions.
+    """
     kwargs.setdefault("as_of", AS_OF)
     extra = _inputs(spark, root)
     matches = read_stored(spark, store, "matches", feeds.MATCH_COLUMNS)
     team_rows = read_stored(spark, store, "teams", feeds.TEAM_COLUMNS)
+    if only is not None:
+        matches, team_rows = (df.join(only, "competition", "left_semi") for df in (matches, team_rows))
     return League(
         match_feed=None, team_feed=None, matches=matches, team_rows=team_rows,
         persist=persist, **extra, **kwargs,
     )
 
 
-def ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def ingest(spark: SparkSession, root: str, store: str | None = None, until: dt.datetime | None = None) -> DataFrame:
     """Raw stage: typed matches and newest team rows from the landed feeds.
 
-    An empty feed keeps the previous table.
+    An empty feed keeps the previous table. ``until`` leaves later landings out.
+    The landings taken in are stored beside the tables.
     """
     store = store_root(spark, store, root)
-    replace_table(feeds.typed_matches(feeds.read_table(spark, root, "match_feed")), store, "matches", skip_empty=True)
-    replace_table(feeds.typed_teams(feeds.read_table(spark, root, "team_feed")), store, "teams", skip_empty=True)
+    match_feed, team_feed = (feeds.landed_until(feeds.read_table(spark, root, name), until) for name in ("match_feed", "team_feed"))
+    # Listed first: what lands during this run is left to the next refresh.
+    replace_table(feeds.landings(match_feed, team_feed), store, "landings_read", partition_by=[])
+    replace_table(feeds.typed_matches(match_feed), store, "matches", skip_empty=True)
+    replace_table(feeds.typed_teams(team_feed), store, "teams", skip_empty=True)
+    replace_table(read_stored(spark, store, "landings_read"), store, "landings", partition_by=[])
     return read_stored(spark, store, "matches", feeds.MATCH_COLUMNS)
 
 
-def curated(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Curated stage: season splits, scored sides, team dimension and both standings tables."""
+def curated(spark: SparkSession, root: str, store: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Curated stage: season splits, scored sides, team dimension and both standings tables.
+
+    With ``only`` (rows of competition), just their rows are replaced; so in the stages below.
+    """
     store = store_root(spark, store, root)
-    lg = stored_league(spark, root, store)
-    for name, df in (
-        ("current_matches", lg.current_matches),
-        ("history_matches", lg.history_matches),
-        ("current_results", lg.current_results.drop("rounds")),
-        ("history_results", lg.history_results),
-        ("canonical_teams", lg.canonical_teams),
-        ("standings", lg.standings),
-        ("venue_standings", lg.venue_standings),
-    ):
-        replace_table(df, store, name)
+    run = raw_run(spark, store)
+    lg = stored_league(spark, root, store, only=only)
+    for name in CURATED_TABLES:
+        replace_table(getattr(lg, name).drop("rounds"), store, name, parts=only, made_from=run)
     lg.release()
-    return read_stored(spark, store, "standings", lg.standings.columns)
+    return read_stored(spark, store, "standings")
 
 
 def transform(
@@ -98,12 +124,13 @@ def transform(
     store: str | None = None,
     params: ForecastParams = ForecastParams(),
     steps: list[str] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Transform stage: running metrics to season projections, stored in dependency order.
 
     ``params`` is validated and normalised on construction, before any work.
     ``steps`` picks a subset of ``TRANSFORM_STEPS``; a step left out is not
-    written, and later steps read its stored table if there is one. Each
+    written, and later steps read its stored table if it is up to date. Each
     written table replaces its lineage step, so later steps start from files.
     """
     store = store_root(spark, store, root)
@@ -111,47 +138,55 @@ def transform(
     unknown = set(chosen) - set(TRANSFORM_STEPS)
     if unknown:
         raise ValueError(f"unknown transform steps {sorted(unknown)}")
-    lg = stored_league(spark, root, store, forecast=params)
+    run = raw_run(spark, store)
+    lg = stored_league(spark, root, store, forecast=params, only=only)
     for name, attr in TRANSFORM_STEPS.items():
-        df = getattr(lg, attr)
         if name in chosen:
-            replace_table(df, store, name)
-        elif not _has(spark, store, name):
+            replace_table(getattr(lg, attr), store, name, parts=only, made_from=run)
+        elif not is_current(spark, store, name):
             continue
-        stored = read_stored(spark, store, name, df.columns)
-        lg.use(attr, stored)
-        if name == "running_metrics":
-            lg.use("running_wide", with_calendar(stored, lg.competitions))
+        _use_stored(lg, store, name, only)
     lg.release()
-    return read_stored(spark, store, "season_projection", lg.season_projection.columns)
+    return read_stored(spark, store, "season_projection") if exists(spark, store, "season_projection") else lg.season_projection
+
+
+def _use_stored(lg: League, store: str, name: str, only: DataFrame | None = None) -> None:
+    """Lets the later steps of a lineage start from a stored transform table."""
+    stored = read_stored(lg.competitions.sparkSession, store, name)
+    if only is not None:
+        stored = stored.join(only, "competition", "left_semi")
+    lg.use(TRANSFORM_STEPS[name], stored)
+    if name == "running_metrics":
+        lg.use("running_wide", with_calendar(stored, lg.competitions))
 
 
 def finishing_odds(
-    spark: SparkSession, root: str, store: str | None = None, params: ScenarioParams = ODDS
+    spark: SparkSession, root: str, store: str | None = None, params: ScenarioParams | None = None, only: DataFrame | None = None
 ) -> DataFrame:
     """Odds stage: simulate the rest of every current season; store odds, distribution and peaks."""
+    params = params or ODDS
     store = store_root(spark, store, root)
-    lg = stored_league(spark, root, store)
-    if _has(spark, store, "running_metrics"):
-        lg.use("running_wide", with_calendar(read_stored(spark, store, "running_metrics"), lg.competitions))
-    replace_table(lg.position_distribution(params), store, "position_distribution")
-    distribution = read_stored(spark, store, "position_distribution", lg.position_distribution(params).columns)
-    replace_table(scenarios.peak_position(distribution), store, "peak_position")
-    replace_table(lg.zone_odds(params), store, "zone_odds")
+    run = raw_run(spark, store)
+    lg = stored_league(spark, root, store, only=only)
+    if is_current(spark, store, "running_metrics"):
+        _use_stored(lg, store, "running_metrics", only)
+    distribution = lg.position_distribution(params)
+    for name, df in zip(ODDS_TABLES, (distribution, scenarios.peak_position(distribution), lg.zone_odds(params))):
+        replace_table(df, store, name, parts=only, made_from=run)
     lg.release()
-    return read_stored(spark, store, "zone_odds", lg.zone_odds(params).columns)
+    return read_stored(spark, store, "zone_odds")
 
 
 def publish_views(spark: SparkSession, root: str, store: str | None = None) -> list[str]:
     """Registers the analytical views by name over the stored tables; returns their names."""
     store = store_root(spark, store, root)
     lg = stored_league(spark, root, store, persist=False)
-    if _has(spark, store, "running_metrics"):
-        lg.use("running_wide", with_calendar(read_stored(spark, store, "running_metrics"), lg.competitions))
+    if is_current(spark, store, "running_metrics"):
+        _use_stored(lg, store, "running_metrics")
     for name in VIEWS:
         getattr(lg, name).createOrReplaceTempView(name)
-    # Without stored odds the views simulate them when they are read.
-    odds = read_stored(spark, store, "zone_odds") if _has(spark, store, "zone_odds") else lg.zone_odds(ODDS)
+    # Without current odds the views simulate them when they are read.
+    odds = read_stored(spark, store, "zone_odds") if is_current(spark, store, "zone_odds") else lg.zone_odds(ODDS)
     summary = scenarios.outlook_summary(odds, lg.standings, lg.league_projection)
     summary.createOrReplaceTempView(ODDS_VIEWS[0])
     scenarios.table_neighbours(summary).createOrReplaceTempView(ODDS_VIEWS[1])
@@ -162,15 +197,18 @@ STAGES = ("ingest", "curated", "transform", "finishing_odds", "views")
 
 
 def league_refresh(
-    spark: SparkSession, root: str, store: str | None = None, stages: tuple[str, ...] = STAGES
+    spark: SparkSession, root: str, store: str | None = None, stages: tuple[str, ...] = STAGES, until: dt.datetime | None = None
 ) -> DataFrame:
-    """Runs the chosen stages in dependency order; returns the projected league table view."""
+    """Runs the chosen stages in dependency order; returns the projected league table view.
+
+    ``until`` leaves later landings out.
+    """
     store = store_root(spark, store, root)
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}")
     if "ingest" in stages:
-        ingest(spark, root, store)
+        ingest(spark, root, store, until)
     if "curated" in stages:
         curated(spark, root, store)
     if "transform" in stages:
@@ -179,7 +217,3 @@ def league_refresh(
         finishing_odds(spark, root, store)
     publish_views(spark, root, store)
     return spark.table("league_projection")
-
-
-def _has(spark: SparkSession, store: str, name: str) -> bool:
-    return exists(spark, store, name)

@@ -92,6 +92,16 @@ def file_latest_landing(feed: DataFrame) -> DataFrame:
     return feed.groupBy("source_file").agg(F.max("fetched_at").alias("fetched_at"))
 
 
+def landings(match_feed: DataFrame, team_feed: DataFrame) -> DataFrame:
+    """One row for each landing of a file: (kind, source_file, fetched_at, competition, season)."""
+    columns = ["source_file", "fetched_at", "competition", F.col("season").cast("bigint").alias("season")]
+    matches, teams = (
+        feed.select(F.lit(kind).alias("kind"), *columns).distinct()
+        for kind, feed in (("matches", match_feed), ("teams", team_feed))
+    )
+    return matches.unionByName(teams)
+
+
 def latest_snapshots(feed: DataFrame) -> DataFrame:
     """Rows of each file's newest landing; older snapshots are dropped.
 
@@ -103,10 +113,14 @@ def latest_snapshots(feed: DataFrame) -> DataFrame:
     return feed.join(file_latest_landing(feed), ["source_file", "fetched_at"], "left_semi")
 
 
+def landed_until(feed: DataFrame, cutoff) -> DataFrame:
+    """Rows landed at or before ``cutoff``, or all rows if it is None."""
+    return feed if cutoff is None else feed.where(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp"))
+
+
 def snapshots_until(feed: DataFrame, cutoff) -> DataFrame:
     """Rows of each file's newest landing at or before ``cutoff``."""
-    kept = feed.where(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp"))
-    return latest_snapshots(kept)
+    return latest_snapshots(landed_until(feed, cutoff))
 
 
 def typed_match_columns() -> list:

@@ -3,21 +3,19 @@
 Standings are computed from the per-match state (see ``match_state``), never
 from raw feed rows, so a repeated delivery or an older snapshot cannot count
 twice and a later score correction replaces the earlier result. After each
-micro-batch only the competitions it touched are recomputed and written to
-a new version folder; readers take each competition from the newest
-committed version that holds it, so nothing is overwritten.
+micro-batch its changes are folded into a stored state, and only the
+competitions it touched are read there, recomputed and replaced.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fixturecast.operators import sides, standings
 from fixturecast.operators.seasons import with_calendar
 from fixturecast.sources import feeds
-from fixturecast.streaming.match_state import read_current, read_state, run_state_stream
+from fixturecast.sources.store import read_stored, replace_table
+from fixturecast.streaming.match_state import merge_state, run_state_stream
 
 STANDINGS_COLUMNS = [
     "competition", "season", "team_id", "fixtures", "played", "points", "wins", "draws", "losses",
@@ -31,13 +29,13 @@ def standings_from_state(state: DataFrame, competitions: DataFrame) -> DataFrame
     return standings.standings(sides.team_results(matches, "current")).select(*STANDINGS_COLUMNS)
 
 
-def refresh_standings(spark: SparkSession, state_table: str, competitions: DataFrame, standings_table: str):
+def refresh_standings(spark: SparkSession, competitions: DataFrame, store: str):
     """foreachBatch hook: recompute and replace the standings of the competitions a batch touched."""
     def hook(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("competition").distinct()
-        state = read_state(spark, state_table).join(touched, "competition", "left_semi")
-        folder = f"{standings_table.rstrip('/')}/v={batch_id}-{uuid.uuid4().hex[:8]}"
-        standings_from_state(state, competitions).write.mode("errorifexists").partitionBy("competition").parquet(folder)
+        touched = merge_state(spark, store, "live_state", batch)
+        state = read_stored(spark, store, "live_state").join(touched, "competition", "left_semi")
+        rows = standings_from_state(state, competitions)
+        replace_table(rows, store, "live_standings", partition_by=["competition"], parts=touched)
 
     return hook
 
@@ -46,19 +44,16 @@ def run_live_standings(
     spark: SparkSession,
     feed_dir: str,
     competitions: DataFrame,
-    state_table: str,
-    standings_table: str,
+    changes_table: str,
+    store: str,
     checkpoint: str,
     available_now: bool = True,
 ):
     """Starts the match-state stream with the standings refresh after every micro-batch."""
-    hook = refresh_standings(spark, state_table, competitions, standings_table)
-    return run_state_stream(spark, feed_dir, state_table, checkpoint, on_batch=hook, available_now=available_now)
+    hook = refresh_standings(spark, competitions, store)
+    return run_state_stream(spark, feed_dir, changes_table, checkpoint, on_batch=hook, available_now=available_now)
 
 
-def read_standings(spark: SparkSession, standings_table: str) -> DataFrame:
-    """Each competition's standings from the newest committed version that holds it."""
-    current = read_current(spark, standings_table, columns=STANDINGS_COLUMNS)
-    if current is None:
-        raise FileNotFoundError(f"no committed standings in {standings_table}")
-    return current
+def read_standings(spark: SparkSession, store: str) -> DataFrame:
+    """Each competition's standings as of the last micro-batch that touched it."""
+    return read_stored(spark, store, "live_standings", STANDINGS_COLUMNS)

@@ -2,12 +2,11 @@
 
 Two ways to keep the same table:
 
-* ``upsert_snapshots`` applies landed snapshots as batch merges. Each merge
-  writes the competitions it touched to a new numbered version folder that
-  also names its landing time; a version counts once Spark has committed it
-  (its ``_SUCCESS`` marker), so the committed versions are the record of
-  merged snapshots. A stopped run resumes with those still missing, and a
-  snapshot that arrives after newer ones is merged like any other.
+* ``upsert_snapshots`` merges all landings not yet merged in one batch: the
+  competitions they touch are folded and replaced in the stored table, and
+  the merged landings are then listed beside it. A stopped run merges them
+  again, which changes nothing, and a snapshot that arrives after newer ones
+  is merged like any other.
 * ``run_state_stream`` reads the feed as a stream and keeps per-match state
   in Structured Streaming's state store; each micro-batch writes the rows
   it changed, under its batch id, so a replayed batch rewrites the same
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fixturecast.sources import feeds
+from fixturecast.sources.store import exists, filesystem, read_stored, replace_table
 
 STATE_KEY = ["competition", "match_id"]
 STATE_FIELDS = [
@@ -59,105 +59,36 @@ def _as_state_rows(typed: DataFrame) -> DataFrame:
 # -- batch upsert ---------------------------------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def merge_state(spark: SparkSession, store: str, name: str, rows: DataFrame) -> DataFrame:
+    """Folds state rows into the stored table ``name``; returns the competitions touched.
 
-
-def committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """Version number -> folder, for every committed version under ``table``; later merges have greater numbers."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return {}
-    jvm = spark.sparkContext._jvm
-    out: dict[int, str] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        folder = status.getPath().toString()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")):
-            out[int(name[2:].split("-")[0])] = folder
-    return out
-
-
-def merged_landings(versions: dict[int, str]) -> set[int]:
-    """Landing times (epoch microseconds) of merged snapshots, as the version folders name them.
-
-    A folder is ``v=<number>-<landing time>-<suffix>``; without a number the landing time stands for it.
+    Only their rows are read and written again, so a merge costs what it touches.
     """
-    names = [folder.rstrip("/").rpartition("/v=")[2].split("-") for folder in versions.values()]
-    return {int(parts[-2]) for parts in names}
+    touched = rows.select("competition").distinct()
+    if exists(spark, store, name):
+        rows = read_stored(spark, store, name, STATE_COLUMNS).join(touched, "competition", "left_semi").unionByName(rows)
+    replace_table(fold_state(rows), store, name, partition_by=["competition"], parts=touched)
+    return touched
 
 
-def current_partitions(spark: SparkSession, table: str) -> dict[str, tuple[int, str]]:
-    """Per competition: the newest committed version holding it, and that version's folder."""
-    newest: dict[str, tuple[int, str]] = {}
-    for t, folder in sorted(committed_versions(spark, table).items()):
-        fs, root = _fs(spark, folder)
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("competition="):
-                newest[name] = (t, folder)
-    return newest
+def upsert_snapshots(spark: SparkSession, feed: DataFrame, store: str, name: str = "match_state") -> DataFrame:
+    """Merges every landing not yet merged into the stored state; returns the current state.
 
-
-def read_current(
-    spark: SparkSession, table: str, competitions: list[str] | None = None, columns: list[str] = STATE_COLUMNS
-) -> DataFrame | None:
-    """The current state: each competition's partition from its newest committed version.
-
-    ``competitions`` limits the read to those competitions. Returns None when
-    no committed version holds any of them.
-    """
-    wanted = None if competitions is None else {f"competition={c}" for c in competitions}
-    by_folder: dict[str, list[str]] = {}
-    for part, (_, folder) in current_partitions(spark, table).items():
-        if wanted is None or part in wanted:
-            by_folder.setdefault(folder, []).append(f"{folder}/{part}")
-    frames = [
-        spark.read.option("basePath", folder).parquet(*paths).select(*columns)
-        for folder, paths in sorted(by_folder.items())
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def upsert_snapshots(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
-    """Merges every snapshot not yet merged into the state at ``table``, oldest first.
-
-    The landing times to apply are the feed's distinct ``fetched_at`` values
-    (one per landing, a short list) that no committed version names, so a
-    snapshot that lands late is merged too. A merge reads only the
-    competitions the landing touches, folds them with the landing's rows and
-    writes them, partitioned by competition, to a fresh version folder that
-    counts once Spark has committed it; other competitions stay in the
-    versions that hold them. So a merge costs what the landing changed, not
-    the whole state, and an interrupted merge leaves an uncommitted folder
-    that is ignored and redone. Returns the current state.
+    A landing is a distinct ``fetched_at``. Rows count by their landing time, so all
+    pending landings are merged at once, with the same result as one after the other.
     """
-    versions = committed_versions(spark, table)
-    number = max(versions, default=0)
-    landings = feed.select(F.unix_micros("fetched_at").alias("t")).where("t is not null").distinct()
-    pending = sorted({r.t for r in landings.collect()} - merged_landings(versions))
-    typed = typed_feed_rows(feed)
-    for number, t in enumerate(pending, number + 1):
-        # A plain comparison with a constant lets the scan skip other landings.
-        batch = _as_state_rows(typed.where(F.col("fetched_at") == F.timestamp_micros(F.lit(t))))
-        touched = [r.competition for r in batch.select("competition").distinct().collect()]
-        held = read_current(spark, table, touched)
-        merged = fold_state(batch if held is None else held.unionByName(batch))
-        folder = f"{table.rstrip('/')}/v={number}-{t}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").partitionBy("competition").parquet(folder)
-    state = read_current(spark, table)
-    if state is None:
-        raise ValueError("the feed has no snapshots and the table no committed version")
-    return state
+    merged = f"{name}_landings"
+    landings = feed.select("fetched_at").where("fetched_at is not null").distinct()
+    if exists(spark, store, merged):
+        landings = landings.join(read_stored(spark, store, merged), "fetched_at", "left_anti")
+    replace_table(landings, store, f"{merged}_new")  # stored first: later arrivals wait for the next run
+    pending = read_stored(spark, store, f"{merged}_new")
+    if not pending.isEmpty() or not exists(spark, store, name):
+        batch = typed_feed_rows(feed).join(pending, "fetched_at", "left_semi")
+        merge_state(spark, store, name, _as_state_rows(batch))
+        done = read_stored(spark, store, merged).unionByName(pending) if exists(spark, store, merged) else pending
+        replace_table(done, store, merged)
+    return read_stored(spark, store, name, STATE_COLUMNS)
 
 
 # -- streaming -------------------------------------------------------------------
@@ -186,7 +117,7 @@ def write_changes(table: str):
 
 def feed_source(spark: SparkSession, feed_dir: str, file_glob: str) -> tuple[str, str]:
     """The folder whose files the stream reads, and the pattern of their names."""
-    fs, root = _fs(spark, feed_dir)
+    fs, root = filesystem(spark, feed_dir)
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, file_glob.removesuffix(".parquet"))
     folders = [x.getPath().toString() for x in fs.globStatus(pattern) or [] if x.isDirectory()]
     if len(folders) > 1:

@@ -52,7 +52,7 @@ def test_upsert_resumes_and_is_idempotent(spark, scratch):
     # Resume with the whole feed: only the last landing is merged now.
     state = ms.upsert_snapshots(spark, feed, table)
     assert _got(state) == _expected()
-    assert len(ms.committed_versions(spark, table)) == 3
+    assert read_stored(spark, table, "match_state_landings").count() == 3
     # Nothing pending: the same table again.
     assert _got(ms.upsert_snapshots(spark, feed, table)) == _expected()
 
