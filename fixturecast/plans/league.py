@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fixturecast.config import ForecastParams, ScenarioParams, as_of_or_today
 from fixturecast.operators import form as form_ops
 from fixturecast.operators import forecast as fc
-from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, sides, standings, teams, whatif
+from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, scorelines, sides, standings, teams, whatif
 from fixturecast.operators.running import RUNNING_COLUMNS, running_metrics
 from fixturecast.operators.seasons import is_current, is_history, with_calendar
 from fixturecast.sources import feeds
@@ -408,6 +408,16 @@ class League:
             *[c for c in odds.columns if c not in (*groups, "team_id")],
         )
 
+    @cached_property
+    def expected_goals(self) -> DataFrame:
+        """Each remaining fixture with the mean goals of both teams, from the results of all seasons."""
+        fixtures = self.fixtures.select(*scenarios.TABLE, "match_id", "home_team_id", "away_team_id")
+        return scorelines.expected_goals(fixtures, self.team_results)
+
+    @cached_property
+    def final_points_odds(self) -> DataFrame:
+        return scorelines.final_points_odds(self.fixtures, self.standings)
+
     def what_if_table(self) -> DataFrame:
         return whatif.what_if_table(self.picks, self.fixtures, self.standings)
 

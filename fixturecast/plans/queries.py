@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
-from fixturecast.operators import backtest, changes
+from fixturecast.operators import backtest, changes, scenarios, scorelines
 from fixturecast.plans import refresh, stages
 from fixturecast.session import store_root
 from fixturecast.streaming import live_standings as live
@@ -319,6 +319,19 @@ def zone_odds_by_group(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).zone_odds_by_group(ODDS_SCENARIOS)
 
 
+def scoreline_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing odds from simulated scores; stores them and the expected goals of each remaining match."""
+    lg = league(spark, root)
+    fixtures = _stored(spark, root, "expected_goals", lg.expected_goals)
+    positions = scorelines.simulate_scores(fixtures, scenarios.base_table(lg.standings), ODDS_SCENARIOS)
+    return _stored(spark, root, "scoreline_odds", scorelines.scoreline_odds(positions, ODDS_SCENARIOS.n_scenarios))
+
+
+def final_points_odds(spark: SparkSession, root: str) -> DataFrame:
+    """The exact chance of every final points total that a team can still reach."""
+    return league(spark, root).final_points_odds
+
+
 def zone_rule_odds(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).zone_rule_odds(ODDS_SCENARIOS)
 

@@ -18,7 +18,7 @@ from fixturecast.operators import scenarios
 from fixturecast.operators.seasons import with_calendar
 from fixturecast.plans.league import League
 from fixturecast.session import store_root
-from fixturecast.sources import feeds
+from fixturecast.sources import feeds, landed
 from fixturecast.sources.store import exists, newest_run, read_log, read_stored, replace_table
 
 AS_OF = dt.date(2026, 7, 5)
@@ -104,6 +104,33 @@ def ingest(spark: SparkSession, root: str, store: str | None = None, until: dt.d
     return read_stored(spark, store, "matches", feeds.MATCH_COLUMNS)
 
 
+def load_landed(spark: SparkSession, folder: str, competitions: DataFrame, store: str) -> DataFrame:
+    """Raw stage from the landed JSON documents themselves, in place of ``ingest``.
+
+    Stores the raw tables from all files of ``folder``, on which the later stages run. A missing file is no
+    error. Returns one row for each expected file: whether it was found, its elements, and how many
+    rows the raw table of its kind then holds for its competition and season.
+    """
+    replace_table(feeds.match_rows(landed.read_landed(spark, folder, "matches")), store, "matches", skip_empty=True)
+    replace_table(feeds.newest_teams(landed.read_landed(spark, folder, "teams")), store, "teams", skip_empty=True)
+    season = ["competition", "season"]
+    report = landed.expected_files(competitions).join(landed.landed_files(spark, folder).withColumn("found", F.lit(True)), "source_file", "left")
+    loaded = None
+    for kind, table in landed.RAW_TABLES.items():
+        if exists(spark, store, table):
+            rows = read_stored(spark, store, table).groupBy(*season).agg(F.count(F.lit(1)).alias("rows_loaded"))
+            rows = rows.withColumn("kind", F.lit(kind))
+            loaded = rows if loaded is None else loaded.unionByName(rows)
+    if loaded is None:
+        report = report.withColumn("rows_loaded", F.lit(None).cast("bigint"))
+    else:
+        report = report.join(loaded, ["kind", *season], "left")
+    return report.select(
+        "kind", *season, "source_file", F.coalesce("found", F.lit(False)).alias("found"),
+        F.coalesce("elements", F.lit(0)).alias("elements"), F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+    )
+
+
 def curated(spark: SparkSession, root: str, store: str | None = None, only: DataFrame | None = None) -> DataFrame:
     """Curated stage: season splits, scored sides, team dimension and both standings tables.
 

@@ -146,7 +146,12 @@ def typed_matches(feed: DataFrame) -> DataFrame:
 
     Repeated elements stay repeated; competition and season come from the file.
     """
-    return latest_snapshots(feed).select(*typed_match_columns())
+    return match_rows(latest_snapshots(feed))
+
+
+def match_rows(latest: DataFrame) -> DataFrame:
+    """``typed_matches`` of feed rows that hold each file's newest landing alone."""
+    return latest.select(*typed_match_columns())
 
 
 def typed_matches_with_group(feed: DataFrame) -> DataFrame:
@@ -161,7 +166,12 @@ def typed_teams(team_feed: DataFrame) -> DataFrame:
     left out. Names are kept exactly as delivered. ``max`` over a struct led by
     the season is a partial aggregate, so no window sort of the feed is needed.
     """
-    rows = latest_snapshots(team_feed).select(
+    return newest_teams(latest_snapshots(team_feed))
+
+
+def newest_teams(latest: DataFrame) -> DataFrame:
+    """``typed_teams`` of feed rows that hold each file's newest landing alone."""
+    rows = latest.select(
         "competition",
         int_text("id").alias("team_id"),
         F.struct(
