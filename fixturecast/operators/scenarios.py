@@ -140,16 +140,19 @@ def _blocks(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataF
     )
 
 
-def scenario_runs(rows: DataFrame, groups: list[str], params: ScenarioParams) -> DataFrame:
-    """Each row once per ``run`` of LANES scenarios, partitioned by table and ``block`` of runs."""
+def scenario_runs(rows: DataFrame, groups: list[str], params: ScenarioParams, width: int = LANES) -> DataFrame:
+    """Each row once per ``run`` of ``width`` scenarios, partitioned by table and ``block`` of runs.
+
+    ``width`` divides LANES.
+    """
     # An explicit partition count: the copied rows are few, and letting the
     # adaptive planner coalesce them would pack all the draws into one task.
     n_parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     per_block = rows.join(_blocks(rows, groups, params), groups).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     )
-    # One row draws LANES scenarios side by side, which leaves far fewer rows to group.
-    lanes = F.col("per_block") / LANES
+    # One row draws several scenarios side by side, which leaves far fewer rows to group.
+    lanes = F.col("per_block") / width
     return per_block.repartition(n_parts, *groups, "block").select(
         *rows.columns, "block",
         F.explode(F.sequence((F.col("block") * lanes).cast("int"), ((F.col("block") + 1) * lanes).cast("int") - 1)).alias("run"),

@@ -17,8 +17,9 @@ from fixturecast.config import DEFAULT_ZONES, DRAW_POINTS, WIN_POINTS, ScenarioP
 from fixturecast.functions.draws import uniform
 from fixturecast.functions.scoring import FINISHED
 from fixturecast.operators.running import TEAM_SEASON
-from fixturecast.operators.scenarios import LANES, TABLE, UNIT, UNIT_BITS, match_key, scenario_runs
+from fixturecast.operators.scenarios import TABLE, UNIT, UNIT_BITS, match_key, scenario_runs
 
+LANES = 8  # scenarios that one row draws
 GOAL_BITS = 31  # room for the goals scored beside the goal difference
 USUAL_GOALS = 8  # cumulative probabilities compared directly; more goals are rare
 MOST_GOALS = 60
@@ -123,33 +124,36 @@ def simulate_scores(fixtures: DataFrame, base: DataFrame, params: ScenarioParams
         *TABLE, "key", F.inline(F.array(side("home_team_id", "home", "away", True), side("away_team_id", "away", "home", False)))
     )
     usual = [F.col(c)[k].alias(f"{c}_{k}") for c in ("own", "other") for k in range(USUAL_GOALS)]
-    side_rows = sides.select("*", *usual, F.lit(0).cast("bigint").alias("points_start"), F.lit(0).cast("bigint").alias("goals_start"))
+    side_rows = sides.select("*", *usual, *[F.lit(None).cast("bigint").alias(c) for c in ("points_start", "goals_start")])
     start = base.select(
         *TABLE, "team_id",
         (F.col("points") * UNIT + F.col("wins")).alias("points_start"),
         (F.shiftleft("goal_diff", GOAL_BITS) + F.col("goals_for")).alias("goals_start"),
     )
     rows = side_rows.join(base.select(*TABLE, "team_id"), [*TABLE, "team_id"], "left_semi").unionByName(start, allowMissingColumns=True)
-    runs = scenario_runs(rows, TABLE, params)
+    runs = scenario_runs(rows, TABLE, params, LANES)
 
-    sums = []
+    uniforms, goals = [], []
     for lane in range(LANES):
         scenario = F.col("run") * LANES + lane
         # One uniform for the goals of the home team and one for those of the away team.
         first, second = (uniform(F.col("key") + n, scenario, method=params.hash_method) for n in (0, 1))
-        own = _drawn_goals(F.when(F.col("is_home"), first).otherwise(second), "own")
-        other = _drawn_goals(F.when(F.col("is_home"), second).otherwise(first), "other")
-        score = F.when(F.col("key").isNotNull(), F.struct(own.cast("bigint").alias("own"), other.cast("bigint").alias("other")))
-        sums.append(score.alias(f"score_{lane}"))
-    drawn = runs.select(*TABLE, "block", "run", "team_id", "points_start", "goals_start", *sums)
+        uniforms += [
+            F.when(F.col("is_home"), first).otherwise(second).alias(f"u_own_{lane}"),
+            F.when(F.col("is_home"), second).otherwise(first).alias(f"u_other_{lane}"),
+        ]
+        goals += [_drawn_goals(F.col(f"u_{side}_{lane}"), side).cast("bigint").alias(f"{side}_goals_{lane}") for side in ("own", "other")]
+    keep = [*TABLE, "block", "run", "team_id", "is_home", "points_start", "goals_start"]
+    # Step by step, so that every uniform is worked out once.
+    drawn = runs.select(*runs.columns, *uniforms).select(*keep, *goals)
 
     def total(lane: int) -> list[F.Column]:
-        own, other = F.col(f"score_{lane}.own"), F.col(f"score_{lane}.other")
+        own, other = F.col(f"own_goals_{lane}"), F.col(f"other_goals_{lane}")
         won = F.when(own > other, F.lit(WIN_POINTS * UNIT + 1)).when(own == other, F.lit(DRAW_POINTS * UNIT)).otherwise(F.lit(0))
-        goals = F.shiftleft(own - other, GOAL_BITS) + own
+        played = F.col("is_home").isNotNull()
         return [
-            F.sum(F.col("points_start") + F.coalesce(won, F.lit(0))).alias(f"points_{lane}"),
-            F.sum(F.col("goals_start") + F.coalesce(goals, F.lit(0))).alias(f"goals_{lane}"),
+            F.sum(F.when(played, won).otherwise(F.col("points_start"))).alias(f"points_{lane}"),
+            F.sum(F.when(played, F.shiftleft(own - other, GOAL_BITS) + own).otherwise(F.col("goals_start"))).alias(f"goals_{lane}"),
         ]
 
     summed = drawn.groupBy(*TABLE, "block", "run", "team_id").agg(*[c for lane in range(LANES) for c in total(lane)])
