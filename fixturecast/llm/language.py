@@ -62,7 +62,8 @@ class LanguageModel:
 
     def word_costs(self, words: list[bytes]) -> np.ndarray:
         """For each word: the bits of its letters under every language, and their number."""
-        parts = [_WORD.findall(word.decode().lower()) for word in words]
+        # Signs such as a fraction count as word characters, but are no letters.
+        parts = [[part for part in _WORD.findall(word.decode().lower()) if any(map(str.isalpha, part))] for word in words]
         texts = [_padded(part) for of_word in parts for part in of_word]
         out = np.zeros((len(words), len(self.languages) + 1))
         if not texts:

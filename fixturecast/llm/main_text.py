@@ -60,10 +60,10 @@ LABELLED_BLOCKS = """
  4 100 90   0 60   0 2 0 1
 30   0  5 100  4   0 2 0 1
  2   0  4 100 50   0 2 0 1
- 4 100  5 100  6 100 2 0 0
- 5 100 44   0  4 100 2 0 0
- 6 100  4 100  0   0 2 0 0
- 3 100  3 100 30   0 2 0 0
+ 4 100  5 100  6 100 2 0 1
+ 5 100 44   0  4 100 2 0 1
+ 6 100  4 100  0   0 2 0 1
+ 3 100  3 100 30   0 2 0 1
  2 100  0   0  2 100 0 0 0
  7   0  2 100 50   0 0 0 0
 35   0  2 100  8   0 0 0 0
@@ -152,7 +152,7 @@ def is_main(features: tuple[float, ...], tree: Leaf | Split) -> bool:
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|textarea|select|svg|math|iframe|object|head|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|noscript|template|textarea|select|svg|iframe|object|head|title|annotation(?:-xml)?)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(?P<odd>/?)[a-z][^>]*>"
     r"|<[!?][^>]*>",
@@ -160,7 +160,10 @@ _MARKUP = re.compile(
 )
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr img picture source".split()
+    " span strike strong sub sup time tt u var wbr img picture source"
+    # Formulas.
+    " math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 _CONTAINERS = frozenset(
     "address article aside body dialog div dl fieldset footer form header html main menu nav ol section table td th ul"
@@ -174,6 +177,9 @@ _MARKED_NAMES = re.compile(
     r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widgets?|footer|masthead|comments?|commentlist|disqus|respond|replies|discussion"
     r"|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|pagination|pager|skip)(?:$|[\s_-])"
 )
+# Names of the whole site's header, surely or if it is short; within an article a header holds its title.
+_SITE_HEADER = re.compile(r"(?:^|\s)(?:site|main|top|global)[_-]?header(?:$|\s)")
+_HEADER = re.compile(r"(?:^|\s)header(?:$|\s)")
 # Names of elements that are no part of the article, however long their text is.
 _APART_NAMES = re.compile(
     r"(?:^|\s)(?:comments?|commentlist|disqus|respond|replies|discussion|footer|cookies?|consent|gdpr)"
@@ -198,6 +204,10 @@ def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
         if name.lower() == "role":
             if value in _MARKED_ROLES:
                 return True, ""
+        elif not in_article and tag not in ("html", "body") and _SITE_HEADER.search(value):
+            return True, ""
+        elif not in_article and tag not in ("html", "body", "article", "main") and _HEADER.search(value):
+            word = word or "header"
         elif tag not in ("html", "body", "article", "main") and (found := _MARKED_NAMES.search(value)):
             if _APART_NAMES.search(value):
                 return True, ""
@@ -256,6 +266,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
     articles: list[int] = []
     reached: list[tuple[bool, int]] = []  # for each article what marks the elements around it
     open_words: Counter[str] = Counter()
+    open_tags: Counter[str] = Counter()
     marked, name, article = False, -1, -1
     in_link, at = 0, 0
 
@@ -300,10 +311,12 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
                     name = len(named) - 1
                     open_words[word] += 1
                 open_.append((tag, marked, name, article))
-            elif any(tag == other for other, *_ in open_):
-                closed = name
-                while open_.pop()[0] != tag:
-                    pass
+                open_tags[tag] += 1
+            elif open_tags[tag]:
+                closed, last = name, ""
+                while last != tag:
+                    last = open_.pop()[0]
+                    open_tags[last] -= 1
                 _, marked, name, article = open_[-1] if open_ else ("", False, -1, -1)
                 while closed != name:
                     open_words[named[closed].word] -= 1
@@ -320,14 +333,18 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int, int]]:
 
 
 def main_text(html: str) -> str:
-    """The article of a page: its blocks in order, joined by one blank."""
+    """The article of a page: its blocks in order, joined by one blank.
+
+    On a page whose blocks are all too short to tell, those with unlinked text that nothing marks are the article.
+    """
     blocks, tree = text_blocks(html), block_tree()
     sizes = [(0, 0.0), *((n, 100.0 * links / n) for _, n, links, _, _ in blocks), (0, 0.0)]
-    return " ".join(
+    main = [
         text
         for n, (text, _, _, place, marked) in enumerate(blocks)
         if is_main((*sizes[n + 1], *sizes[n], *sizes[n + 2], place, marked), tree)
-    )
+    ]
+    return " ".join(main or [text for text, n, links, place, marked in blocks if place == 1 and not marked and 2 * links < n])
 
 
 def _extract(part: pa.RecordBatch) -> pa.RecordBatch:

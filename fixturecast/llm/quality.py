@@ -52,7 +52,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     text = np.repeat(np.arange(len(texts)), words.counts)
     mean = np.add.reduceat(lengths, firsts) / words.counts
     word = hashes(words)
-    pair = word * np.uint64(3) + np.roll(word, -1)  # a text's last word pairs with the next text's first
+    following = np.append(word[1:], np.uint64(0))
+    following[firsts[1:] - 1] = 0  # a text's last word has none
+    pair = word * np.uint64(3) + following
     ends = np.flatnonzero((words.ends > words.starts) & ~np.isin(data[np.maximum(words.ends - 1, 0)] if len(data) else 0, _LETTERS))
     n = len(_KINDS)
     out[:, n] = np.log1p(n_bytes)

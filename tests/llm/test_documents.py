@@ -2,15 +2,17 @@
 
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from corpus_pipeline import keep_known_languages
 from fixturecast.llm.language import fit_languages, identify_languages
 from fixturecast.llm.main_text import main_text, extract_main_text
-from fixturecast.llm.quality import fit_quality, rising, score_quality, statistics
+from fixturecast.llm.quality import fit_quality, rising, score_quality, statistics, text_statistics
 from fixturecast.llm.queries import document_languages
 from fixturecast.llm.simhash import FULL_CELL, drop_near_duplicates, near_duplicates, near_links
 
@@ -91,7 +93,7 @@ def test_languages_on_held_out_documents(spark, data_dir):
     model = fit_languages(documents.where("doc_id % 5 <> 0"))
     found = identify_languages(documents.where("doc_id % 5 = 0"), model).join(documents, "doc_id").collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3!"), (4, "qqxxzz " * 400)], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3! \u00bd \u00b2 \u2460"), (4, "qqxxzz " * 400)], "doc_id long, text string")
     got = {r.doc_id: r for r in identify_languages(odd, model).collect()}
     assert [got[n].lang_pred for n in (1, 2, 3)] == ["und"] * 3 and all(r.rejected for r in got.values())
     assert identify_languages(odd.limit(0), model).count() == 0
@@ -127,6 +129,10 @@ LONG = "A sentence with some words that goes on for a while and then ends. " * 3
         (f"<article><div class='entry has-sidebar'><p>{LONG}</p><div class=related>More</div></div></article>", LONG.strip()),
         (f"<div class='with-widgets'><p>{LONG}</p></div><div class=sidebar>Some more</div>", LONG.strip()),
         ("<article>" + f"<div class='elementor-widget-container'><p>{LONG}</p></div>" * 3 + "</article>", " ".join([LONG.strip()] * 3)),
+        ("<h1>A note</h1><p>Short one.</p><p>And another.</p><nav>Menu</nav>", "A note Short one. And another."),
+        (f"<article><p>{LONG}</p><ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul></article>", LONG.strip() + " First source Second source"),
+        ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds.</p></article>", "So a=2 holds."),
+        (f"<div class='site-header'>The name of this site</div><p>{LONG}</p>", LONG.strip()),
         (f"<article><p>{LONG}</p></article><div id=comments>" + f"<article><p>{LONG * 3}</p></article>" * 3 + "</div>", LONG.strip()),
     ],
 )
@@ -134,6 +140,24 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_nested_pages_take_time_in_proportion():
+    def seconds(depth: int) -> float:
+        start = time.process_time()
+        main_text("<div>" * depth + "</li>" * depth + "text")
+        return time.process_time() - start
+
+    assert seconds(80_000) < 5  # each end tag searching all open elements would take an hour
+
+
+def test_a_text_is_scored_by_itself():
+    texts = ["the cat the", "a b a", "", None, "x", "the cat the", "a b a b a b " * 50]
+    together = text_statistics(pa.array(texts))
+    for other in (texts[::-1], texts[3:] + texts[:3]):
+        rows = {text: row for text, row in zip(other, text_statistics(pa.array(other)).tolist())}
+        assert [rows[text] for text in texts] == together.tolist()
+    assert [text_statistics(pa.array([text], pa.string()))[0].tolist() for text in texts] == together.tolist()
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", "<article>t</article>", "y")], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "t"]
