@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from fixturecast.llm.exact_search import exact_top_k
-from fixturecast.llm.near_search import _search_group, near_top_k
+from fixturecast.llm import near_search
+from fixturecast.llm.near_search import Postings, near_top_k
 
 
 def table(spark, vectors, ids=None):
@@ -30,14 +31,16 @@ def test_exact_search_equals_brute_force(spark):
         assert sorted(got) == [(n, i, scores[i]) for n, i in enumerate(best, 1)]
 
 
-def test_near_search_recall_and_scores(spark):
+@pytest.mark.parametrize("sample_rows", [20_000, 400])
+def test_near_search_recall_and_scores(spark, sample_rows, monkeypatch):
+    monkeypatch.setattr(near_search, "PART_QUERIES", 30)  # so that parts are sent several times
     draw = np.random.default_rng(2)
     vectors = draw.normal(0, 1, (40, 16))[draw.integers(0, 40, 4000)] + draw.normal(0, 0.6, (4000, 16))
     vectors[:500] = vectors[0]
     rows = table(spark, vectors)
     hits = []
     got: dict = {}
-    for r in near_top_k(rows, rows.where("id % 40 = 0"), 20).collect():
+    for r in near_top_k(rows, rows.where("id % 40 = 0"), 20, sample_rows=sample_rows).collect():
         got.setdefault(r.query_id, {})[r.id] = r.score
     for query, found in got.items():
         scores = vectors @ vectors[query]
@@ -49,9 +52,18 @@ def test_near_search_recall_and_scores(spark):
 
 def test_copies_take_no_places_of_other_vectors():
     ids = np.repeat(np.arange(30), 9)
-    postings = pa.table({"list": pa.array(ids * 0, pa.int32()), "id": ids, "vector": [[1.0, float(i)] for i in ids]})
-    queries = pa.table({"id": [29], "vector": [[0.0, 1.0]], "lists": [[0]], "floor": [-np.inf]})
-    assert _search_group(postings, queries, 20)["id"].to_pylist() == list(range(28, 8, -1))
+    postings = pa.table({"id": ids, "vector": [[1.0, float(i)] for i in ids], "lists": pa.array([[0]] * len(ids), pa.list_(pa.int32()))})
+    queries = pa.RecordBatch.from_pydict({"id": [29], "vector": [[0.0, 1.0]], "lists": [[0]]})
+    assert Postings(postings).search(queries, 20)["id"].to_pylist() == list(range(28, 8, -1))
+
+
+def test_lists_are_about_equally_long():
+    draw = np.random.default_rng(5)
+    points = (draw.normal(0, 1, (9, 16))[draw.choice(9, 4000, p=[0.4, *[0.075] * 8])] + draw.normal(0, 0.7, (4000, 16))).astype(np.float32)
+    first = near_search.balanced_centroids(points, 100)
+    centroids, price = near_search.balanced(points, np.ones(4000), first, 1.005, 2)
+    sizes = np.bincount(near_search.entered(points, centroids, price, 1.005, 2)[1], minlength=len(centroids))
+    assert sizes.max() <= 2 * sizes.min()
 
 
 def test_near_search_counts_repeated_rows_once(spark):
