@@ -208,11 +208,18 @@ def _entries(part: pa.RecordBatch, index: PostingIndex, copies: int) -> pa.Recor
     return pa.RecordBatch.from_arrays([pa.array(column, pa.int32()), taken.column(0), taken.column(1)], ["list", "id", "vector"])
 
 
-def _prepared(part: pa.RecordBatch, index: PostingIndex) -> pa.RecordBatch:
-    """Queries with the lists that they read."""
-    row, column = index.graph.within(lowered(matrix(part.column(1))), index.reach, usual=index.usual)
-    lists = [chosen.tolist() for chosen in np.split(column, np.searchsorted(row, np.arange(1, part.num_rows)))]
-    return pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
+def _readers(rows: pa.RecordBatch, index: PostingIndex, first: np.ndarray, splits: np.ndarray) -> pa.RecordBatch:
+    """Queries once for each part that holds lists which they read, with those lists."""
+    row, column = index.graph.within(lowered(matrix(rows.column(1))), index.reach, usual=index.usual)
+    times = splits[column]
+    row, column = np.repeat(row, times), np.repeat(column, times)
+    part = first[column] + np.arange(len(column)) - np.repeat(np.cumsum(times) - times, times)
+    order = np.lexsort((column, part, row))
+    row, column, part = row[order], column[order], part[order]
+    starts = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (part[1:] != part[:-1])][: len(row)])
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)], pa.int32()), pa.array(column, pa.int32()))
+    taken = rows.take(pa.array(row[starts]))
+    return pa.RecordBatch.from_arrays([pa.array(part[starts], pa.int32()), taken.column(0), taken.column(1), lists], ["part", "id", "vector", "lists"])
 
 
 def near_top_k(
@@ -252,7 +259,6 @@ def _search_equally_long(known: DataFrame, asked: DataFrame, k: int, recall: flo
     index = fit_index(known, k, recall, sample_rows, copies=copies)
     kind = known.schema["vector"].dataType.simpleString()
     postings = stored(map_slices(known, partial(_entries, index=index, copies=copies), f"list int, id long, vector {kind}"), "postings")
-    prepared = stored(map_slices(asked, partial(_prepared, index=index), f"id long, vector {kind}, lists array<int>"), "queries")
     # Neighbouring lists share a part until it is full; a list longer than that gets several.
     rows_in, part, room = {row["list"]: row["count"] for row in postings.groupBy("list").count().collect()}, -1, 0
     places = []
@@ -263,14 +269,11 @@ def _search_equally_long(known: DataFrame, asked: DataFrame, k: int, recall: flo
         places.append((number, part, splits))
         part, room = part + splits - 1, room - rows_in[number] if splits == 1 else 0
     where = known.sparkSession.createDataFrame(places, "list int, first int, splits int")  # a row for each list
-    # A query comes to a part once, with all the lists that it reads there.
-    readers = stored(
-        prepared.select("id", "vector", F.explode("lists").alias("list"))
-        .join(F.broadcast(where), "list")
-        .select("list", "id", "vector", F.explode(F.sequence("first", F.col("first") + F.col("splits") - 1)).alias("part"))
-        .groupBy("part", "id").agg(F.min("vector").alias("vector"), F.collect_set("list").alias("lists")),
-        "readers",
-    )
+    first, splits = np.zeros((2, len(index.price)), np.int64)  # lists without rows are in no part
+    for number, *place in places:
+        first[number], splits[number] = place
+    find = partial(_readers, index=index, first=first, splits=splits)
+    readers = stored(map_slices(asked, find, f"part int, id long, vector {kind}, lists array<int>"), "readers")
     # A part is sent once, and once more for every PART_QUERIES queries that read it.
     turns = readers.groupBy("part").agg(F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("turns"))
     sent = (
