@@ -1,4 +1,4 @@
-"""League positions round by round."""
+"""League positions round by round, and on the morning of each match."""
 
 from __future__ import annotations
 
@@ -56,3 +56,48 @@ def round_positions(results: DataFrame) -> DataFrame:
         *TEAM_SEASON, "round", *TOTALS, "position",
         (F.col("position") - F.lag("position").over(team)).alias("position_delta"),
     )
+
+
+def day_tables(results: DataFrame) -> DataFrame:
+    """Points and position of every team on the morning of each match day of its season.
+
+    Counts the results of earlier days, whatever their round. A day's table
+    is ranked by itself, so a big season is spread over its days. Rows
+    without a team id are left out.
+    """
+    counts = F.col("points").isNotNull()
+    values = {"points": F.col("points"), "wins": (F.col("result") == "W").cast("bigint"), "goal_diff": F.col("goal_diff"), "goals_for": F.col("goals_for")}
+    per_day = (
+        results.where(F.col("team_id").isNotNull())
+        .groupBy(*TEAM_SEASON, F.col("match_date").alias("day"))
+        .agg(*[F.coalesce(F.sum(F.when(counts, values[c])), F.lit(0)).cast("bigint").alias(c) for c in TIEBREAK_ORDER])
+    )
+    # A team whose matches have no date is in every table, with nothing.
+    made = F.when(F.col("day").isNotNull(), F.struct("day", F.struct(*TIEBREAK_ORDER)))
+    teams = per_day.groupBy(*TEAM_SEASON).agg(F.map_from_entries(F.collect_list(made)).alias("made"))
+    days = results.where(F.col("match_date").isNotNull()).groupBy(*TABLE).agg(F.collect_set("match_date").alias("days"))
+    grid = teams.join(days, TABLE).select(*TEAM_SEASON, "made", F.explode("days").alias("day"))
+    grid = grid.select(*TEAM_SEASON, "day", F.try_element_at("made", F.col("day")).alias("now"))
+    before = Window.partitionBy(*TEAM_SEASON).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    morning = grid.select(*TEAM_SEASON, "day", *[F.coalesce(F.sum(f"now.{c}").over(before), F.lit(0)).alias(c) for c in TIEBREAK_ORDER])
+    return rank_table(morning, [*TABLE, "day"]).select(*TEAM_SEASON, "day", "points", "position")
+
+
+def prematch_positions(matches: DataFrame, results: DataFrame) -> DataFrame:
+    """Each dated match with both teams' position and points on its morning; NULL for an unknown team.
+
+    ``results`` are the scored side rows of ``matches``. Repeated matches stay
+    repeated: each side finds one row at most.
+    """
+    tables = day_tables(results)
+    found = matches.where(F.col("match_date").isNotNull()).select(*TABLE, "match_id", "match_date", "home_team_id", "away_team_id")
+    for side in ("home", "away"):
+        place = tables.select(
+            *TABLE, F.col("day").alias("match_date"), F.col("team_id").alias(f"{side}_team_id"),
+            F.col("position").alias(f"{side}_position"), F.col("points").alias(f"{side}_points"),
+        )
+        found = found.join(place, [*TABLE, "match_date", f"{side}_team_id"], "left")
+    return found.select(
+        *TABLE, "match_id", "match_date", "home_team_id", "away_team_id",
+        "home_position", "home_points", "away_position", "away_points",
+    )

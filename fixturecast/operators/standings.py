@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,26 @@ def half_standings(current_results: DataFrame) -> DataFrame:
     return m.select("competition", "season", "team_id", *MEASURES, "half")
 
 
+def results_cube(results: DataFrame) -> DataFrame:
+    """Team results by every mix of season, venue and half; NULL means all values of it together.
+
+    ``results`` carries the competition's ``rounds``. The side rows are
+    summed once, by all three; the seven coarser levels add up those sums, so
+    only a team's handful of rows is copied for each level. Rows without a
+    team id are left out.
+    """
+    team, dimensions = ["competition", "team_id"], ["season", "venue", "half"]
+    sided = results.where(F.col("team_id").isNotNull()).withColumns({
+        "venue": F.when(F.col("is_home"), "home").otherwise("away"),
+        "half": season_half(F.col("matchday"), F.col("rounds")),
+    })
+    finest = standings_measures(sided, [*team, *dimensions])
+    levels = [[*team, *some] for n in range(len(dimensions) + 1) for some in combinations(dimensions, n)]
+    sums = [m for m in MEASURES if m != "ppg"]
+    totals = finest.groupingSets(levels, *team, *dimensions).agg(*[F.sum(m).alias(m) for m in sums])
+    return totals.select(*team, *dimensions, *sums, ratio(F.col("points"), F.col("played")).alias("ppg"))
+
+
 def group_standings(current_results: DataFrame) -> DataFrame:
     """Current-season tables per group, with positions by the league tie-breaks.
 

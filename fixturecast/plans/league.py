@@ -20,7 +20,7 @@ from fixturecast.operators import form as form_ops
 from fixturecast.operators import forecast as fc
 from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, scorelines, sides, standings, teams, whatif
 from fixturecast.operators.running import RUNNING_COLUMNS, running_metrics
-from fixturecast.operators.seasons import is_current, is_history, with_calendar
+from fixturecast.operators.seasons import is_current, is_history, scope_filter, with_calendar
 from fixturecast.sources import feeds
 
 FEED_TABLES = ("match_feed", "team_feed", "team_overrides", "competitions")
@@ -164,6 +164,11 @@ class League:
     def half_standings(self) -> DataFrame:
         return standings.half_standings(self.current_results)
 
+    @cached_property
+    def results_cube(self) -> DataFrame:
+        results = sides.team_results(self.calendar_matches, "both", self.params.history_seasons, carry=["rounds"])
+        return standings.results_cube(results)
+
     @cached_property
     def group_standings(self) -> DataFrame:
         grouped = with_calendar(feeds.typed_matches_with_group(self.match_feed), self.competitions)
@@ -323,6 +328,11 @@ class League:
     def round_positions(self) -> DataFrame:
         return rounds.round_positions(self.team_results)
 
+    @cached_property
+    def prematch_positions(self) -> DataFrame:
+        matches = self.calendar_matches.where(scope_filter("both", self.params.history_seasons))
+        return rounds.prematch_positions(matches, self.team_results)
+
     def adjusted_forecast(self, squads: DataFrame, weight: float = 0.35) -> DataFrame:
         """Forecast rates adjusted for the squads of ``squad_availability`` rows."""
         return outlook.availability_forecast(self.forecast_wide, squads, weight)
@@ -371,6 +381,10 @@ class League:
     def zone_rule_odds(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
         return scenarios.zone_rule_odds(self.position_summary(params), self.zone_rules, params.n_scenarios)
 
+    def points_needed(self, params: ScenarioParams = ScenarioParams()) -> DataFrame:
+        base = scenarios.base_table(self.standings)
+        return scenarios.points_needed(self.positions(params), base, self.zone_rules, params.n_scenarios)
+
     def sampled_outcomes(self, params: ScenarioParams = ScenarioParams(n_scenarios=200)) -> DataFrame:
         return scenarios.sample_outcomes(self.fixtures, params)
 

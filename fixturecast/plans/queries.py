@@ -101,6 +101,11 @@ def match_change_log(spark: SparkSession, root: str) -> DataFrame:
     return changes.match_change_log(feeds.read_table(spark, root, "match_feed"))
 
 
+def match_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every state of each match with its period; ``changes.matches_at`` looks up any past moment in it."""
+    return _stored(spark, root, "match_state_history", changes.match_state_history(feeds.read_table(spark, root, "match_feed")))
+
+
 def standings_at_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     feed = feeds.read_table(spark, root, "match_feed")
     matches = feeds.snapshots_until(feed, cutoff).select(*feeds.typed_match_columns())
@@ -138,6 +143,11 @@ def half_standings(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).half_standings
 
 
+def results_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Team results by any mix of season, venue and half, with all totals."""
+    return league(spark, root).results_cube
+
+
 def group_standings(spark: SparkSession, root: str) -> DataFrame:
     """Current-season tables per group (one per competition without groups), with positions."""
     return league(spark, root).group_standings
@@ -250,6 +260,11 @@ def round_positions(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).round_positions
 
 
+def prematch_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Both teams' league position and points on the morning of every dated match."""
+    return league(spark, root).prematch_positions
+
+
 def injury_adjusted_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast rates of remaining fixtures, adjusted for how much of both squads can play."""
     return league(spark, root).adjusted_forecast(feeds.read_table(spark, root, "squad_availability"))
@@ -336,6 +351,11 @@ def zone_rule_odds(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).zone_rule_odds(ODDS_SCENARIOS)
 
 
+def points_needed(spark: SparkSession, root: str) -> DataFrame:
+    """How many final points each finishing zone will probably take."""
+    return league(spark, root).points_needed(ODDS_SCENARIOS)
+
+
 def outlook_summary(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).outlook_summary(ODDS_SCENARIOS)
 
