@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fixturecast.config import ForecastParams, ScenarioParams, as_of_or_today
 from fixturecast.operators import form as form_ops
 from fixturecast.operators import forecast as fc
-from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, scorelines, sides, standings, teams, whatif
+from fixturecast.operators import history, outlook, projection, reports, rounds, scenarios, scorelines, sides, standings, strength, teams, whatif
 from fixturecast.operators.running import RUNNING_COLUMNS, running_metrics
 from fixturecast.operators.seasons import is_current, is_history, scope_filter, with_calendar
 from fixturecast.sources import feeds
@@ -422,6 +422,9 @@ class League:
             *[c for c in odds.columns if c not in (*groups, "team_id")],
         )
 
+    def team_strength(self) -> DataFrame:
+        return strength.team_strength(self.team_results)
+
     @cached_property
     def expected_goals(self) -> DataFrame:
         """Each remaining fixture with the mean goals of both teams, from the results of all seasons."""

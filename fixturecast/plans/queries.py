@@ -219,6 +219,11 @@ def team_form(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).team_form
 
 
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Points per game of every team and season, adjusted for its opponents and venues."""
+    return league(spark, root).team_strength()
+
+
 def team_trend(spark: SparkSession, root: str) -> DataFrame:
     return league(spark, root).team_trend
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from fixturecast.operators.keys import left_join
+from fixturecast.session import ensure_checkpoint_dir
 
 # The keys that name a part; NULL stands for all values.
 PARTS = {"competition": "string", "season": "bigint"}
@@ -37,6 +39,16 @@ def filesystem(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
+def store_step(rows: DataFrame, name: str) -> DataFrame:
+    """Writes a step of an iteration to a new table in the shared folder and reads it back.
+
+    It is worked out once, and a lost executor costs no earlier step.
+    """
+    path = f"{ensure_checkpoint_dir(rows.sparkSession).rstrip('/')}/steps/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_log(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     """One row for each part that a run wrote, or None if there is no such table."""
     try:
