@@ -22,7 +22,7 @@ from fixturecast.operators import backtest, changes, scenarios, scorelines
 from fixturecast.plans import refresh, stages
 from fixturecast.session import store_root
 from fixturecast.streaming import live_standings as live
-from fixturecast.streaming import match_state
+from fixturecast.streaming import match_state, silent_files
 from fixturecast.plans.league import League
 from fixturecast.sources import feeds
 from fixturecast.sources.store import exists, read_stored, replace_table
@@ -434,6 +434,13 @@ def stream_match_state(spark: SparkSession, root: str) -> DataFrame:
     return match_state.read_state(spark, f"{base}/table")
 
 
+def silent_files_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the feed, reports each file that stops landing once, and returns the silences."""
+    base = f"{store_root(spark, inputs=root)}/silent_files"
+    silent_files.run_silence_stream(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return silent_files.silences(silent_files.read_landings(spark, f"{base}/table"))
+
+
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams the feed and keeps the stored current-season standings up to date."""
     base = f"{store_root(spark, inputs=root)}/live_standings_stream"
