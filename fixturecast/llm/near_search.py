@@ -27,6 +27,7 @@ from fixturecast.llm.vectors import best, matrix, usable
 PART_ROWS = 8192  # postings that a task holds at a time
 PART_QUERIES = 65_536  # queries of a part after which it is sent once more, for another task
 LIST_ROWS = 128
+PAIRS_AT_ONCE = 8192  # points and centroids compared at a time, which bounds a search's memory
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,9 @@ class CentroidGraph:
         spread = np.zeros((n, width), bool)
         rows, columns = np.repeat(np.arange(n), len(self.entry)), np.tile(self.entry, n)
         while len(rows):
-            seen[rows, columns] = np.sqrt(((points[rows] - self.centroids[columns]) ** 2).sum(axis=1))
+            for start in range(0, len(rows), PAIRS_AT_ONCE):
+                row, column = rows[start : start + PAIRS_AT_ONCE], columns[start : start + PAIRS_AT_ONCE]
+                seen[row, column] = np.sqrt(((points[row] - self.centroids[column]) ** 2).sum(axis=1))
             # The nearest few are always followed, so no search ends early; they are enough for few results.
             beam = min(max(8, 2 * (most or 0)), width) - 1
             reach = np.partition(seen, beam, axis=1)[:, beam]
@@ -69,9 +72,11 @@ class CentroidGraph:
                 reach = np.maximum(ratio * np.maximum(seen.min(axis=1), usual), reach)
             row, column = np.nonzero((seen <= reach[:, None]) & ~spread & np.isfinite(seen))
             spread[row, column] = True
-            place = (row[:, None] * width + self.neighbours[column]).ravel()
-            place = np.unique(place[np.isinf(seen.ravel()[place])])
-            rows, columns = place // width, place % width
+            reached = np.zeros((n, width), bool)
+            for start in range(0, len(row), PAIRS_AT_ONCE):
+                part = slice(start, start + PAIRS_AT_ONCE)
+                reached[row[part, None], self.neighbours[column[part]]] = True
+            rows, columns = np.nonzero(reached & np.isinf(seen))
         reach = ratio * np.maximum(seen.min(axis=1), usual)
         if most is not None and most < width:
             seen[seen > np.partition(seen, most - 1, axis=1)[:, most - 1 : most]] = np.inf

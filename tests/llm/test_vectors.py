@@ -1,12 +1,14 @@
 """Vector searches against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fixturecast.llm.exact_search import exact_top_k
 from fixturecast.llm import near_search
-from fixturecast.llm.near_search import Postings, near_top_k
+from fixturecast.llm.near_search import CentroidGraph, Postings, near_top_k
 
 
 def table(spark, vectors, ids=None):
@@ -102,3 +104,14 @@ def test_few_and_no_vectors(spark, search):
     rows = table(spark, np.eye(3))
     assert search(rows, rows, 10).count() == 6
     assert search(rows.limit(0), rows.limit(0), 10).count() == 0
+
+
+def test_memory_of_a_search_among_many_lists_is_bounded():
+    random = np.random.default_rng(5)
+    graph = CentroidGraph.over(random.normal(size=(2048, 64)).astype(np.float32))
+    points = random.normal(size=(512, 64)).astype(np.float32)
+    tracemalloc.start()
+    row, column = graph.within(points, 1.2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(row) > 50_000 and peak < 100e6
