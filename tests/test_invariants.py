@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixturecast.config import ScenarioParams
+from fixturecast.config import DEFAULT_ZONES, ScenarioParams
+from fixturecast.functions import draws
 from fixturecast.operators import scenarios
 from fixturecast.plans import queries as q
 
@@ -125,6 +127,24 @@ def test_simulation_invariants(spark):
     pos.unpersist()
 
 
+@pytest.mark.parametrize("method", ["xxhash64", "md5"])
+def test_tasks_draw_the_same_numbers_as_columns(spark, method):
+    keys = spark.range(-3, 4).select(draws.draw_key(42, F.col("id"), method=method).alias("key"))
+    rows = keys.select(draws.draw_seed(F.col("key"), method).alias("seed"), *[draws.uniform(F.col("key"), F.lit(n), method) for n in range(5)]).collect()
+    found = draws.uniforms(np.array([r.seed for r in rows]), np.arange(5), method)
+    assert found.tolist() == [list(r[1:]) for r in rows]
+
+
+def test_a_big_table_returns_few_rows_per_team(spark):
+    teams = spark.range(400).selectExpr("'X' competition", "2026L season", "id team_id", "id % 7 points", "id % 2 wins", "id % 5 goal_diff", "id % 3 goals_for")
+    games = spark.range(400).selectExpr("'X' competition", "2026L season", "id match_id", "id home_team_id", "(id + 1) % 400 away_team_id", "0.5D p_home", "0.2D p_draw")
+    params = ScenarioParams(n_scenarios=100, draws_per_task=24_000)
+    counted = scenarios.simulate_places(games, teams, params, zones=DEFAULT_ZONES)
+    assert counted.count() <= 400 * len(scenarios.zone_starts(DEFAULT_ZONES))
+    every = scenarios.position_summary(scenarios.simulate_positions(games, teams, params))
+    assert sorted(scenarios.zone_odds(counted, 100).collect()) == sorted(scenarios.zone_odds(every, 100).collect())
+
+
 def test_draws_do_not_depend_on_partitioning(spark):
     fixtures, base = _small_league(spark)
     params = ScenarioParams(n_scenarios=300, seed=3, draws_per_task=50)
@@ -136,8 +156,8 @@ def test_draws_do_not_depend_on_partitioning(spark):
 def test_sampled_frequencies_within_binomial_bounds(spark):
     fixtures, _ = _small_league(spark)
     n = 4000
-    draws = scenarios.sample_outcomes(fixtures.where(F.col("match_id") == 1), ScenarioParams(n_scenarios=n, seed=11))
-    counts = {r.outcome: r["count"] for r in draws.groupBy("outcome").count().collect()}
+    sampled = scenarios.sample_outcomes(fixtures.where(F.col("match_id") == 1), ScenarioParams(n_scenarios=n, seed=11))
+    counts = {r.outcome: r["count"] for r in sampled.groupBy("outcome").count().collect()}
     for outcome, p in (("home", 0.60), ("draw", 0.23), ("away", 0.17)):
         sd = (n * p * (1 - p)) ** 0.5
         assert abs(counts.get(outcome, 0) - n * p) <= 4 * sd
