@@ -62,12 +62,13 @@ def _as_state_rows(typed: DataFrame) -> DataFrame:
 def merge_state(spark: SparkSession, store: str, name: str, rows: DataFrame) -> DataFrame:
     """Folds state rows into the stored table ``name``; returns the competitions touched.
 
-    Only their rows are read and written again, so a merge costs what it touches.
+    Only their rows are written again. They are not kept in a folder for each competition: every task
+    would write a small file into each of them.
     """
     touched = rows.select("competition").distinct()
     if exists(spark, store, name):
         rows = read_stored(spark, store, name, STATE_COLUMNS).join(touched, "competition", "left_semi").unionByName(rows)
-    replace_table(fold_state(rows), store, name, partition_by=["competition"], parts=touched)
+    replace_table(fold_state(rows), store, name, partition_by=[], parts=touched)
     return touched
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -149,3 +150,12 @@ def test_upsert_and_stream_equal_one_fold_over_odd_feed(spark, data_dir, scratch
     streamed = ms.read_state(spark, f"{scratch}/stream")
     for df in (upserted, streamed):
         assert df.exceptAll(direct).count() == 0 and direct.exceptAll(df).count() == 0
+
+
+def test_merging_many_competitions_writes_few_files(spark, scratch):
+    columns = {c: "null" for c in ms.STATE_COLUMNS} | {"competition": "concat('C', id % 200)", "match_id": "id"}
+    types = {"status": "string", "utc_date": "timestamp", "match_date": "date", "last_fetched_at": "timestamp", "competition": "string"}
+    rows = spark.range(2000).selectExpr(*[f"cast({value} as {types.get(c, 'bigint')}) {c}" for c, value in columns.items()])
+    ms.merge_state(spark, scratch, "state", rows)
+    assert read_stored(spark, scratch, "state").count() == 2000
+    assert len(list(Path(scratch, "state", "rows").rglob("*.parquet"))) <= 8
