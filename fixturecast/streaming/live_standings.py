@@ -4,7 +4,7 @@ Standings are computed from the per-match state (see ``match_state``), never
 from raw feed rows, so a repeated delivery or an older snapshot cannot count
 twice and a later score correction replaces the earlier result. After each
 micro-batch its changes are folded into a stored state, and only the
-competitions it touched are read there, recomputed and replaced.
+competitions it touched are recomputed and replaced.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def refresh_standings(spark: SparkSession, competitions: DataFrame, store: str):
         touched = merge_state(spark, store, "live_state", batch)
         state = read_stored(spark, store, "live_state").join(touched, "competition", "left_semi")
         rows = standings_from_state(state, competitions)
-        replace_table(rows, store, "live_standings", partition_by=["competition"], parts=touched)
+        replace_table(rows, store, "live_standings", partition_by=[], parts=touched)
 
     return hook
 
