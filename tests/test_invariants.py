@@ -256,3 +256,20 @@ def test_table_neighbours_count(spark, data_dir):
         assert rows[comp] == sum(min(n, p + 2) - max(1, p - 2) + 1 for p in range(1, n + 1))
         checked += 1
     assert checked
+
+
+def test_table_neighbours_work_out_their_summary_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    schema = "competition string, season long, team_id long, current_position int, p_title double, p_top4 double, p_relegation double"
+    rows = [("X", 2026, 10 + place, place, place / 10, 0.5, 0.25) for place in range(1, 7)] + [("X", 2026, 99, None, 0.0, 0.0, 0.0)]
+    summary = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    found = sorted(tuple(r) for r in scenarios.table_neighbours(summary).collect())
+    near = [(a, b) for a in range(1, 7) for b in range(1, 7) if abs(a - b) <= 2]
+    assert found == [("X", 2026, 10 + a, a, 10 + b, b, b / 10, 0.5, 0.25) for a, b in near]
+    assert made.value == len(rows)
