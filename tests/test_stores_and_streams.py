@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from fixturecast.sources import feeds
 from fixturecast.sources.store import read_stored, replace_table
 from fixturecast.streaming import live_standings as live
 from fixturecast.streaming import match_state as ms
@@ -159,3 +160,16 @@ def test_merging_many_competitions_writes_few_files(spark, scratch):
     ms.merge_state(spark, scratch, "state", rows)
     assert read_stored(spark, scratch, "state").count() == 2000
     assert len(list(Path(scratch, "state", "rows").rglob("*.parquet"))) <= 8
+
+
+def test_quality_report_tells_rows_apart_without_shuffling_them(spark):
+    t = dt.datetime(2026, 6, 21, 6)
+    row = _row(t, "10", "FINISHED", "1", "0")
+    no_team, no_team_id = (*row[:8], None, *row[9:]), (*row[:8], (None,), *row[9:])  # alike, but not equal
+    no_referees = (*row[:-1], None)
+    report = feeds.feed_quality_report(spark.createDataFrame([row, row, row, no_team, no_team_id, no_team_id, no_referees], FEED_SCHEMA))
+    (found,) = report.collect()
+    assert (found.rows, found.repeated_rows, found.missing_team, found.bad_rows) == (7, 3, 3, 0)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("referees" in line for line in shuffles)
