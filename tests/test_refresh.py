@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixturecast.config import ScenarioParams
+from fixturecast.operators import scenarios
 from fixturecast.plans import queries as q
 from fixturecast.plans import refresh, stages
 from fixturecast.sources import feeds
@@ -94,3 +95,24 @@ def test_views_follow_new_landings(spark, data_dir, scratch):
     stages.ingest(spark, root, f"{scratch}/store")
     stages.publish_views(spark, root, f"{scratch}/store")
     assert _same(spark.table("league_projection").drop("updated_at"), q.league_projection(spark, root).drop("updated_at"))
+
+
+@pytest.fixture()
+def drawn(spark, monkeypatch):
+    """Counts the scenarios drawn, summed over all tables."""
+    count, draw = spark.sparkContext.accumulator(0), scenarios.drawn_results
+
+    def counted(games, teams, numbers, method):
+        count.add(len(numbers))
+        return draw(games, teams, numbers, method)
+
+    monkeypatch.setattr(scenarios, "drawn_results", counted)
+    return count
+
+
+def test_all_odds_tables_come_from_one_simulation(spark, data_dir, scratch, drawn):
+    root, store, params = f"{data_dir}/sf0.001", f"{scratch}/store", ScenarioParams(n_scenarios=60)
+    stages.ingest(spark, root, store)
+    odds = stages.finishing_odds(spark, root, store, params)
+    assert drawn.value == params.n_scenarios * odds.select("competition", "season").distinct().count()
+    assert Counter(odds.collect()) == Counter(q.league(spark, root).zone_odds(params).collect())
