@@ -116,3 +116,13 @@ def test_all_odds_tables_come_from_one_simulation(spark, data_dir, scratch, draw
     odds = stages.finishing_odds(spark, root, store, params)
     assert drawn.value == params.n_scenarios * odds.select("competition", "season").distinct().count()
     assert Counter(odds.collect()) == Counter(q.league(spark, root).zone_odds(params).collect())
+
+
+def test_views_share_one_simulation(spark, data_dir, scratch, drawn, monkeypatch):
+    monkeypatch.setattr(stages, "ODDS", ScenarioParams(n_scenarios=60))
+    root, store = f"{data_dir}/sf0.001", f"{scratch}/store"
+    stages.ingest(spark, root, store)
+    stages.publish_views(spark, root, store)
+    tables = spark.table("outlook_summary").select("competition", "season").distinct().count()
+    assert spark.table("table_neighbours").count() > spark.table("outlook_summary").count() > 0
+    assert drawn.value == 60 * tables
