@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fixturecast.plans import queries as q
 from fixturecast.sources import feeds
 
 
@@ -24,3 +25,8 @@ def test_the_feed_is_not_shuffled_to_find_its_newest_landings(spark, data_dir, p
     lines = plan(feeds.typed_matches(feeds.read_table(spark, f"{data_dir}/sf0.001", "match_feed")))
     assert not any("SortMergeJoin" in line for line in lines)
     assert not any("Exchange" in line for line in lines[: _first(lines, "Scan parquet")])
+
+
+def test_what_if_tables_are_ranked_where_their_picks_are_added(spark, data_dir, plan):
+    lines = plan(q.what_if_table(spark, f"{data_dir}/sf0.001"))
+    assert sum("Exchange" in line for line in lines[: _first(lines, "Union")]) == 1
