@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fixturecast.operators import rounds
 from fixturecast.plans import queries as q
 from fixturecast.sources import feeds
 
@@ -30,3 +31,11 @@ def test_the_feed_is_not_shuffled_to_find_its_newest_landings(spark, data_dir, p
 def test_what_if_tables_are_ranked_where_their_picks_are_added(spark, data_dir, plan):
     lines = plan(q.what_if_table(spark, f"{data_dir}/sf0.001"))
     assert sum("Exchange" in line for line in lines[: _first(lines, "Union")]) == 1
+
+
+@pytest.mark.parametrize("table", [rounds.day_tables])
+def test_a_season_is_dealt_out_before_its_teams_become_many_rows(spark, data_dir, plan, table):
+    lines = plan(table(q.team_results(spark, f"{data_dir}/sf0.001")))
+    below = lines[_first(lines, "Generate explode") :]
+    assert "team_id" in next(line for line in below if "Exchange" in line or "Join" in line)
+    assert _first(below, "Exchange") < _first(below, "Join")
