@@ -33,7 +33,7 @@ def test_what_if_tables_are_ranked_where_their_picks_are_added(spark, data_dir,
     assert sum("Exchange" in line for line in lines[: _first(lines, "Union")]) == 1
 
 
-@pytest.mark.parametrize("table", [rounds.day_tables])
+@pytest.mark.parametrize("table", [rounds.round_positions, rounds.day_tables])
 def test_a_season_is_dealt_out_before_its_teams_become_many_rows(spark, data_dir, plan, table):
     lines = plan(table(q.team_results(spark, f"{data_dir}/sf0.001")))
     below = lines[_first(lines, "Generate explode") :]
