@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fixturecast.config import ScenarioParams
 from fixturecast.operators import rounds
 from fixturecast.plans import queries as q
 from fixturecast.sources import feeds
@@ -39,3 +40,8 @@ def test_a_season_is_dealt_out_before_its_teams_become_many_rows(spark, data_dir
     below = lines[_first(lines, "Generate explode") :]
     assert "team_id" in next(line for line in below if "Exchange" in line or "Join" in line)
     assert _first(below, "Exchange") < _first(below, "Join")
+
+
+def test_peaks_are_found_where_a_teams_places_are_counted(spark, data_dir, plan):
+    lines = plan(q.league(spark, f"{data_dir}/sf0.001").peak_position(ScenarioParams(n_scenarios=10)))
+    assert sum("Exchange" in line for line in lines[: _first(lines, "FlatMapGroupsInArrow")]) == 1
