@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fixturecast.sources import feeds
@@ -140,6 +141,22 @@ def test_replace_table_keeps_previous_on_empty_input(spark, scratch):
     assert sorted(read_stored(spark, scratch, "t").columns) == ["season", "x", "y"]
 
 
+def test_a_task_writes_its_seasons_side_by_side(spark, scratch, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+
+    def noted(writer, path, *args, **kwargs):
+        if "/rows/" in path:
+            seen.append(int(spark.conf.get(setting)))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.range(100).selectExpr("id", "id % 20 as season")  # more seasons than files kept open
+    replace_table(rows, scratch, "results")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(read_stored(spark, scratch, "results").collect()) == sorted(rows.collect())
+
+
 def test_upsert_and_stream_equal_one_fold_over_odd_feed(spark, data_dir, scratch):
     from fixturecast.sources import feeds
 
