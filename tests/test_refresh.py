@@ -97,6 +97,21 @@ def test_views_follow_new_landings(spark, data_dir, scratch):
     assert _same(spark.table("league_projection").drop("updated_at"), q.league_projection(spark, root).drop("updated_at"))
 
 
+def test_transform_steps_start_from_the_tables_before_them(spark, data_dir, scratch, monkeypatch):
+    root, store, read = f"{data_dir}/sf0.001", f"{scratch}/store", {}
+    stages.ingest(spark, root, store)
+    write = stages.replace_table
+
+    def noted(df, store, name, **kwargs):
+        read[name] = {path.split("/rows/")[0].rsplit("/", 1)[-1] for path in df.inputFiles() if store in path}
+        return write(df, store, name, **kwargs)
+
+    monkeypatch.setattr(stages, "replace_table", noted)
+    stages.transform(spark, root, store)
+    assert read["running_metrics"] == {"enrich_matches"}
+    assert read["expected_points"] == {"forecast_rates"}
+
+
 @pytest.fixture()
 def drawn(spark, monkeypatch):
     """Counts the scenarios drawn, summed over all tables."""
